@@ -11,9 +11,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with one header line per file; fields holding the separator or quotes are quoted."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", date_format: str = "yyyy-MM-dd") -> None:
+    """CSV with one header line per file; fields holding the separator or quotes are quoted.
+
+    White space at either end of a value is kept (Spark's CSV writer trims it unless told not to).
+    """
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("dateFormat", date_format)
+        .csv(path)
+    )
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite", date_format: str = "yyyy-MM-dd") -> None:
@@ -27,35 +38,48 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """CSV with a header and declared types; empty fields read as NULL.
-
-    A header line repeated inside the data (left by appending to one file) is dropped: with a
-    declared schema it cannot parse, so it is recognised by its first field equal to the first
-    column's name.
-    """
-    df = (
+    """CSV with a header and declared types; empty fields read as NULL. Quoted values may span lines."""
+    return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("dateFormat", date_format)
-        .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return df
 
 
 def read_csv_dropping_repeated_headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files whose header line may repeat inside the data (appended to in place).
 
     Every field is read as text first; lines equal to the header are removed and then the declared
-    types are applied.
+    types are applied (text that does not parse becomes NULL).
     """
+    from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+    from tessera.functions.dates import parse_iso_date
+
     names = schema.fieldNames()
-    raw = spark.read.option("header", False).option("escape", '"').csv(path)
-    raw = raw.toDF(*names)
-    not_header = ~(F.col(names[0]).eqNullSafe(F.lit(names[0])) & F.col(names[1]).eqNullSafe(F.lit(names[1])))
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return raw.filter(not_header).select(*typed)
+    as_text = StructType([StructField(n, StringType(), True) for n in names])
+    raw = (
+        spark.read.schema(as_text)
+        .option("header", False)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path)
+    )
+    is_header = F.lit(True)
+    for n in names:
+        is_header = is_header & F.col(n).eqNullSafe(F.lit(n))
+    typed = []
+    for f in schema.fields:
+        if isinstance(f.dataType, DateType):
+            typed.append(parse_iso_date(f.name).alias(f.name))
+        elif isinstance(f.dataType, StringType):
+            typed.append(F.col(f.name))
+        else:
+            typed.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+    return raw.filter(~is_header).select(*typed)
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
