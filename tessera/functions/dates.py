@@ -37,7 +37,7 @@ def parse_iso_date(s) -> Column:
     """Parse ``YYYY-MM-DD`` text; anything else (including empty text) gives NULL."""
     c = as_col(s)
     well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    return F.when(well_formed, F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(well_formed, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def to_date_any(c) -> Column:
