@@ -140,20 +140,23 @@ def asof_join(
     right_time: str,
     right_columns: Sequence[str],
     left_tiebreak: Sequence[str] = (),
+    right_tiebreak: Sequence[str] = (),
     partitions: int | None = None,
 ) -> DataFrame:
     """Backward as-of join: each left row gets the latest right row of the same ``by`` key whose
     ``right_time`` is at or before its ``left_time``.
 
     Every left row is kept (repeats too); left rows with no such right row, or a NULL key, get NULL
-    right columns. When several right rows share the latest time, one of them is taken.
-    ``left_tiebreak`` columns spread left rows that share a key and time over partitions.
+    right columns. When several right rows share the latest time, the one that sorts last by
+    ``right_tiebreak`` (ascending, NULLs first) is taken. ``left_tiebreak`` columns spread left rows
+    that share a key and time over partitions.
     """
     payload = F.struct(*[F.col(c) for c in right_columns])
     rhs = right.filter(F.col(by).isNotNull() & F.col(right_time).isNotNull()).select(
         F.col(by),
         F.col(right_time).alias("_t"),
         F.lit(0).alias("_side"),
+        *[F.col(c).alias(f"_rt{i}") for i, c in enumerate(right_tiebreak)],
         payload.alias("_snap"),
     )
     lhs = left.select(
@@ -163,7 +166,7 @@ def asof_join(
         F.lit(None).cast(rhs.schema["_snap"].dataType).alias("_snap"),
     )
     both = lhs.unionByName(rhs, allowMissingColumns=True)
-    order = ["_t", "_side", *left_tiebreak]
+    order = ["_t", "_side", *[f"_rt{i}" for i in range(len(right_tiebreak))], *left_tiebreak]
     scanned = running_scan(both, [by], order, {"_match": (LAST, F.col("_snap"))}, partitions)
     out = scanned.filter(F.col("_side") == 1)
     return out.select(

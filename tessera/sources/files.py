@@ -117,3 +117,32 @@ def read_whole_files(spark: SparkSession, path: str, preview_chars: int = 100) -
         F.char_length("value").alias("chars"),
         F.substring("value", 1, preview_chars).alias("preview"),
     )
+
+
+def write_json_arrays(df: DataFrame, path: str, indent: int = 2, date_format: str = "yyyy-MM-dd") -> None:
+    """Write each partition as one file holding an indented JSON array of its records.
+
+    Records are encoded on the JVM (``to_json``: integers stay integers, NULL fields are left out);
+    only the array framing and indentation run in Python, one Arrow batch at a time.
+    """
+    import json
+
+    import pandas as pd
+
+    encoded = df.select(F.to_json(F.struct(*df.columns), {"dateFormat": date_format}).alias("value"))
+
+    def frame(batches):
+        started = False
+        for pdf in batches:
+            out = []
+            for text in pdf["value"]:
+                body = json.dumps(json.loads(text), indent=indent, ensure_ascii=False)
+                body = "\n".join(" " * indent + line for line in body.split("\n"))
+                out.append(("[\n" if not started else ",\n") + body)
+                started = True
+            if out:
+                yield pd.DataFrame({"value": out})
+        if started:
+            yield pd.DataFrame({"value": ["]"]})
+
+    encoded.mapInPandas(frame, "value string").write.mode("overwrite").text(path)
