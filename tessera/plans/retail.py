@@ -61,19 +61,20 @@ def order_features(orders: DataFrame, high_value: float = HIGH_VALUE_THRESHOLD)
     )
 
 
-_SUMMARY_MEASURES = {
-    "Total_Orders": F.count(F.lit(1)),
-    "Total_Revenue_Category": F.sum("Total_Revenue"),
-    "Avg_Price_Per_Unit": F.avg("Price_USD"),
-    "First_Order_Date": F.min("Order_Date"),
-    "Last_Order_Date": F.max("Order_Date"),
-}
+def _summary_measures() -> dict:
+    return {
+        "Total_Orders": F.count(F.lit(1)),
+        "Total_Revenue_Category": F.sum("Total_Revenue"),
+        "Avg_Price_Per_Unit": F.avg("Price_USD"),
+        "First_Order_Date": F.min("Order_Date"),
+        "Last_Order_Date": F.max("Order_Date"),
+    }
 
 
 def customer_summary(features: DataFrame) -> DataFrame:
     """Per observed (customer, category): orders, revenue, unweighted mean price, first/last date."""
     return features.groupBy("Customer_ID", "Product_Category").agg(
-        *[expr.alias(name) for name, expr in _SUMMARY_MEASURES.items()]
+        *[expr.alias(name) for name, expr in _summary_measures().items()]
     )
 
 
@@ -88,7 +89,7 @@ def dense_summary(features: DataFrame) -> DataFrame:
         features,
         "Customer_ID",
         "Product_Category",
-        _SUMMARY_MEASURES,
+        _summary_measures(),
         {"Total_Orders": 0, "Total_Revenue_Category": 0.0},
     )
 
