@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import workspace
+from tessera.functions import udfs
 from tessera.functions.labels import ORDER_SIZE_EDGES, ORDER_SIZE_LABELS, bucketize
 from tessera.functions.text import lower_trim, normalize_token
 from tessera.operators import aggregates, joins
@@ -245,6 +246,30 @@ def shop_order_size_class_right_closed(spark: SparkSession, tables_dir: str) ->
     return order_size_class(_orders(spark, tables_dir), "right")
 
 
+def shop_order_size_class_python_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lower-bound-inclusive size classes through a row-at-a-time Python UDF."""
+    return _orders(spark, tables_dir).select("order_id", "amount", udfs.order_size_udf("amount").alias("size_class"))
+
+
+def shop_order_size_class_pandas_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The upper-bound-inclusive size classes through an Arrow-batched pandas UDF."""
+    return _orders(spark, tables_dir).select(
+        "order_id", "amount", udfs.order_size_pandas_udf("amount").alias("size_class")
+    )
+
+
+def shop_status_normalize_python_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status tokens through a row-at-a-time Python UDF."""
+    return _orders(spark, tables_dir).select("order_id", "status", udfs.normalize_status_udf("status").alias("status_norm"))
+
+
+def shop_status_normalize_pandas_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status tokens through an Arrow-batched pandas UDF."""
+    return _orders(spark, tables_dir).select(
+        "order_id", "status", udfs.normalize_status_pandas_udf("status").alias("status_norm")
+    )
+
+
 # --------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used to test the jobs above
 # --------------------------------------------------------------------------------------------

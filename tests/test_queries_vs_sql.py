@@ -51,6 +51,10 @@ CASES = [
     (shop.shop_big_spenders, shop.BIG_SPENDERS_SQL),
     (shop.shop_order_size_class, shop.ORDER_SIZE_CLASS_SQL),
     (shop.shop_order_size_class_right_closed, shop.ORDER_SIZE_CLASS_RIGHT_CLOSED_SQL),
+    (shop.shop_order_size_class_python_udf, shop.ORDER_SIZE_CLASS_SQL),
+    (shop.shop_order_size_class_pandas_udf, shop.ORDER_SIZE_CLASS_RIGHT_CLOSED_SQL),
+    (shop.shop_status_normalize_python_udf, shop.STATUS_NORMALIZE_SQL),
+    (shop.shop_status_normalize_pandas_udf, shop.STATUS_NORMALIZE_SQL),
     (retail.retail_order_features, retail.ORDER_FEATURES_SQL),
     (retail.retail_customer_summary, retail.CUSTOMER_SUMMARY_SQL),
     (retail.retail_category_totals, retail.CATEGORY_TOTALS_SQL),
