@@ -188,7 +188,7 @@ def inventory_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used to test the jobs above
+# Expected results stated as DuckDB SQL over the raw tables; the tests compare each job with its query
 # --------------------------------------------------------------------------------------------
 
 SALES_MASKED_SQL = """

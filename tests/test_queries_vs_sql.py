@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL.
+"""Every job with a DuckDB statement of its result returns the same rows as DuckDB running it.
 
 Runs on the ``odd`` table set (NULLs, repeated rows, repeated keys) and, for the main reports, on
 ``sf0.01``. Sorted reports are also compared in order.
