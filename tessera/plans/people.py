@@ -200,6 +200,13 @@ def people_csv_file_preview(spark: SparkSession, tables_dir: str, chars: int = 1
     return files.read_whole_files(spark, f"{out_dir}/*.csv", chars)
 
 
+def people_csv_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export people as CSV and read every field back as text (quotes honoured, missing fields '')."""
+    out_dir = workspace.run_dir(spark, "people_csv_text")
+    files.write_csv(_people(spark, tables_dir), out_dir)
+    return files.read_csv_strings(spark, out_dir)
+
+
 # --------------------------------------------------------------------------------------------
 # Expected results stated as DuckDB SQL over the raw tables; the tests compare each job with its query
 # --------------------------------------------------------------------------------------------
@@ -244,3 +251,9 @@ SORTED_AGE_EXPORT_SQL = "SELECT * FROM people WHERE age > 22"
 APPEND_BATCHES_SQL = """
 SELECT 'csv' AS format, * FROM people UNION ALL SELECT 'json' AS format, * FROM people
 """
+
+CSV_STRINGS_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, first_name, last_name, coalesce(CAST(age AS VARCHAR), '') AS age,
+       coalesce(city, '') AS city
+FROM people
+"""

@@ -270,6 +270,13 @@ def shop_status_normalize_pandas_udf(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
+def shop_orders_by_expression(
+    spark: SparkSession, tables_dir: str, predicate: str = "status = 'completed' AND amount >= 500"
+) -> DataFrame:
+    """Orders matching a predicate given as SQL text; the predicate still reaches the Parquet scan."""
+    return _orders(spark, tables_dir).filter(predicate)
+
+
 # --------------------------------------------------------------------------------------------
 # Expected results stated as DuckDB SQL over the raw tables; the tests compare each job with its query
 # --------------------------------------------------------------------------------------------
@@ -343,3 +350,7 @@ SELECT order_id, amount,
             ELSE 'large' END AS size_class
 FROM shop_orders
 """
+
+ORDERS_BY_EXPRESSION_SQL = """
+SELECT * FROM shop_orders WHERE status = 'completed' AND amount >= 500
+"""

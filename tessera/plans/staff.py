@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import workspace
+from tessera.sources import files
 from tessera.operators import aggregates, joins, scans
 from tessera.operators.constraints import unique_violations
 from tessera.sources.tables import read_table
@@ -191,6 +192,24 @@ def staff_ingest_validated(spark: SparkSession, tables_dir: str, out_dir: str |
     return stored.filter(F.col("_zone") == "accepted").select(*EMPLOYEE_COLUMNS)
 
 
+def staff_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export employees as CSV and load them back with column types inferred from the text.
+
+    Inference costs an extra pass over the files; declared schemas are the default elsewhere.
+    """
+    out_dir = workspace.run_dir(spark, "staff_csv")
+    files.write_csv(_employees(spark, tables_dir), out_dir)
+    return files.read_csv_inferred(spark, out_dir)
+
+
+def staff_text_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export employees as CSV and read the files as raw lines: every line equal to the header is
+    dropped and the rest are split on commas, with no quote handling (``fields`` array)."""
+    out_dir = workspace.run_dir(spark, "staff_lines")
+    files.write_csv(_employees(spark, tables_dir), out_dir)
+    return files.read_text_split(spark, out_dir, ",", header=",".join(EMPLOYEE_COLUMNS))
+
+
 # --------------------------------------------------------------------------------------------
 # Expected results stated as DuckDB SQL over the raw tables; the tests compare each job with its query
 # --------------------------------------------------------------------------------------------

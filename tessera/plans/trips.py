@@ -417,13 +417,15 @@ def trip_salted_zone_join(spark: SparkSession, tables_dir: str, n: int = 5, k: i
 
 
 def trip_partition_profile(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
-    """Rows per partition after even, pickup-location and payment-type repartitioning."""
+    """Rows per partition after even, pickup-location and payment-type repartitioning, and after
+    merging the even layout into half as many partitions without a shuffle."""
     n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     trips = enriched_trips(spark, tables_dir).select("trip_id", "PULocationID", "payment_type")
     layouts = {
         "even": partitions.repartition_even(trips, n),
         "by_location": partitions.repartition_by_key(trips, n, "PULocationID"),
         "by_payment_type": partitions.repartition_by_key(trips, n, "payment_type"),
+        "even_coalesced": partitions.coalesce_partitions(partitions.repartition_even(trips, n), max(1, n // 2)),
     }
     parts = [partitions.partition_sizes(df).withColumn("layout", F.lit(name)) for name, df in layouts.items()]
     out = parts[0]

@@ -96,17 +96,28 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.json(path)
 
 
-def read_text_split(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Lines of text, with every line equal to the first file's header dropped, split on ``sep``.
+def read_text_split(spark: SparkSession, path: str, sep: str = ",", header: str | None = None) -> DataFrame:
+    """Lines of text split on ``sep`` into a ``fields`` array; lines equal to ``header`` are dropped.
 
-    No quote handling: a separator inside quotes still splits.
+    No quote handling: a separator inside quotes still splits. Without ``header`` every line is kept.
     """
-    lines = spark.read.text(path)
-    header = lines.limit(1).withColumnRenamed("value", "_header")
     import re
 
-    body = lines.join(F.broadcast(header), lines["value"] == header["_header"], "left_anti")
-    return body.select(F.split("value", re.escape(sep), -1).alias("fields"))
+    lines = spark.read.text(path)
+    if header is not None:
+        lines = lines.filter(F.col("value") != F.lit(header))
+    return lines.select(F.split("value", re.escape(sep), -1).alias("fields"))
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header and column types inferred from the text (one extra pass over the files)."""
+    return (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("inferSchema", True)
+        .option("multiLine", True)
+        .csv(path)
+    )
 
 
 def read_whole_files(spark: SparkSession, path: str, preview_chars: int = 100) -> DataFrame:

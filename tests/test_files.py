@@ -82,3 +82,24 @@ def test_whole_file_preview(spark):
     files.write_csv(spark.createDataFrame([(1, "x" * 300)], "id long, t string").coalesce(1), out_dir)
     rows = files.read_whole_files(spark, f"{out_dir}/*.csv", 10).collect()
     assert len(rows) == 1 and rows[0]["preview"] == "id,t\n1,xxx" and rows[0]["chars"] > 300
+
+
+def test_inferred_csv_types_and_values(spark, odd_dir):
+    from tessera.plans import staff
+    from tessera.sources.schemas import EMPLOYEES
+
+    inferred = staff.staff_csv_inferred(spark, odd_dir)
+    types = dict(inferred.dtypes)
+    assert types["employee_id"] == "int" and types["salary"] == "double" and types["hire_date"] == "date"
+    typed = inferred.select(*[F.col(f.name).cast(f.dataType) for f in EMPLOYEES.fields])
+    source = spark.read.parquet(os.path.join(odd_dir, "employees.parquet"))
+    assert _rows(typed) == _rows(source)
+
+
+def test_text_split_drops_headers_and_keeps_every_line(spark, odd_dir):
+    from tessera.plans import staff
+
+    split = staff.staff_text_split(spark, odd_dir)
+    source = spark.read.parquet(os.path.join(odd_dir, "employees.parquet"))
+    assert split.count() == source.count()
+    assert split.filter(F.element_at("fields", 1) == "employee_id").count() == 0

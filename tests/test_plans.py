@@ -123,3 +123,33 @@ def test_partition_profile_shows_the_payment_type_skew(spark, small_dir):
     totals = {v[2] for v in per_layout.values()}
     assert len(totals) == 1
     assert per_layout["by_payment_type"][1] > per_layout["even"][1]
+
+
+def test_adaptive_join_splits_the_hot_customer_when_the_session_allows(spark, mid_dir):
+    keys = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        # Skewed partitions are split at map-output boundaries, so the orders come from several map tasks.
+        orders = spark.read.parquet(os.path.join(mid_dir, "shop_orders.parquet")).repartition(8)
+        customers = spark.read.parquet(os.path.join(mid_dir, "shop_customers.parquet"))
+        df = shop.revenue_by_tier_adaptive(orders, customers)
+        df.collect()
+        assert "skew=true" in plan_text(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_orders_expression_reaches_the_scan(spark, small_dir):
+    plan = plan_text(shop.shop_orders_by_expression(spark, small_dir))
+    assert "EqualTo(status,completed)" in plan and "GreaterThanOrEqual(amount,500.0)" in plan

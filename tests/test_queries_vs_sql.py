@@ -55,6 +55,7 @@ CASES = [
     (shop.shop_order_size_class_pandas_udf, shop.ORDER_SIZE_CLASS_RIGHT_CLOSED_SQL),
     (shop.shop_status_normalize_python_udf, shop.STATUS_NORMALIZE_SQL),
     (shop.shop_status_normalize_pandas_udf, shop.STATUS_NORMALIZE_SQL),
+    (shop.shop_orders_by_expression, shop.ORDERS_BY_EXPRESSION_SQL),
     (retail.retail_order_features, retail.ORDER_FEATURES_SQL),
     (retail.retail_customer_summary, retail.CUSTOMER_SUMMARY_SQL),
     (retail.retail_category_totals, retail.CATEGORY_TOTALS_SQL),
@@ -83,6 +84,7 @@ CASES = [
     (people.people_city_export, people.CITY_EXPORT_SQL),
     (people.people_sorted_age_export, people.SORTED_AGE_EXPORT_SQL),
     (people.people_append_batches, people.APPEND_BATCHES_SQL),
+    (people.people_csv_strings, people.CSV_STRINGS_SQL),
     (inventory.sku_sales_masked, inventory.SALES_MASKED_SQL),
     (inventory.sku_stock_at_sale, inventory.STOCK_AT_SALE_SQL),
     (inventory.sku_sale_date_span, inventory.SALE_DATE_SPAN_SQL),
