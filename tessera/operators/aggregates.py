@@ -59,14 +59,27 @@ def dense_grid(
     """Aggregate over the full grid of ``row_key`` x ``col_key`` values seen in ``df``.
 
     Observed cells carry the measures; unobserved cells get the ``fill`` values (NULL otherwise).
-    The grid is the distinct row keys joined to the distinct column keys, which are copied to every
+    A NULL key is a row or column of its own, as in grouping.
+    The input is aggregated once; the observed cells are checkpointed and give both key lists (every
+    value seen in the input appears in some observed cell). The column keys are copied to every
     executor only after their count has been checked.
     """
-    observed = df.groupBy(row_key, col_key).agg(*[e.alias(n) for n, e in measures.items()])
-    rows = df.select(row_key).distinct()
-    cols = df.select(col_key).distinct()
-    grid = rows.crossJoin(checked_broadcast(cols))
-    out = grid.join(observed, [row_key, col_key], "left")
-    for name, value in fill.items():
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(value)))
-    return out.select(row_key, col_key, *measures.keys())
+    from tessera.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    observed = (
+        df.groupBy(row_key, col_key).agg(*[e.alias(n) for n, e in measures.items()]).checkpoint(eager=True)
+    )
+    rows = observed.select(row_key).distinct()
+    cols = observed.select(col_key).distinct()
+    grid = rows.crossJoin(checked_broadcast(cols)).alias("g")
+    cells = observed.alias("o")
+    same_cell = F.col(f"g.{row_key}").eqNullSafe(F.col(f"o.{row_key}")) & F.col(f"g.{col_key}").eqNullSafe(
+        F.col(f"o.{col_key}")
+    )
+    out = grid.join(cells, same_cell, "left").select(
+        F.col(f"g.{row_key}").alias(row_key),
+        F.col(f"g.{col_key}").alias(col_key),
+        *[F.coalesce(F.col(f"o.{n}"), F.lit(fill[n])).alias(n) if n in fill else F.col(f"o.{n}").alias(n) for n in measures],
+    )
+    return out

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # shuffle join, so a dimension that grows with the data can never exhaust executor memory.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Most heavy keys a salted join spreads; the list of heavy keys is copied to every executor.
+MAX_HOT_KEYS = 10_000
+
 
 def _keys(on) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -76,8 +79,8 @@ def join_salted(
 
     Fact rows get a salt hashed from their own values; the matching dimension rows are copied once
     per salt, and the join runs on ``(key, salt)``. With ``hot_keys`` (a list of key values, or a
-    small DataFrame holding the key column), only those keys are salted and only their dimension
-    rows are copied, so the dimension grows by ``(n - 1) * len(hot_keys)`` rows instead of ``n``
+    DataFrame holding the key column, of which at most ``MAX_HOT_KEYS`` keys are used), only those
+    keys are salted and only their dimension rows are copied, so the dimension grows by ``(n - 1) * len(hot_keys)`` rows instead of ``n``
     times. The result equals the plain join; the salt column is dropped.
     """
     if how not in ("inner", "left"):
@@ -87,7 +90,9 @@ def join_salted(
         dim_hot = F.lit(True)
         fact_in, dim_in = fact, dim
     elif isinstance(hot_keys, DataFrame):
-        marks = F.broadcast(hot_keys.select(on).distinct().withColumn("_hot", F.lit(True)))
+        # At most MAX_HOT_KEYS keys by construction, so the list is copied without a size pass.
+        bounded = hot_keys.select(on).distinct().limit(MAX_HOT_KEYS)
+        marks = F.broadcast(bounded.withColumn("_hot", F.lit(True)))
         fact_in = fact.join(marks, on, "left")
         dim_in = dim.join(marks, on, "left")
         fact_hot = F.coalesce(F.col("_hot"), F.lit(False))

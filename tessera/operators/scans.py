@@ -26,6 +26,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.workspace import ensure_checkpoint_dir
+
 SUM = "sum"
 COUNT = "count"
 LAST = "last"
@@ -62,6 +64,7 @@ def running_scan(
             raise ValueError(f"{name}: unknown running aggregate {kind!r}")
 
     n = _partition_count(df, partitions)
+    ensure_checkpoint_dir(df.sparkSession)
     base = df.select(
         "*", *[expr.alias(f"_m_{name}") for name, (_, expr) in measures.items()]
     )

@@ -170,8 +170,9 @@ def top_fares_by_hour(enriched: DataFrame, k: int = 3) -> DataFrame:
         .filter(F.col("rank_in_hour") <= k)
     )
     means = enriched.groupBy("pickup_hour").agg(F.avg("fare_amount").alias("avg_fare_in_hour"))
+    # One row per hour of the day: at most 24 rows, so it is copied without a size pass.
     return (
-        ranked.join(joins.checked_broadcast(means), "pickup_hour")
+        ranked.join(F.broadcast(means), "pickup_hour")
         .select("pickup_hour", "fare_amount", "avg_fare_in_hour", "rank_in_hour", "dense_rank")
         .orderBy("pickup_hour", "rank_in_hour")
     )
@@ -403,7 +404,8 @@ def trip_salted_zone_join(spark: SparkSession, tables_dir: str, n: int = 5, k: i
     heaviest = spark.read.parquet(f"{out_dir}/heaviest_locations")
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     before = partitions.partition_size_summary(trips.repartition(nparts, "PULocationID"), "by_location")
-    salted_keys = trips.join(F.broadcast(heaviest.select("PULocationID", F.lit(True).alias("_hot"))), "PULocationID", "left")
+    marks = joins.checked_broadcast(heaviest.select("PULocationID", F.lit(True).alias("_hot")))
+    salted_keys = trips.join(marks, "PULocationID", "left")
     salt = joins.salt_column(trips, n, F.coalesce(F.col("_hot"), F.lit(False)))
     after = partitions.partition_size_summary(
         salted_keys.withColumn("_salt", salt).repartition(nparts, "PULocationID", "_salt"), "by_location_and_salt"

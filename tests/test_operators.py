@@ -304,3 +304,15 @@ def test_masking_roles(spark):
 def test_dedup_keeps_one_copy(spark):
     df = spark.createDataFrame([("a", 1)] * 2 + [("b", 2)] * 3 + [("c", None)], "n string, v long")
     assert df.distinct().count() == 3
+
+
+def test_dense_grid_fills_unobserved_cells_and_keeps_null_keys(spark):
+    df = spark.createDataFrame(
+        [("c1", "A", 2.0), ("c1", "A", 4.0), ("c2", "B", 1.0), ("c2", None, 3.0)], "cust string, cat string, v double"
+    )
+    out = aggregates.dense_grid(df, "cust", "cat", {"n": F.count(F.lit(1)), "s": F.sum("v"), "m": F.avg("v")}, {"n": 0, "s": 0.0})
+    got = {(r["cust"], r["cat"]): (r["n"], r["s"], r["m"]) for r in out.collect()}
+    assert got == {
+        ("c1", "A"): (2, 6.0, 3.0), ("c1", "B"): (0, 0.0, None), ("c1", None): (0, 0.0, None),
+        ("c2", "A"): (0, 0.0, None), ("c2", "B"): (1, 1.0, 1.0), ("c2", None): (1, 3.0, 3.0),
+    }
