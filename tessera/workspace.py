@@ -16,11 +16,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder configured for this session (``spark.checkpoint.dir``)."""
+    """The shared folder configured for this session (``spark.checkpoint.dir``, or the checkpoint
+    folder already set on the SparkContext)."""
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
         try:
-            path = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+            sc = spark.sparkContext
+            path = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             path = None
     if not path:
