@@ -27,12 +27,13 @@ def merge_partials(parts: Sequence[DataFrame], keys: Sequence[str], sums: Sequen
 def key_share_profile(df: DataFrame, key: str, k: int = 10, places: int = 2) -> DataFrame:
     """The ``k`` heaviest keys, their row counts and percentage of all rows.
 
-    Counts are aggregated map-side; only the ``k`` heaviest keys reach one task, and the total comes
-    from a scalar subquery. Ties at the cut go to the smaller key, NULL last.
+    Counts are aggregated map-side; only the ``k`` heaviest keys reach one task, and the total is the
+    sum of the per-key counts (a scalar subquery over the same aggregate). Ties at the cut go to the
+    smaller key, NULL last.
     """
     counts = df.groupBy(key).count()
     top = counts.orderBy(F.col("count").desc(), F.col(key).asc_nulls_last()).limit(k)
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("count")).scalar()
     return top.select(key, "count", round_half_up(F.col("count") * 100.0 / total, places).alias("pct"))
 
 
