@@ -27,7 +27,7 @@ from tessera.operators.caching import kept
 from tessera.operators.constraints import foreign_key_violations
 from tessera.sources import layout
 from tessera.sources.schemas import GREEN_TRIPS, TAXI_ZONES, YELLOW_TRIPS
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
