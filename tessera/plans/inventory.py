@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera import workspace
 from tessera.functions.dates import parse_iso_date
 from tessera.operators import joins, sampling, scans
+from tessera.operators.checks import same_rows
 from tessera.sources import files
 from tessera.sources.schemas import INVENTORY_SNAPSHOTS_TYPED
 from tessera.sources.tables import read_table
@@ -182,7 +183,7 @@ def inventory_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     files.write_json_arrays(typed, f"{out_dir}/arrays")
     lines = files.read_json(spark, f"{out_dir}/lines", INVENTORY_SNAPSHOTS_TYPED)
     arrays = files.read_json(spark, f"{out_dir}/arrays", INVENTORY_SNAPSHOTS_TYPED, multi_line=True)
-    if not (lines.exceptAll(arrays).isEmpty() and arrays.exceptAll(lines).isEmpty()):
+    if not same_rows(lines, arrays):
         raise AssertionError("JSON lines and JSON arrays read back different rows")
     return lines
 

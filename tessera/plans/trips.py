@@ -23,6 +23,7 @@ from tessera.functions.dates import duration_minutes, weekday_number
 from tessera.functions.labels import TRIP_DISTANCE_EDGES, TRIP_DISTANCE_LABELS, bucketize, code_label
 from tessera.functions.numbers import round_half_up, safe_divide
 from tessera.operators import aggregates, joins, partitions, scans
+from tessera.operators.checks import same_rows
 from tessera.operators.caching import kept
 from tessera.operators.constraints import foreign_key_violations
 from tessera.sources import layout
@@ -270,11 +271,6 @@ def _zone_dim(zones: DataFrame) -> DataFrame:
     )
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when both hold the same multiset of rows (no row missing or extra either way)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
 # --------------------------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 # --------------------------------------------------------------------------------------------

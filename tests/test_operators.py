@@ -316,3 +316,15 @@ def test_dense_grid_fills_unobserved_cells_and_keeps_null_keys(spark):
         ("c1", "A"): (2, 6.0, 3.0), ("c1", "B"): (0, 0.0, None), ("c1", None): (0, 0.0, None),
         ("c2", "A"): (0, 0.0, None), ("c2", "B"): (1, 1.0, 1.0), ("c2", None): (1, 3.0, 3.0),
     }
+
+
+def test_multiset_fingerprint_tells_repeats_apart(spark):
+    from tessera.operators.checks import same_rows
+
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k long, v string")
+    b = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "k long, v string").repartition(3)
+    c = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k long, v string")
+    d = spark.createDataFrame([(1, "x"), (1, "x"), (2, "")], "k long, v string")
+    assert same_rows(a, b)
+    assert not same_rows(a, c) and not same_rows(a, d)
+    assert same_rows(a.select("v", "k"), b)
