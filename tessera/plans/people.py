@@ -116,11 +116,17 @@ def people_age_doubled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return age_doubled(_people(spark, tables_dir))
 
 
+def older_than_by_sql(people: DataFrame, older_than: int = 28) -> DataFrame:
+    """Register ``people`` as a named view and select id, first name and age of those older than
+    ``older_than`` with SQL text (the plan is the same as the DataFrame form)."""
+    view = f"people_{uuid.uuid4().hex[:8]}"
+    people.createOrReplaceTempView(view)
+    return people.sparkSession.sql(f"SELECT id, first_name, age FROM {view} WHERE age > {int(older_than)}")
+
+
 def people_sql_view(spark: SparkSession, tables_dir: str, older_than: int = 28) -> DataFrame:
     """People registered as a named view and filtered by SQL text."""
-    view = f"people_{uuid.uuid4().hex[:8]}"
-    _people(spark, tables_dir).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT id, first_name, age FROM {view} WHERE age > {int(older_than)}")
+    return older_than_by_sql(_people(spark, tables_dir), older_than)
 
 
 def people_young_adults(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     The SparkContext takes its checkpoint folder from ``spark.checkpoint.dir`` at start-up; a
     session that only carries the setting in its SQL configuration gets it applied here.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server keeps its own checkpoint folder
+        return
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark))
