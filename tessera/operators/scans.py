@@ -16,7 +16,8 @@ The range-partitioned rows are checkpointed (``spark.checkpoint.dir``), so every
 partition boundaries, also after a lost executor.
 
 All order columns sort ascending with NULLs first. Rows that tie on every order column may run in
-any order among themselves (ROWS frame). ``running_scan`` needs no collect and no driver loop.
+any order among themselves (ROWS frame), and are themselves spread over partitions when they are
+many. ``running_scan`` needs no collect and no driver loop.
 """
 
 from __future__ import annotations
@@ -65,9 +66,15 @@ def running_scan(
 
     n = _partition_count(df, partitions)
     ensure_checkpoint_dir(df.sparkSession)
+    # A last, row-distinct order column: rows that tie on every order column (copies of a repeated
+    # row included) may then fall on both sides of a range boundary, so no group of ties can pile
+    # into one partition. Its values are frozen by the checkpoint below.
     base = df.select(
-        "*", *[expr.alias(f"_m_{name}") for name, (_, expr) in measures.items()]
+        "*",
+        *[expr.alias(f"_m_{name}") for name, (_, expr) in measures.items()],
+        F.monotonically_increasing_id().alias("_tb"),
     )
+    order = order + ["_tb"]
     # The range boundaries come from sampling, so two plans over the same rows could draw different
     # boundaries. The range-partitioned rows are therefore checkpointed once (to the shared
     # checkpoint folder); summaries and data rows both read that copy and agree on every row's

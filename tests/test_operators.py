@@ -328,3 +328,11 @@ def test_multiset_fingerprint_tells_repeats_apart(spark):
     assert same_rows(a, b)
     assert not same_rows(a, c) and not same_rows(a, d)
     assert same_rows(a.select("v", "k"), b)
+
+
+def test_running_scan_splits_a_huge_group_of_identical_rows(spark):
+    df = spark.createDataFrame([("k", 1, 1.0)] * 3000 + [("k", 2, 1.0)] * 10, "k string, t int, x double")
+    out = scans.running_scan(df, ["k"], ["t"], {"c": (scans.COUNT, F.lit(1))}, partitions=6)
+    assert sorted(r["c"] for r in out.collect()) == list(range(1, 3011))
+    layout = scans.running_scan(df, ["k"], ["t"], {"c": (scans.COUNT, F.lit(1))}, partitions=6)
+    assert layout.filter(F.col("t") == 2).agg(F.min("c")).first()[0] == 3001
