@@ -60,9 +60,11 @@ def test_month_read_prunes_partitions(spark, small_dir):
     assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan and "= 2024-03)" in plan
 
 
-def test_hourly_ranking_is_cut_before_the_shuffle(spark, small_dir):
-    plan = plan_text(trips.trip_top_fares_by_hour(spark, small_dir))
-    assert "WindowGroupLimit" in plan
+@pytest.mark.parametrize(
+    "job", [trips.trip_top_fares_by_hour, staff.staff_top_salaries_per_department, trips.trip_top_zones_per_borough]
+)
+def test_rankings_are_cut_before_the_shuffle(spark, small_dir, job):
+    assert "WindowGroupLimit" in plan_text(job(spark, small_dir))
 
 
 def test_pipelines_stay_on_the_jvm(spark, small_dir):
