@@ -61,15 +61,15 @@ def dense_grid(
 
     Observed cells carry the measures; unobserved cells get the ``fill`` values (NULL otherwise).
     A NULL key is a row or column of its own, as in grouping.
-    The input is aggregated once; the observed cells are checkpointed and give both key lists (every
-    value seen in the input appears in some observed cell). The column keys are copied to every
+    The input is aggregated once; the observed cells are written under the shared folder and give
+    both key lists (every value seen in the input appears in some observed cell). The column keys are copied to every
     executor only after their count has been checked.
     """
-    from tessera.workspace import ensure_checkpoint_dir
+    from tessera.workspace import run_dir, write_and_reload
 
-    ensure_checkpoint_dir(df.sparkSession)
-    observed = (
-        df.groupBy(row_key, col_key).agg(*[e.alias(n) for n, e in measures.items()]).checkpoint(eager=True)
+    observed = write_and_reload(
+        df.groupBy(row_key, col_key).agg(*[e.alias(n) for n, e in measures.items()]),
+        run_dir(df.sparkSession, "observed_cells"),
     )
     rows = observed.select(row_key).distinct()
     cols = observed.select(col_key).distinct()

@@ -12,8 +12,8 @@ splits the work in two levels instead:
 3. The carried value is prepended to each partition's slice and the running aggregate is computed
    locally, with a window over ``(partition, key)``.
 
-The range-partitioned rows are checkpointed (``spark.checkpoint.dir``), so every step sees the same
-partition boundaries, also after a lost executor.
+The range-partitioned rows, with their range number, are written once as Parquet under the shared
+folder (``spark.checkpoint.dir``), so every step sees the same ranges, also after a lost executor.
 
 All order columns sort ascending with NULLs first. Rows that tie on every order column may run in
 any order among themselves (ROWS frame), and are themselves spread over partitions when they are
@@ -27,7 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.workspace import ensure_checkpoint_dir
+from tessera.workspace import run_dir, write_and_reload
 
 SUM = "sum"
 COUNT = "count"
@@ -65,10 +65,9 @@ def running_scan(
             raise ValueError(f"{name}: unknown running aggregate {kind!r}")
 
     n = _partition_count(df, partitions)
-    ensure_checkpoint_dir(df.sparkSession)
     # A last, row-distinct order column: rows that tie on every order column (copies of a repeated
     # row included) may then fall on both sides of a range boundary, so no group of ties can pile
-    # into one partition. Its values are frozen by the checkpoint below.
+    # into one partition. Its values are frozen by the write below.
     base = df.select(
         "*",
         *[expr.alias(f"_m_{name}") for name, (_, expr) in measures.items()],
@@ -76,14 +75,14 @@ def running_scan(
     )
     order = order + ["_tb"]
     # The range boundaries come from sampling, so two plans over the same rows could draw different
-    # boundaries. The range-partitioned rows are therefore checkpointed once (to the shared
-    # checkpoint folder); summaries and data rows both read that copy and agree on every row's
-    # partition. The checkpoint also cuts the lineage, so a lost executor never re-samples.
-    ranged = (
-        base.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
-        .checkpoint(eager=True)
-        .withColumn("_pid", F.spark_partition_id())
+    # boundaries. The range-partitioned rows are therefore written once, with each row's range
+    # number as a column, as Parquet under the shared folder; summaries and data rows both read that
+    # table (only the columns each needs) and agree on every row's range. The write also cuts the
+    # lineage, so a lost executor never re-samples.
+    ranged_rows = base.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order]).withColumn(
+        "_pid", F.spark_partition_id()
     )
+    ranged = write_and_reload(ranged_rows, run_dir(df.sparkSession, "ordered_scan"))
 
     # One summary row per (partition, key): the partition's own total / last value.
     order_struct = F.struct(*[F.col(c) for c in order]) if order else F.lit(0)

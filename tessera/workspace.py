@@ -47,16 +47,3 @@ def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFram
     df.write.mode("overwrite").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write under the shared folder.
-
-    The SparkContext takes its checkpoint folder from ``spark.checkpoint.dir`` at start-up; a
-    session that only carries the setting in its SQL configuration gets it applied here.
-    """
-    try:
-        sc = spark.sparkContext
-    except Exception:  # Spark Connect: the server keeps its own checkpoint folder
-        return
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark))
