@@ -37,6 +37,15 @@ def key_share_profile(df: DataFrame, key: str, k: int = 10, places: int = 2) ->
     return top.select(key, "count", round_half_up(F.col("count") * 100.0 / total, places).alias("pct"))
 
 
+def sorted_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Global sort in ``order``.
+
+    A row-distinct last sort key lets the range partitioning split even a large group of rows that
+    are equal on every sort key (which then come out in any order among themselves).
+    """
+    return df.withColumn("_tb", F.monotonically_increasing_id()).orderBy(*order, F.col("_tb")).drop("_tb")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows in ``order``: each task keeps its own ``k`` best, then one merge."""
     return df.orderBy(*order).limit(k)

@@ -96,8 +96,9 @@ def dense_summary(features: DataFrame) -> DataFrame:
 
 def orders_by_city(orders: DataFrame) -> DataFrame:
     """Orders sorted by shipping city (binary order, missing last), then order id."""
-    return orders.select("Order_ID", "Customer_ID", "Shipping_City", "Price_USD").orderBy(
-        F.col("Shipping_City").asc_nulls_last(), F.col("Order_ID").asc()
+    return aggregates.sorted_rows(
+        orders.select("Order_ID", "Customer_ID", "Shipping_City", "Price_USD"),
+        [F.col("Shipping_City").asc_nulls_last(), F.col("Order_ID").asc()],
     )
 
 

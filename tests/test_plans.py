@@ -155,3 +155,9 @@ def test_adaptive_join_splits_the_hot_customer_when_the_session_allows(spark, mi
 def test_orders_expression_reaches_the_scan(spark, small_dir):
     plan = plan_text(shop.shop_orders_by_expression(spark, small_dir))
     assert "EqualTo(status,completed)" in plan and "GreaterThanOrEqual(amount,500.0)" in plan
+
+
+def test_running_totals_never_window_over_a_whole_key(spark, small_dir):
+    plan = plan_text(trips.trip_daily_running_fare(spark, small_dir))
+    windows = [line for line in plan.splitlines() if line.startswith("Arguments: [sum(") and "windowspecdefinition" in line]
+    assert windows and all("_pid" in line.split("windowspecdefinition(", 1)[1] for line in windows)
