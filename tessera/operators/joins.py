@@ -156,19 +156,19 @@ def join_outer_indicator(
 ) -> DataFrame:
     """Full outer join with an indicator column: ``both``, ``left_only`` or ``right_only``.
 
-    The indicator comes from presence flags, not from the (nullable) data. Keys compare with SQL
-    equality, so a NULL key matches nothing.
+    Built as an inner join (``both``) plus two anti-joins (rows of either side whose key has no
+    partner), stacked. Each part is a join that adaptive execution can split when one key is heavy,
+    which a single full outer join is not. Keys compare with SQL equality, so a NULL key matches
+    nothing and its rows come out as ``left_only`` / ``right_only``.
     """
     keys = _keys(on)
-    lhs = left.select(*keys, *_suffixed(left, keys, suffixes[0]), F.lit(True).alias("_in_left"))
-    rhs = right.select(*keys, *_suffixed(right, keys, suffixes[1]), F.lit(True).alias("_in_right"))
-    joined = lhs.join(rhs, keys, "full")
-    in_left = F.coalesce(F.col("_in_left"), F.lit(False))
-    in_right = F.coalesce(F.col("_in_right"), F.lit(False))
-    flag = (
-        F.when(in_left & in_right, "both").when(in_left, "left_only").otherwise("right_only")
-    )
-    return joined.withColumn(indicator, flag).drop("_in_left", "_in_right")
+    lhs = left.select(*keys, *_suffixed(left, keys, suffixes[0]))
+    rhs = right.select(*keys, *_suffixed(right, keys, suffixes[1]))
+    both = lhs.join(rhs, keys, "inner").withColumn(indicator, F.lit("both"))
+    left_only = lhs.join(rhs.select(*keys), keys, "left_anti").withColumn(indicator, F.lit("left_only"))
+    right_only = rhs.join(lhs.select(*keys), keys, "left_anti").withColumn(indicator, F.lit("right_only"))
+    stacked = both.unionByName(left_only, allowMissingColumns=True).unionByName(right_only, allowMissingColumns=True)
+    return stacked.select(*keys, *[c for c in lhs.columns if c not in keys], *[c for c in rhs.columns if c not in keys], indicator)
 
 
 def align_side_by_side(
