@@ -46,8 +46,10 @@ def to_date_any(c) -> Column:
 
 
 def add_days(d, days) -> Column:
+    """Date plus a number of days."""
     return F.date_add(as_col(d), days)
 
 
 def days_between(end, start) -> Column:
+    """Whole days from ``start`` to ``end``."""
     return F.datediff(as_col(end), as_col(start))

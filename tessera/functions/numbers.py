@@ -23,6 +23,7 @@ def safe_divide(num, den) -> Column:
 
 
 def percent(part, whole) -> Column:
+    """``part`` as a percentage of ``whole``; NULL when ``whole`` is zero."""
     return safe_divide(as_col(part) * F.lit(100.0), whole)
 
 

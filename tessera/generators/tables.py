@@ -70,6 +70,7 @@ def uniform_cents(seed: int, name: str, lo: float, hi: float, *cols: Column) ->
 
 
 def uniform_choice(seed: int, name: str, values: Sequence, *cols: Column) -> Column:
+    """One of ``values``, each equally likely."""
     return F.element_at(F.array(*[F.lit(v) for v in values]), uniform_int(seed, name, 1, len(values), *cols).cast("int"))
 
 
@@ -79,6 +80,7 @@ def chance(seed: int, name: str, p: float, *cols: Column) -> Column:
 
 
 def uniform_date(seed: int, name: str, start: str, end: str, *cols: Column) -> Column:
+    """Date uniform on ``start..end`` inclusive (ISO text bounds)."""
     import datetime as dt
 
     days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days
@@ -103,6 +105,7 @@ def skewed_orders(spark: SparkSession, n: int, hot_share: float = 0.1, seed: int
 
 
 def shop_customers(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """Customers ``1..n`` named ``Customer_<id>`` with a uniform country and tier."""
     i = F.col("id")
     return _ids(spark, n, 1).select(
         i.cast("int").alias("customer_id"),
@@ -125,6 +128,7 @@ def click_events(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
 
 
 def people(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """People ``1..n`` with names from fixed lists, age 18-80 and a city, all uniform."""
     i = F.col("id")
     return _ids(spark, n, 1).select(
         i.alias("id"),
@@ -242,32 +246,40 @@ def _rows(spark: SparkSession, tables_dir: str, name: str) -> int:
 
 
 def gen_skewed_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Skewed orders as many as the folder's shop_orders table (customer 1 owns 10%)."""
     return skewed_orders(spark, _rows(spark, tables_dir, "shop_orders"), 0.1, seed)
 
 
 def gen_shop_customers(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Customers as many as the folder's shop_customers table."""
     return shop_customers(spark, _rows(spark, tables_dir, "shop_customers"), seed)
 
 
 def gen_click_events(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A year of click events, as many as the folder's click_events table."""
     return click_events(spark, _rows(spark, tables_dir, "click_events"), seed)
 
 
 def gen_people(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """People as many as the folder's people table."""
     return people(spark, _rows(spark, tables_dir, "people"), seed)
 
 
 def gen_retail_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Retail orders as many as the folder's retail_orders table."""
     return retail_orders(spark, _rows(spark, tables_dir, "retail_orders"), seed)
 
 
 def gen_employees(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Staff as many as the folder's employees table, over its departments table."""
     return employees(spark, read_table(spark, tables_dir, "departments"), _rows(spark, tables_dir, "employees"), seed)
 
 
 def gen_sku_transactions(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """SKU sales as many as the folder's sku_transactions table."""
     return sku_transactions(spark, _rows(spark, tables_dir, "sku_transactions"), seed)
 
 
 def gen_inventory_snapshots(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Stock snapshots for every SKU sold in the folder's sku_transactions table."""
     return inventory_snapshots(read_table(spark, tables_dir, "sku_transactions"), seed)

@@ -83,6 +83,7 @@ def stock_at_sale(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def sale_date_span(sales: DataFrame) -> DataFrame:
+    """Per SKU: first and last sale date and number of sales."""
     return sales.groupBy("item_sku").agg(
         F.min("transaction_date").alias("first_sale"),
         F.max("transaction_date").alias("last_sale"),
@@ -91,6 +92,7 @@ def sale_date_span(sales: DataFrame) -> DataFrame:
 
 
 def warehouse_slice(snapshots: DataFrame, warehouse: str) -> DataFrame:
+    """Snapshots of one warehouse (exact id match)."""
     return snapshots.filter(F.col("warehouse_id") == warehouse)
 
 
@@ -139,38 +141,47 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sku_sales_masked(spark: SparkSession, tables_dir: str, role: str | None = "analyst") -> DataFrame:
+    """SKU sales with card fields hidden unless ``role`` is admin."""
     return masked_for(_sales(spark, tables_dir), role)
 
 
 def sku_sales_resample(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
+    """``n`` masked SKU sales drawn with replacement, reproducibly for ``seed``."""
     return resample(_sales(spark, tables_dir), n, seed)
 
 
 def sku_stock_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each SKU sale with the latest stock snapshot of its SKU on or before the sale date."""
     return stock_at_sale(_sales(spark, tables_dir), _snapshots(spark, tables_dir))
 
 
 def sku_sale_date_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sale date and number of sales per SKU."""
     return sale_date_span(_sales(spark, tables_dir))
 
 
 def inventory_warehouse_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse D snapshots of SKUs never counted in warehouse A."""
     return warehouse_gap(_snapshots(spark, tables_dir))
 
 
 def inventory_warehouse_outer_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse A and D snapshots compared by SKU, with a ``_merge`` indicator."""
     return warehouse_outer_compare(_snapshots(spark, tables_dir))
 
 
 def inventory_warehouse_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pairing of a warehouse D snapshot with an A snapshot of the same SKU."""
     return warehouse_pairs(_snapshots(spark, tables_dir))
 
 
 def inventory_side_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse A and D snapshot slices side by side, aligned on the stored row label."""
     return side_by_side(_snapshots(spark, tables_dir))
 
 
 def inventory_sample_rows(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
+    """``n`` stock snapshots drawn without replacement, reproducibly for ``seed``."""
     return sampling.sample_exact(_snapshots(spark, tables_dir), n, seed)
 
 

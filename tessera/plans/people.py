@@ -49,12 +49,14 @@ def largest_cities(people: DataFrame, k: int = 5) -> DataFrame:
 
 
 def age_doubled(people: DataFrame, older_than: int = 26) -> DataFrame:
+    """People older than ``older_than`` with their age and double their age."""
     return people.filter(F.col("age") > older_than).select(
         "id", "first_name", "age", (F.col("age") * 2).alias("age_doubled")
     )
 
 
 def young_adults(people: DataFrame, low: int = 18, high: int = 25) -> DataFrame:
+    """People aged ``low``-``high`` inclusive (NULL age fails)."""
     return people.filter(F.col("age").between(low, high))
 
 
@@ -105,14 +107,17 @@ def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def people_city_age_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head count and mean, minimum and maximum age per city, largest city first."""
     return city_age_stats(_people(spark, tables_dir))
 
 
 def people_largest_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five cities with the most people."""
     return largest_cities(_people(spark, tables_dir))
 
 
 def people_age_doubled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For people older than 26, their age and double their age."""
     return age_doubled(_people(spark, tables_dir))
 
 

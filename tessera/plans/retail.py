@@ -128,6 +128,7 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retail_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete retail orders with revenue, year, month, weekday name and a high-value flag."""
     return order_features(_orders(spark, tables_dir))
 
 
@@ -140,28 +141,34 @@ def retail_customer_summary(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def retail_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per product category, summed from the stored customer summary."""
     return category_totals(retail_customer_summary(spark, tables_dir))
 
 
 def retail_dense_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer summary over every customer x category pair, unobserved pairs zero-filled."""
     return dense_summary(order_features(_orders(spark, tables_dir)))
 
 
 def retail_orders_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retail orders sorted by shipping city (missing last), then order id."""
     return orders_by_city(_orders(spark, tables_dir))
 
 
 def retail_column_rules_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each declared column rule (required fields, maximum lengths)."""
     return column_rule_violations(
         _orders(spark, tables_dir), REQUIRED_COLUMNS, MAX_LENGTHS, empty_is_missing=["Order_Date"]
     )
 
 
 def retail_order_serial_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive serial ids 1..N in Order_ID order."""
     return serial_numbered(_orders(spark, tables_dir))
 
 
 def retail_product_name_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names split on spaces, one row per piece with its position."""
     return product_name_tokens(_orders(spark, tables_dir))
 
 

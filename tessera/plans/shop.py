@@ -36,14 +36,17 @@ COMPLETED = "completed"
 
 
 def status_normalized(orders: DataFrame) -> DataFrame:
+    """Order id, status and the status as an ``a-z_`` token."""
     return orders.select("order_id", "status", normalize_token("status").alias("status_norm"))
 
 
 def status_lower_trimmed(orders: DataFrame) -> DataFrame:
+    """Order id, status and the status lower-cased with spaces trimmed."""
     return orders.select("order_id", "status", lower_trim("status").alias("status_clean"))
 
 
 def with_customers(orders: DataFrame, joined: DataFrame) -> DataFrame:
+    """The order columns followed by the customer's name, country and tier."""
     return joined.select(*ORDER_COLUMNS, *CUSTOMER_COLUMNS)
 
 
@@ -85,6 +88,7 @@ def revenue_by_tier(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def tier_revenue_of(joined: DataFrame) -> DataFrame:
+    """Sum of order amounts per customer tier of joined order-customer rows."""
     return joined.groupBy("tier").agg(F.sum("amount").alias("revenue"))
 
 
@@ -143,10 +147,12 @@ def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shop_status_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free-text order status as a lower-case ``a-z_`` token (NULL: ``unknown``)."""
     return status_normalized(_orders(spark, tables_dir))
 
 
 def shop_status_lower_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order status lower-cased with leading and trailing spaces removed."""
     return status_lower_trimmed(_orders(spark, tables_dir))
 
 
@@ -157,11 +163,13 @@ def shop_order_customer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shop_order_customer_join_sort_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order-customer join with both sides shuffled and sorted by key."""
     orders, customers = _orders(spark, tables_dir), _customers(spark, tables_dir)
     return with_customers(orders, joins.join_sort_merge(orders, customers, "customer_id"))
 
 
 def shop_order_customer_join_shuffle_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order-customer join with both sides shuffled and hashed, not sorted."""
     orders, customers = _orders(spark, tables_dir), _customers(spark, tables_dir)
     return with_customers(orders, joins.join_shuffle_hash(orders, customers, "customer_id"))
 
@@ -182,10 +190,12 @@ def shop_bucketed_join(spark: SparkSession, tables_dir: str, buckets: int = 8) -
 
 
 def shop_order_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids that are NULL or present more than once, with their row counts."""
     return primary_key_violations(_orders(spark, tables_dir), ["order_id"], "row_count")
 
 
 def shop_order_customer_fk_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids used by orders that have no customer row, with order counts."""
     return foreign_key_violations(
         _orders(spark, tables_dir), _customers(spark, tables_dir), "customer_id", "customer_id", "order_count"
     )
@@ -201,6 +211,7 @@ def shop_orders_by_status_sql(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def shop_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total of completed orders per customer, highest spender first."""
     return customer_spend(_orders(spark, tables_dir))
 
 
@@ -215,34 +226,42 @@ def shop_discounted_totals(spark: SparkSession, tables_dir: str, factor: float =
 
 
 def shop_revenue_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of all orders per customer tier."""
     return revenue_by_tier(_orders(spark, tables_dir), _customers(spark, tables_dir))
 
 
 def shop_revenue_by_tier_salted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per tier with the heaviest customers spread over eight salts."""
     return revenue_by_tier_salted(_orders(spark, tables_dir), _customers(spark, tables_dir))
 
 
 def shop_revenue_by_tier_adaptive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per tier through a shuffled join that adaptive execution may split."""
     return revenue_by_tier_adaptive(_orders(spark, tables_dir), _customers(spark, tables_dir))
 
 
 def shop_revenue_by_tier_hot_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per tier summed separately for customer 1 and the rest, then added."""
     return revenue_by_tier_hot_split(_orders(spark, tables_dir), _customers(spark, tables_dir))
 
 
 def shop_customer_skew_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the most orders and their share of all orders."""
     return aggregates.key_share_profile(_orders(spark, tables_dir), "customer_id", 10)
 
 
 def shop_big_spenders(spark: SparkSession, tables_dir: str, threshold: float = 1000.0) -> DataFrame:
+    """Customers whose total order amount exceeds ``threshold``."""
     return aggregates.having_total_above(_orders(spark, tables_dir), ["customer_id"], "amount", threshold)
 
 
 def shop_order_size_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders labelled small / medium / large by amount, lower bounds inclusive."""
     return order_size_class(_orders(spark, tables_dir), "left")
 
 
 def shop_order_size_class_right_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders labelled small / medium / large by amount, upper bounds inclusive."""
     return order_size_class(_orders(spark, tables_dir), "right")
 
 

@@ -147,18 +147,22 @@ def _departments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staff_high_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active Engineering staff earning over 100000, with their department category."""
     return high_earners(_employees(spark, tables_dir), _departments(spark, tables_dir))
 
 
 def staff_salary_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean salary and head count of active staff per category and department."""
     return salary_by_department(_employees(spark, tables_dir), _departments(spark, tables_dir))
 
 
 def staff_senior_tech(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff with ten or more years of experience in a Tech department."""
     return senior_tech(_employees(spark, tables_dir), _departments(spark, tables_dir))
 
 
 def staff_running_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running salary total and mean, rank, dense rank and row number within each department."""
     return running_salary(_employees(spark, tables_dir))
 
 
@@ -168,10 +172,12 @@ def staff_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staff_top_salaries_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best-paid employees of each department, ties kept."""
     return top_salaries(_employees(spark, tables_dir))
 
 
 def staff_email_unique_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Email addresses found in more than one row, with row and employee counts."""
     return email_duplicates(_employees(spark, tables_dir))
 
 

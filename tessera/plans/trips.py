@@ -115,6 +115,7 @@ def attach_pickup_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_lookup_columns(zoned: DataFrame) -> DataFrame:
+    """The columns of a trip with its pickup zone and borough."""
     return zoned.select(
         "trip_id",
         "taxi_type",
@@ -260,6 +261,7 @@ def distance_class(enriched: DataFrame) -> DataFrame:
 
 
 def join_columns(zoned: DataFrame) -> DataFrame:
+    """Trip id, pickup location, fare and the joined zone and borough."""
     return zoned.select("trip_id", "PULocationID", "fare_amount", "pickup_zone", "pickup_borough")
 
 
@@ -284,6 +286,7 @@ def read_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
 
 
 def read_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The taxi zone table under its declared schema."""
     return spark.read.schema(TAXI_ZONES).parquet(table_path(tables_dir, "taxi_zones"))
 
 
@@ -293,10 +296,12 @@ def unified_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned and enriched trips as a lazy plan over both feeds."""
     return enrich_trips(clean_trips(unified_trips(spark, tables_dir)))
 
 
 def zoned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched trips with their pickup zone and borough, as a lazy plan."""
     return attach_pickup_zones(enriched_trips(spark, tables_dir), read_zones(spark, tables_dir))
 
 
@@ -307,6 +312,7 @@ def trip_feed_harmonize(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def trip_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plausible trips of both feeds (distance, fare, passengers and pickup time checked)."""
     return clean_trips(unified_trips(spark, tables_dir))
 
 
@@ -317,50 +323,62 @@ def trip_enrich(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def trip_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enriched trip with its pickup zone and borough (NULL when unknown)."""
     return zone_lookup_columns(zoned_trips(spark, tables_dir))
 
 
 def trip_borough_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup borough: trips and average fare, tip share, distance, speed and duration."""
     return borough_report(zoned_trips(spark, tables_dir))
 
 
 def trip_demand_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup borough and pickup hour, in long form."""
     return demand_heatmap(zoned_trips(spark, tables_dir))
 
 
 def trip_top_fares_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest fares of each pickup hour with rank, dense rank and the hour's mean fare."""
     return top_fares_by_hour(enriched_trips(spark, tables_dir))
 
 
 def trip_daily_running_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running fare total within each pickup day, in pickup order."""
     return daily_running_fare(enriched_trips(spark, tables_dir))
 
 
 def trip_high_tip_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup location: high-tip trips, all trips and the pairs they form."""
     return high_tip_pair_counts(enriched_trips(spark, tables_dir))
 
 
 def trip_zones_without_high_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones where no enriched trip tipped over 20%, including zones without trips."""
     return zones_without_high_tips(enriched_trips(spark, tables_dir), read_zones(spark, tables_dir))
 
 
 def trip_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest pickup zones by enriched trips, named by zone."""
     return top_pickup_zones(zoned_trips(spark, tables_dir))
 
 
 def trip_rush_hour_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average tip share and trip count in rush hours against off-peak hours."""
     return rush_hour_tips(enriched_trips(spark, tables_dir))
 
 
 def trip_top_zones_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three pickup zones with the highest average fare in each borough."""
     return top_zones_per_borough(zoned_trips(spark, tables_dir))
 
 
 def trip_distance_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each enriched trip labelled short, medium or long by distance."""
     return distance_class(enriched_trips(spark, tables_dir))
 
 
 def trip_location_skew_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest pickup locations and their share of all enriched trips."""
     return aggregates.key_share_profile(enriched_trips(spark, tables_dir), "PULocationID", 10)
 
 

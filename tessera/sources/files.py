@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write Parquet files (replacing the folder by default)."""
     df.write.mode(mode).parquet(path)
 
 
@@ -33,6 +34,7 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite", date_for
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read Parquet files, under a declared schema when one is given."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 

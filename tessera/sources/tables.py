@@ -8,6 +8,7 @@ from tessera.sources.schemas import TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a raw table inside a table folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -84,6 +84,7 @@ def run_incremental_append(
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """All events in the append store, one row per stored event."""
     return spark.read.schema(_STORE_SCHEMA).parquet(store_dir).select(*EVENT_COLUMNS)
 
 
