@@ -39,23 +39,32 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """CSV with a header and declared types; empty fields read as NULL. Quoted values may span lines."""
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd", multi_line: bool = False
+) -> DataFrame:
+    """CSV with a header and declared types; empty fields read as NULL.
+
+    Files are split across tasks; with ``multi_line`` quoted values may span lines, and each file is
+    then read whole by one task.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("dateFormat", date_format)
         .csv(path)
     )
 
 
-def read_csv_dropping_repeated_headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_dropping_repeated_headers(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
     """Read CSV files whose header line may repeat inside the data (appended to in place).
 
     Every field is read as text first; lines equal to the header are removed and then the declared
-    types are applied (text that does not parse becomes NULL).
+    types are applied (text that does not parse becomes NULL). Quoted values may span lines unless
+    ``multi_line`` is off (which lets large files split across tasks).
     """
     from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -67,7 +76,7 @@ def read_csv_dropping_repeated_headers(spark: SparkSession, path: str, schema: S
         spark.read.schema(as_text)
         .option("header", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
     is_header = F.lit(True)
@@ -117,7 +126,6 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", True)
-        .option("multiLine", True)
         .csv(path)
     )
 
