@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,8 +45,6 @@ def concat_skip_nulls(sep: str, *parts) -> Column:
 
 def split_tokens(s, sep: str = " ") -> Column:
     """Split on a literal separator, keeping empty pieces (an array column)."""
-    import re
-
     return F.split(as_col(s), re.escape(sep), -1)
 
 
