@@ -153,22 +153,41 @@ def join_outer_indicator(
     on,
     suffixes: tuple[str, str] = ("_x", "_y"),
     indicator: str = "_merge",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Full outer join with an indicator column: ``both``, ``left_only`` or ``right_only``.
 
     Built as an inner join (``both``) plus two anti-joins (rows of either side whose key has no
     partner), stacked. Each part is a join that adaptive execution can split when one key is heavy,
     which a single full outer join is not. Keys compare with SQL equality, so a NULL key matches
-    nothing and its rows come out as ``left_only`` / ``right_only``.
+    nothing and its rows come out as ``left_only`` / ``right_only``; with ``null_safe`` NULL keys
+    match each other.
     """
     keys = _keys(on)
-    lhs = left.select(*keys, *_suffixed(left, keys, suffixes[0]))
-    rhs = right.select(*keys, *_suffixed(right, keys, suffixes[1]))
-    both = lhs.join(rhs, keys, "inner").withColumn(indicator, F.lit("both"))
-    left_only = lhs.join(rhs.select(*keys), keys, "left_anti").withColumn(indicator, F.lit("left_only"))
-    right_only = rhs.join(lhs.select(*keys), keys, "left_anti").withColumn(indicator, F.lit("right_only"))
-    stacked = both.unionByName(left_only, allowMissingColumns=True).unionByName(right_only, allowMissingColumns=True)
-    return stacked.select(*keys, *[c for c in lhs.columns if c not in keys], *[c for c in rhs.columns if c not in keys], indicator)
+    lhs = left.select(*keys, *_suffixed(left, keys, suffixes[0])).alias("_l")
+    rhs = right.select(*keys, *_suffixed(right, keys, suffixes[1])).alias("_r")
+    left_cols = [c for c in lhs.columns if c not in keys]
+    right_cols = [c for c in rhs.columns if c not in keys]
+    cond = None
+    for k in keys:
+        a, b = F.col(f"_l.{k}"), F.col(f"_r.{k}")
+        part = a.eqNullSafe(b) if null_safe else a == b
+        cond = part if cond is None else cond & part
+    both = lhs.join(rhs, cond, "inner").select(
+        *[F.col(f"_l.{k}").alias(k) for k in keys],
+        *[F.col(f"_l.{c}").alias(c) for c in left_cols],
+        *[F.col(f"_r.{c}").alias(c) for c in right_cols],
+        F.lit("both").alias(indicator),
+    )
+    left_only = lhs.join(rhs, cond, "left_anti").select(
+        *keys, *left_cols, *[F.lit(None).cast(rhs.schema[c].dataType).alias(c) for c in right_cols],
+        F.lit("left_only").alias(indicator),
+    )
+    right_only = rhs.join(lhs, cond, "left_anti").select(
+        *keys, *[F.lit(None).cast(lhs.schema[c].dataType).alias(c) for c in left_cols], *right_cols,
+        F.lit("right_only").alias(indicator),
+    )
+    return both.unionByName(left_only).unionByName(right_only)
 
 
 def align_side_by_side(

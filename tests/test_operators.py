@@ -336,3 +336,12 @@ def test_running_scan_splits_a_huge_group_of_identical_rows(spark):
     assert sorted(r["c"] for r in out.collect()) == list(range(1, 3011))
     layout = scans.running_scan(df, ["k"], ["t"], {"c": (scans.COUNT, F.lit(1))}, partitions=6)
     assert layout.filter(F.col("t") == 2).agg(F.min("c")).first()[0] == 3001
+
+
+def test_outer_indicator_null_safe_option(spark):
+    a = spark.createDataFrame([(None, 1), ("k", 2)], "key string, v long")
+    b = spark.createDataFrame([(None, 3), ("z", 4)], "key string, v long")
+    plain = Counter((r["key"], r["_merge"]) for r in joins.join_outer_indicator(a, b, "key").collect())
+    assert plain == Counter({(None, "left_only"): 1, (None, "right_only"): 1, ("k", "left_only"): 1, ("z", "right_only"): 1})
+    safe = Counter((r["key"], r["v_x"], r["v_y"], r["_merge"]) for r in joins.join_outer_indicator(a, b, "key", null_safe=True).collect())
+    assert safe == Counter({(None, 1, 3, "both"): 1, ("k", 2, None, "left_only"): 1, ("z", None, 4, "right_only"): 1})
