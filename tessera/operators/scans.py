@@ -35,12 +35,6 @@ LAST = "last"
 _KINDS = (SUM, COUNT, LAST)
 
 
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def running_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -56,7 +50,9 @@ def running_scan(
     * ``"count"`` - running count of non-NULL values (use ``F.lit(1)`` to count rows).
     * ``"last"``  - the last non-NULL value so far (any type, structs included).
 
-    Groups are compared with NULL-safe equality: a NULL key is a group of its own.
+    Groups are compared with NULL-safe equality: a NULL key is a group of its own. ``partitions``
+    fixes the number of ranges; by default it follows ``spark.sql.shuffle.partitions`` and adaptive
+    execution merges small neighbouring ranges.
     """
     keys = list(keys)
     order = list(order)
@@ -64,7 +60,6 @@ def running_scan(
         if kind not in _KINDS:
             raise ValueError(f"{name}: unknown running aggregate {kind!r}")
 
-    n = _partition_count(df, partitions)
     # A last, row-distinct order column: rows that tie on every order column (copies of a repeated
     # row included) may then fall on both sides of a range boundary, so no group of ties can pile
     # into one partition. Its values are frozen by the write below.
@@ -79,9 +74,11 @@ def running_scan(
     # number as a column, as Parquet under the shared folder; summaries and data rows both read that
     # table (only the columns each needs) and agree on every row's range. The write also cuts the
     # lineage, so a lost executor never re-samples.
-    ranged_rows = base.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order]).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    # Without an explicit count, adaptive execution merges neighbouring ranges up to its advisory
+    # partition size; merged neighbours are still contiguous and in order.
+    range_cols = [F.col(c).asc_nulls_first() for c in keys + order]
+    ranged = base.repartitionByRange(partitions, *range_cols) if partitions else base.repartitionByRange(*range_cols)
+    ranged_rows = ranged.withColumn("_pid", F.spark_partition_id())
     ranged = write_and_reload(ranged_rows, run_dir(df.sparkSession, "ordered_scan"))
 
     # One summary row per (partition, key): the partition's own total / last value.

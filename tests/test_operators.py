@@ -345,3 +345,18 @@ def test_outer_indicator_null_safe_option(spark):
     assert plain == Counter({(None, "left_only"): 1, (None, "right_only"): 1, ("k", "left_only"): 1, ("z", "right_only"): 1})
     safe = Counter((r["key"], r["v_x"], r["v_y"], r["_merge"]) for r in joins.join_outer_indicator(a, b, "key", null_safe=True).collect())
     assert safe == Counter({(None, 1, 3, "both"): 1, ("k", 2, None, "left_only"): 1, ("z", None, 4, "right_only"): 1})
+
+
+def test_running_scan_with_ranges_merged_by_adaptive_execution(spark):
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        rng = random.Random(11)
+        data = [(i, "hot" if i % 4 else rng.choice(["a", None]), rng.randint(0, 50), float(rng.randint(1, 9))) for i in range(4000)]
+        df = spark.createDataFrame(data, "id long, k string, t int, x double")
+        out = scans.running_scan(df, ["k"], ["t", "id"], {"s": (scans.SUM, F.col("x"))})
+        w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+        expected = df.select("id", F.sum("x").over(w).alias("s"))
+        assert rows_of(out, "id", "s") == rows_of(expected, "id", "s")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
