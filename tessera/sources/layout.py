@@ -27,8 +27,8 @@ def write_sorted(df: DataFrame, path: str, col: str, tiebreak: Sequence[str] = (
     which then overlap only at that edge value.
     """
     order = [F.col(col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode(mode).parquet(path)
+    # Adaptive execution may merge small neighbouring ranges; merged ranges stay contiguous.
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode(mode).parquet(path)
 
 
 def write_compacted(df: DataFrame, path: str, n: int = 8, mode: str = "overwrite") -> None:
