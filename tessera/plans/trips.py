@@ -416,13 +416,16 @@ def trip_salted_zone_join(spark: SparkSession, tables_dir: str, n: int = 5, k: i
     heaviest = aggregates.key_share_profile(trips, "PULocationID", k)
     heaviest.write.mode("overwrite").parquet(f"{out_dir}/heaviest_locations")
     heaviest = spark.read.parquet(f"{out_dir}/heaviest_locations")
+    # Partition sizes of the shuffle on the location, and on (location, salt), computed from the hash
+    # partitioner's formula by a map-side aggregate: the rows themselves are not moved for the report.
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    before = partitions.partition_size_summary(trips.repartition(nparts, "PULocationID"), "by_location")
+    before = partitions.size_summary(partitions.hash_partition_sizes(trips, nparts, "PULocationID"), "by_location")
     marks = joins.checked_broadcast(heaviest.select("PULocationID", F.lit(True).alias("_hot")))
     salted_keys = trips.join(marks, "PULocationID", "left")
     salt = joins.salt_column(trips, n, F.coalesce(F.col("_hot"), F.lit(False)))
-    after = partitions.partition_size_summary(
-        salted_keys.withColumn("_salt", salt).repartition(nparts, "PULocationID", "_salt"), "by_location_and_salt"
+    after = partitions.size_summary(
+        partitions.hash_partition_sizes(salted_keys.withColumn("_salt", salt), nparts, "PULocationID", "_salt"),
+        "by_location_and_salt",
     )
     profile = before.unionByName(after)
     profile.write.mode("overwrite").parquet(f"{out_dir}/partition_sizes")
@@ -437,13 +440,16 @@ def trip_partition_profile(spark: SparkSession, tables_dir: str, n: int | None =
     merging the even layout into half as many partitions without a shuffle."""
     n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     trips = enriched_trips(spark, tables_dir).select("trip_id", "PULocationID", "payment_type")
-    layouts = {
-        "even": partitions.repartition_even(trips, n),
-        "by_location": partitions.repartition_by_key(trips, n, "PULocationID"),
-        "by_payment_type": partitions.repartition_by_key(trips, n, "payment_type"),
-        "even_coalesced": partitions.coalesce_partitions(partitions.repartition_even(trips, n), max(1, n // 2)),
+    even = partitions.repartition_even(trips, n)
+    sizes = {
+        # Round-robin placement depends on row order, so the even layouts are measured on real partitions.
+        "even": partitions.partition_sizes(even),
+        "even_coalesced": partitions.partition_sizes(partitions.coalesce_partitions(even, max(1, n // 2))),
+        # Keyed layouts follow the hash partitioner's formula: counted without moving the rows.
+        "by_location": partitions.hash_partition_sizes(trips, n, "PULocationID"),
+        "by_payment_type": partitions.hash_partition_sizes(trips, n, "payment_type"),
     }
-    parts = [partitions.partition_sizes(df).withColumn("layout", F.lit(name)) for name, df in layouts.items()]
+    parts = [df.withColumn("layout", F.lit(name)) for name, df in sizes.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -360,3 +360,14 @@ def test_running_scan_with_ranges_merged_by_adaptive_execution(spark):
         assert rows_of(out, "id", "s") == rows_of(expected, "id", "s")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", saved)
+
+
+def test_hash_partition_sizes_match_a_real_repartition(spark):
+    from tessera.operators import partitions
+
+    rng = random.Random(5)
+    df = spark.createDataFrame([(rng.choice([1, 1, 1, 2, 3, None]), rng.randint(0, 4)) for _ in range(2000)], "k long, s int")
+    for cols in (["k"], ["k", "s"]):
+        real = rows_of(partitions.partition_sizes(df.repartition(7, *cols)), "partition_id", "rows")
+        formula = rows_of(partitions.hash_partition_sizes(df, 7, *cols), "partition_id", "rows")
+        assert real == formula
