@@ -17,7 +17,6 @@ from tessera.sources import layout
 from tessera.sources.schemas import CLICK_EVENTS
 from tessera.sources.tables import read_table
 
-CLICK_COLUMNS = CLICK_EVENTS.fieldNames()
 CLICKS_BY_MONTH = StructType(CLICK_EVENTS.fields + [StructField("month", StringType(), True)])
 
 

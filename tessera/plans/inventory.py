@@ -19,16 +19,6 @@ from tessera.sources import files
 from tessera.sources.schemas import INVENTORY_SNAPSHOTS_TYPED
 from tessera.sources.tables import read_table
 
-SALE_COLUMNS = [
-    "transaction_id",
-    "item_sku",
-    "region",
-    "transaction_date",
-    "unit_price",
-    "units_sold",
-    "card_number",
-    "cvv",
-]
 SNAPSHOT_COLUMNS = ["item_sku", "snapshot_date", "current_stock", "warehouse_id"]
 
 # Card fields hidden from every role except admin.

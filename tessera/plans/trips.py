@@ -74,7 +74,7 @@ def harmonize_feeds(yellow: DataFrame, green: DataFrame) -> DataFrame:
             "PULocationID",
         )
 
-    return unify(yellow, "tpep", "yellow").unionByName(unify(green, "lpep", "green"))
+    return unify(yellow, "tpep", "yellow").unionByName(unify(green, "lpep", "green")).select(*UNIFIED_COLUMNS)
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
