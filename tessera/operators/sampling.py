@@ -28,14 +28,16 @@ def sample_with_replacement(df: DataFrame, n: int, seed: int = 42, name: str = "
     """Exactly ``n`` draws (``draw`` = 1..n) with replacement, each row equally likely per draw.
 
     Rows are numbered 1..N by a hash order (distributed, no global window); each draw hashes the
-    seed and its number to a row number and joins to it. Repeated rows count as separate rows.
+    seed and its number to a row number and joins to it. Repeated rows count as separate rows. An
+    empty input gives no rows.
     """
     numbered = serial_ids(df.withColumn("_order", _row_hash(df, seed)), ["_order"], "_row")
     total = df.select(F.count(F.lit(1))).scalar()
     spark = df.sparkSession
+    # An empty input has nothing to draw from: every draw's row number is then NULL and none joins.
     draws = spark.range(1, n + 1).select(
         F.col("id").alias(name),
-        (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), total) + 1).alias("_row"),
+        F.when(total > 0, F.pmod(F.xxhash64(F.lit(seed), F.col("id")), total) + 1).alias("_row"),
     )
     return (
         numbered.join(checked_broadcast(draws), "_row")

@@ -371,3 +371,9 @@ def test_hash_partition_sizes_match_a_real_repartition(spark):
         real = rows_of(partitions.partition_sizes(df.repartition(7, *cols)), "partition_id", "rows")
         formula = rows_of(partitions.hash_partition_sizes(df, 7, *cols), "partition_id", "rows")
         assert real == formula
+
+
+def test_sampling_empty_input(spark):
+    empty = spark.createDataFrame([], "v long")
+    assert sampling.sample_with_replacement(empty, 5, 1).count() == 0
+    assert sampling.sample_exact(empty, 5, 1).count() == 0
