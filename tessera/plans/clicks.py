@@ -56,7 +56,7 @@ def click_file_layout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each data file of the monthly export with its month, rows and bytes."""
     out_dir = workspace.run_dir(spark, "clicks_by_month")
     write_by_month(_events(spark, tables_dir), out_dir)
-    return layout.file_layout(spark, out_dir, "month")
+    return layout.file_layout(spark, out_dir, "month", CLICKS_BY_MONTH)
 
 
 def click_event_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -484,7 +484,7 @@ def trip_hourly_export(spark: SparkSession, tables_dir: str, hour: int = 8) -> D
     back = layout.read_partition(spark, f"{out_dir}/by_hour", "pickup_hour", hour, stored_schema)
     if not same_rows(back.select(*enriched.columns), enriched.filter(F.col("pickup_hour") == hour)):
         raise AssertionError(f"hour {hour} read back differs from the enriched trips")
-    files = layout.file_layout(spark, f"{out_dir}/by_hour", "pickup_hour")
+    files = layout.file_layout(spark, f"{out_dir}/by_hour", "pickup_hour", stored_schema)
     return (
         files.groupBy(F.col("pickup_hour").cast("int").alias("pickup_hour"))
         .agg(F.sum("rows").alias("trip_count"), F.count(F.lit(1)).alias("file_count"))
@@ -500,9 +500,8 @@ def trip_borough_export(spark: SparkSession, tables_dir: str, borough: str | Non
         zoned.select("trip_id", "PULocationID", "fare_amount", "tip_pct", "pickup_borough"), f"{out_dir}/matched"
     )
     if borough is None:
-        borough = (
-            rows.groupBy("pickup_borough").count().orderBy(F.col("count").desc(), "pickup_borough").first()[0]
-        )
+        busiest = rows.groupBy("pickup_borough").count().orderBy(F.col("count").desc(), "pickup_borough").first()
+        borough = None if busiest is None else busiest["pickup_borough"]
     layout.write_partitioned(rows, f"{out_dir}/by_borough", ["pickup_borough"])
     back = layout.read_partition(spark, f"{out_dir}/by_borough", "pickup_borough", borough, rows.schema)
     return back.select("trip_id", "PULocationID", "fare_amount", "tip_pct", "pickup_borough")

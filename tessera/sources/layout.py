@@ -67,12 +67,13 @@ def read_partition(spark: SparkSession, path: str, col: str, value, schema=None)
     return df.filter(cond)
 
 
-def file_layout(spark: SparkSession, path: str, partition_col: str | None = None) -> DataFrame:
+def file_layout(spark: SparkSession, path: str, partition_col: str | None = None, schema=None) -> DataFrame:
     """One row per data file: ``file_path``, the partition value, ``rows`` and ``bytes``.
 
-    Counted by a distributed aggregate over the files' own metadata columns.
+    Counted by a distributed aggregate over the files' own metadata columns. ``schema`` (the stored
+    columns, partition column included) lets an empty folder read as no files.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
     cols = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("bytes")]
     if partition_col:
         cols.append(F.col(partition_col).cast("string").alias(partition_col))

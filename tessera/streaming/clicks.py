@@ -84,8 +84,11 @@ def run_incremental_append(
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """All events in the append store, one row per stored event."""
-    return spark.read.schema(_STORE_SCHEMA).parquet(store_dir).select(*EVENT_COLUMNS)
+    """All events in the append store, one row per stored event (none if nothing was stored)."""
+    stored = _stored(spark, store_dir)
+    if stored is None:
+        return spark.createDataFrame([], CLICK_EVENTS)
+    return stored.select(*EVENT_COLUMNS)
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
@@ -143,7 +146,10 @@ def run_daily_counts(
 
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The counts stored by the most recent micro-batch."""
-    stored = spark.read.schema(_COUNTS_SCHEMA).parquet(out_dir)
+    """The counts stored by the most recent micro-batch (none if no batch ran)."""
+    try:
+        stored = spark.read.schema(_COUNTS_SCHEMA).parquet(out_dir)
+    except Exception:  # no batch has stored counts yet
+        return spark.createDataFrame([], _COUNTS_SCHEMA).drop("epoch")
     last = stored.agg(F.max("epoch")).scalar()
     return stored.filter(F.col("epoch") == last).select("event_date", "event_type", "events")

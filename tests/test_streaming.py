@@ -45,3 +45,9 @@ def test_incremental_append_adds_each_event_once(spark):
     ids = Counter(r["event_id"] for r in clicks.read_store(spark, store).collect())
     assert ids == Counter({1: 1, 2: 1, 3: 1})
     assert batches_before < set(os.listdir(store.removeprefix("file:")))
+
+
+def test_nothing_landed_gives_empty_results(spark):
+    base = workspace.run_dir(spark, "stream-empty-test")
+    assert clicks.latest_counts(spark, f"{base}/counts").count() == 0
+    assert clicks.read_store(spark, f"{base}/store").count() == 0
