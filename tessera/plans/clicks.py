@@ -59,6 +59,21 @@ def click_file_layout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.file_layout(spark, out_dir, "month", CLICKS_BY_MONTH)
 
 
+def click_month_compaction(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """Rewrite the monthly click export so every month holds at most ``n`` files; per month, the rows
+    and files stored after the rewrite."""
+    out_dir = workspace.run_dir(spark, "clicks_by_month")
+    write_by_month(_events(spark, tables_dir), f"{out_dir}/export")
+    exported = spark.read.schema(CLICKS_BY_MONTH).parquet(f"{out_dir}/export")
+    layout.write_partitioned_compacted(exported, f"{out_dir}/compacted", ["month"], n)
+    files = layout.file_layout(spark, f"{out_dir}/compacted", "month", CLICKS_BY_MONTH)
+    return (
+        files.groupBy("month")
+        .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
+        .orderBy("month")
+    )
+
+
 def click_event_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary per event type from a kept copy of the events (also used for a total count), stored,
     and the kept copy released."""

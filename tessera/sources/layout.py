@@ -80,3 +80,17 @@ def file_layout(spark: SparkSession, path: str, partition_col: str | None = None
     keys = ["file_path", "bytes"] + ([partition_col] if partition_col else [])
     counted = df.select(*cols).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     return counted.select("file_path", *([partition_col] if partition_col else []), "rows", "bytes")
+
+
+def write_partitioned_compacted(
+    df: DataFrame, path: str, cols: Sequence[str], files_per_value: int = 8, mode: str = "overwrite"
+) -> None:
+    """One sub-folder per value of ``cols``, each holding at most ``files_per_value`` files.
+
+    Rows are shuffled on the partition columns plus a salt in ``0..files_per_value-1`` hashed from
+    the row itself, so each value's rows meet in at most ``files_per_value`` tasks (one file per task
+    and value) while different values, and the salts of a heavy value, still run in parallel.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
+    spread = df.withColumn("_salt", salt).repartition(*[F.col(c) for c in cols], F.col("_salt")).drop("_salt")
+    spread.write.mode(mode).partitionBy(*cols).parquet(path)

@@ -161,3 +161,11 @@ def test_running_totals_never_window_over_a_whole_key(spark, small_dir):
     plan = plan_text(trips.trip_daily_running_fare(spark, small_dir))
     windows = [line for line in plan.splitlines() if line.startswith("Arguments: [sum(") and "windowspecdefinition" in line]
     assert windows and all("_pid" in line.split("windowspecdefinition(", 1)[1] for line in windows)
+
+
+def test_month_compaction_bounds_files_and_keeps_rows(spark, mid_dir):
+    report = {r["month"]: (r["rows"], r["files"]) for r in clicks.click_month_compaction(spark, mid_dir, 2).collect()}
+    events = spark.read.parquet(os.path.join(mid_dir, "click_events.parquet"))
+    expected = {r["m"]: r["n"] for r in events.groupBy(F.date_format("event_date", "yyyy-MM").alias("m")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {m: rows for m, (rows, _) in report.items()} == expected
+    assert all(1 <= files <= 2 for _, files in report.values())
