@@ -38,13 +38,33 @@ def find_job(name: str) -> Callable:
     raise SystemExit(f"no job called {name}")
 
 
+def job_names() -> list[tuple[str, str]]:
+    """Every job name with the first line of its description."""
+    import inspect
+
+    found = []
+    for module_name in JOB_MODULES:
+        module = importlib.import_module(module_name)
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module_name and name.startswith(JOB_PREFIXES):
+                found.append((name, (inspect.getdoc(fn) or "").split("\n")[0]))
+    return sorted(found)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tessera", description="Run one tessera job and store its result.")
-    parser.add_argument("job", help="job name, e.g. trip_borough_report")
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", required=True, help="folder to write the result to (replaced)")
+    parser.add_argument("job", nargs="?", help="job name, e.g. trip_borough_report")
+    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
+    parser.add_argument("--out", help="folder to write the result to (replaced)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = parser.parse_args(argv)
+    if args.list:
+        for name, about in job_names():
+            print(f"{name:40s} {about}")
+        return
+    if not (args.job and args.tables and args.out):
+        parser.error("a job name, --tables and --out are required")
 
     from pyspark.sql import SparkSession
 

@@ -22,3 +22,11 @@ def test_unknown_names_are_refused():
         find_job("harmonize_feeds")
     with pytest.raises(SystemExit):
         find_job("trip_no_such_report")
+
+
+def test_lists_every_job(capsys):
+    main(["--list"])
+    listed = capsys.readouterr().out.splitlines()
+    names = {line.split()[0] for line in listed}
+    assert {"trip_borough_report", "shop_bucketed_join", "gen_people", "click_month_compaction"} <= names
+    assert len(names) >= 100
