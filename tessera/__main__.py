@@ -14,27 +14,26 @@ import argparse
 import importlib
 from collections.abc import Callable, Sequence
 
-JOB_MODULES = (
-    "tessera.plans.trips",
-    "tessera.plans.shop",
-    "tessera.plans.retail",
-    "tessera.plans.staff",
-    "tessera.plans.people",
-    "tessera.plans.inventory",
-    "tessera.plans.clicks",
-    "tessera.generators.tables",
-)
-JOB_PREFIXES = ("trip_", "shop_", "retail_", "staff_", "people_", "sku_", "inventory_", "click_", "gen_")
+# Job modules and the name prefixes of the jobs they hold; each job takes (spark, tables_dir).
+JOB_MODULES = {
+    "tessera.plans.trips": ("trip_",),
+    "tessera.plans.shop": ("shop_",),
+    "tessera.plans.retail": ("retail_",),
+    "tessera.plans.staff": ("staff_",),
+    "tessera.plans.people": ("people_",),
+    "tessera.plans.inventory": ("sku_", "inventory_"),
+    "tessera.plans.clicks": ("click_",),
+    "tessera.generators.tables": ("gen_",),
+}
 
 
 def find_job(name: str) -> Callable:
     """The job function called ``name`` in one of the job modules."""
-    if not name.startswith(JOB_PREFIXES):
-        raise SystemExit(f"not a job name: {name}")
-    for module_name in JOB_MODULES:
-        job = getattr(importlib.import_module(module_name), name, None)
-        if callable(job):
-            return job
+    for module_name, prefixes in JOB_MODULES.items():
+        if name.startswith(prefixes):
+            job = getattr(importlib.import_module(module_name), name, None)
+            if callable(job):
+                return job
     raise SystemExit(f"no job called {name}")
 
 
@@ -43,10 +42,10 @@ def job_names() -> list[tuple[str, str]]:
     import inspect
 
     found = []
-    for module_name in JOB_MODULES:
+    for module_name, prefixes in JOB_MODULES.items():
         module = importlib.import_module(module_name)
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ == module_name and name.startswith(JOB_PREFIXES):
+            if fn.__module__ == module_name and name.startswith(prefixes):
                 found.append((name, (inspect.getdoc(fn) or "").split("\n")[0]))
     return sorted(found)
 

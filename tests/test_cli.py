@@ -30,3 +30,10 @@ def test_lists_every_job(capsys):
     names = {line.split()[0] for line in listed}
     assert {"trip_borough_report", "shop_bucketed_join", "gen_people", "click_month_compaction"} <= names
     assert len(names) >= 100
+
+
+def test_table_builders_are_not_jobs():
+    with pytest.raises(SystemExit):
+        find_job("click_events")
+    with pytest.raises(SystemExit):
+        find_job("shop_customers")
