@@ -190,6 +190,31 @@ def people_sorted_age_export(spark: SparkSession, tables_dir: str, older_than: i
     return files.read_parquet(spark, out_dir, PEOPLE).filter(F.col("age") > older_than)
 
 
+def people_age_filter_layouts(
+    spark: SparkSession, tables_dir: str, older_than: int = 22, file_count: int = 8
+) -> DataFrame:
+    """The ``age > older_than`` filter over two stored copies of people with the same number of
+    files: written in arrival order, and globally sorted by age. Per layout: ``files``, the
+    ``files_to_read`` whose age range can hold a match (the rest a min/max-skipping reader passes
+    over), and the matching ``rows`` (equal for both)."""
+    out_dir = workspace.run_dir(spark, "people_layouts")
+    people = _people(spark, tables_dir)
+    layout.write_compacted(people, f"{out_dir}/unsorted", file_count)
+    layout.write_sorted(people, f"{out_dir}/sorted", "age", tiebreak=["id"], files=file_count)
+    reports = []
+    for name in ("unsorted", "sorted"):
+        ranges = layout.file_value_ranges(spark, f"{out_dir}/{name}", "age", PEOPLE)
+        matched = files.read_parquet(spark, f"{out_dir}/{name}", PEOPLE).filter(F.col("age") > older_than)
+        reports.append(
+            ranges.agg(
+                F.lit(name).alias("layout"),
+                F.count(F.lit(1)).alias("files"),
+                F.count_if(F.col("hi") > older_than).alias("files_to_read"),
+            ).withColumn("rows", matched.select(F.count(F.lit(1))).scalar())
+        )
+    return _stack(reports)
+
+
 def people_append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append odd-id then even-id people, as new files each time, to a CSV and a JSON dataset;
     read both back whole."""

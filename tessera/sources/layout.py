@@ -19,16 +19,19 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str =
     df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).format(fmt).save(path)
 
 
-def write_sorted(df: DataFrame, path: str, col: str, tiebreak: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_sorted(
+    df: DataFrame, path: str, col: str, tiebreak: Sequence[str] = (), mode: str = "overwrite", files: int | None = None
+) -> None:
     """Write files in ascending ``col`` order (NULLs first) across files.
 
     Range partitioning gives each file its own slice of ``col``, so readers skip files and row groups
     whose min/max cannot match a filter. ``tiebreak`` columns let one heavy value span several files,
-    which then overlap only at that edge value.
+    which then overlap only at that edge value. ``files`` fixes the number of ranges.
     """
     order = [F.col(col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
-    # Adaptive execution may merge small neighbouring ranges; merged ranges stay contiguous.
-    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode(mode).parquet(path)
+    # Without ``files``, adaptive execution may merge small neighbouring ranges (they stay contiguous).
+    ranged = df.repartitionByRange(files, *order) if files else df.repartitionByRange(*order)
+    ranged.sortWithinPartitions(*order).write.mode(mode).parquet(path)
 
 
 def write_compacted(df: DataFrame, path: str, n: int = 8, mode: str = "overwrite") -> None:
@@ -94,3 +97,11 @@ def write_partitioned_compacted(
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
     spread = df.withColumn("_salt", salt).repartition(*[F.col(c) for c in cols], F.col("_salt")).drop("_salt")
     spread.write.mode(mode).partitionBy(*cols).parquet(path)
+
+
+def file_value_ranges(spark: SparkSession, path: str, col: str, schema=None) -> DataFrame:
+    """Per data file: ``file_path``, ``rows``, and the ``lo`` / ``hi`` values of ``col`` in it."""
+    df = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(col).alias("lo"), F.max(col).alias("hi")
+    )

@@ -49,3 +49,10 @@ def test_csv_preview_of_an_empty_table_shows_only_the_header(spark, empty_dir):
 
     previews = [r["preview"] for r in people.people_csv_file_preview(spark, empty_dir).collect()]
     assert all(p.strip() == "id,first_name,last_name,age,city" for p in previews)
+
+
+def test_age_filter_layouts_on_an_empty_table(spark, empty_dir):
+    from tessera.plans import people
+
+    rows = {r["layout"]: r["rows"] for r in people.people_age_filter_layouts(spark, empty_dir).collect()}
+    assert rows == {"unsorted": 0, "sorted": 0}

@@ -169,3 +169,14 @@ def test_month_compaction_bounds_files_and_keeps_rows(spark, mid_dir):
     expected = {r["m"]: r["n"] for r in events.groupBy(F.date_format("event_date", "yyyy-MM").alias("m")).agg(F.count(F.lit(1)).alias("n")).collect()}
     assert {m: rows for m, (rows, _) in report.items()} == expected
     assert all(1 <= files <= 2 for _, files in report.values())
+
+
+@pytest.mark.parametrize("older_than", [22, 70])
+def test_sorted_layout_lets_readers_skip_files(spark, mid_dir, older_than):
+    report = {r["layout"]: r for r in people.people_age_filter_layouts(spark, mid_dir, older_than, 8).collect()}
+    expected = spark.read.parquet(os.path.join(mid_dir, "people.parquet")).filter(F.col("age") > older_than).count()
+    assert report["sorted"]["rows"] == report["unsorted"]["rows"] == expected
+    assert report["sorted"]["files"] == report["unsorted"]["files"] == 8
+    assert report["sorted"]["files_to_read"] <= report["unsorted"]["files_to_read"]
+    if older_than == 70:  # a selective filter: most age-sorted files cannot hold a match
+        assert report["sorted"]["files_to_read"] <= 3 < report["unsorted"]["files_to_read"]
