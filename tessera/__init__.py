@@ -9,6 +9,8 @@ Sub-packages:
 * ``plans``      - the reporting pipelines (trips, shop, retail, staff, people, inventory, clicks).
 * ``streaming``  - Structured Streaming jobs over the clickstream.
 * ``generators`` - reproducible synthetic tables built from ``spark.range``.
+
+``python -m tessera <job> --tables <folder> --out <folder>`` runs one job from the command line.
 """
 
 __version__ = "0.1.0"
