@@ -194,7 +194,7 @@ def people_age_filter_layouts(
     spark: SparkSession, tables_dir: str, older_than: int = 22, file_count: int = 8
 ) -> DataFrame:
     """The ``age > older_than`` filter over two stored copies of people with the same number of
-    files: written in arrival order, and globally sorted by age. Per layout: ``files``, the
+    files: spread round-robin (unordered), and globally sorted by age. Per layout: ``files``, the
     ``files_to_read`` whose age range can hold a match (the rest a min/max-skipping reader passes
     over), and the matching ``rows`` (equal for both)."""
     out_dir = workspace.run_dir(spark, "people_layouts")
