@@ -37,3 +37,10 @@ def test_table_builders_are_not_jobs():
         find_job("click_events")
     with pytest.raises(SystemExit):
         find_job("shop_customers")
+
+
+def test_writes_csv_with_a_header(spark, small_dir):
+    out = workspace.run_dir(spark, "cli-csv-test")
+    main(["people_largest_cities", "--tables", small_dir, "--out", out, "--format", "csv"])
+    stored = spark.read.option("header", True).csv(out)
+    assert stored.columns == ["city", "count"] and stored.count() == 5
