@@ -64,11 +64,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
 
 
-def group_alike(members: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
+def group_alike(
+    members: DataFrame,
+    alike: Callable[[Column, Column], Column],
+    verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+) -> DataFrame:
     """(node, component) of the nodes that are alike to another one.
 
     ``members`` has one row (key, node, value) for each node of a key; ``alike`` compares two values.
-    Nodes alike to none are left out.
+    ``verify`` may filter the distinct pairs of nodes (a, b, ...) further, with data too large to travel with
+    every key. Nodes alike to none are left out.
     """
     folder = run_dir(members.sparkSession, "alike")
     members = write_and_reload(members.select("key", "node", "value"), f"{folder}/members")
@@ -77,8 +82,9 @@ def group_alike(members: DataFrame, alike: Callable[[Column, Column], Column]) -
         members.join(pivots, "key")
         .where((F.col("node") != F.col("pivot.node")) & alike(F.col("value"), F.col("pivot.value")))
         .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
+        .distinct()
     )
-    groups = write_and_reload(connected_components(star), f"{folder}/groups")
+    groups = write_and_reload(connected_components(verify(star)), f"{folder}/groups")
 
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = placed.groupBy("key").agg(
@@ -88,16 +94,15 @@ def group_alike(members: DataFrame, alike: Callable[[Column, Column], Column]) -
     )
     main = main.where("low <> high").select("key", F.col("pivot.component").alias("main"))
     open_keys = write_and_reload(placed.join(main, "key"), f"{folder}/open")
-    outside = open_keys.where("component <> main").select(
-        "key", F.col("component").alias("a"), F.col("value").alias("a_value")
+    a_side = open_keys.where("component <> main").select(
+        "key", F.col("node").alias("a"), F.col("value").alias("a_value"), F.col("component").alias("a_group")
     )
-    others = open_keys.select("key", F.col("component").alias("b"), F.col("value").alias("b_value"))
-    more = (
-        outside.join(others, "key")
-        .where((F.col("a") != F.col("b")) & alike(F.col("a_value"), F.col("b_value")))
-        .select("a", "b")
-        .distinct()
+    b_side = open_keys.select(
+        "key", F.col("node").alias("b"), F.col("value").alias("b_value"), F.col("component").alias("b_group")
     )
+    pairs = a_side.join(b_side, "key").where("a_group <> b_group").where(alike(F.col("a_value"), F.col("b_value")))
+    pairs = verify(pairs.select("a", "b", "a_group", "b_group").distinct())
+    more = pairs.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
     more = write_and_reload(more, f"{folder}/more")
     if more.isEmpty():
         return groups

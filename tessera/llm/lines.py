@@ -26,31 +26,23 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def word_simhash(words: Column) -> Column:
-    """63-bit SimHash of an array of words: a bit is 1 if more than half of the words' hashes have it."""
-    names = [f"c{i}" for i in range(LANE)]
-    zero = F.struct(*[F.lit(0).cast("long").alias(c) for c in names])
+def word_simhash(lines: DataFrame) -> DataFrame:
+    """(row, at, class, print) of ``lines`` (row, at, class, words): a bit is 1 if most words' hashes have it.
 
-    def add(counts: Column, word: Column) -> Column:
-        return F.struct(
-            *[
-                (counts[c] + F.shiftrightunsigned(word, i).bitwiseAND(F.lit(_ONE_IN_EACH))).alias(c)
-                for i, c in enumerate(names)
-            ]
-        )
-
-    counts = F.aggregate(F.transform(words, lambda word: F.xxhash64(word)), zero, add)
-    return F.struct(counts.alias("counts"), F.size(words).alias("n"))
-
-
-def majority(counted: Column) -> Column:
-    """The fingerprint from the counters of ``word_simhash``."""
+    Words are counted as rows, since sums over rows compile to fast code and folds over arrays do not.
+    """
+    word = F.col("hash")
+    hashes = lines.select("row", "at", "class", F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word"))
+    counts = hashes.groupBy("row", "at", "class").agg(
+        F.count("hash").alias("n"),
+        *[F.sum(F.shiftrightunsigned(word, i).bitwiseAND(F.lit(_ONE_IN_EACH))).alias(f"c{i}") for i in range(LANE)],
+    )
     bits = F.lit(0).cast("long")
     for i in range(LANE):
         for lane in range(3):
-            count = F.shiftrightunsigned(counted["counts"][f"c{i}"], lane * LANE).bitwiseAND(F.lit((1 << LANE) - 1))
-            bits = bits + F.when(count * 2 > counted["n"], F.lit(1 << i + lane * LANE)).otherwise(F.lit(0))
-    return bits
+            count = F.shiftrightunsigned(F.col(f"c{i}"), lane * LANE).bitwiseAND(F.lit((1 << LANE) - 1))
+            bits = bits.bitwiseOR(F.when(count * 2 > F.col("n"), F.lit(1 << i + lane * LANE)).otherwise(F.lit(0)))
+    return counts.select("row", "at", "class", bits.alias("print"))
 
 
 def block_keys(print_: Column, max_bits: int) -> Column:
@@ -67,8 +59,12 @@ def block_keys(print_: Column, max_bits: int) -> Column:
 def edit_similar(a: Column, b: Column, similarity: float) -> Column:
     """Whether the edit distance is at most (1 - similarity) of the longer text."""
     longest = F.greatest(F.length(a), F.length(b))
-    close = F.least(F.length(a), F.length(b)) >= longest * similarity
-    return close & (F.levenshtein(a, b) <= longest * (1 - similarity) + 1e-9)
+    most = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
+
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", a, b, edits) >= 0
+
+    return within(F.floor(most / 8).cast("int")) | within(most)  # most pairs are very close, and a low limit is fast
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8, max_bits: int = 2) -> DataFrame:
@@ -90,26 +86,29 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8, ma
     split = numbered.select("row", F.posexplode(F.split("doc.text", "\n")).alias("at", "line"))
     normal = split.select("row", "at", normalised(F.col("line")).alias("line"))
     worded = normal.withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
-    lines = worded.select("row", "at", F.xxhash64("line").alias("class"), word_simhash(F.col("words")).alias("counted"))
-    lines = lines.select("row", "at", "class", majority(F.col("counted")).alias("print"))
+    lines = word_simhash(worded.select("row", "at", F.xxhash64("line").alias("class"), "words"))
     lines = write_and_reload(lines, f"{folder}/lines")
 
     classes = lines.groupBy("class").agg(
         F.min(F.struct("row", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.min("print").alias("print")
     )
     classes = write_and_reload(classes, f"{folder}/classes")
-    keys = classes.select(F.explode(block_keys(F.col("print"), max_bits)).alias("key"), F.col("class").alias("node"))
+    keys = classes.select(
+        F.explode(block_keys(F.col("print"), max_bits)).alias("key"),
+        F.col("class").alias("node"),
+        F.col("print").alias("value"),
+    )
     members = write_and_reload(shared_keys(keys), f"{folder}/members")
-    wanted = members.select(F.col("node").alias("class")).distinct()
-    texts = normal.select(F.xxhash64("line").alias("class"), "line", "row", "at")
-    firsts = classes.join(wanted, "class").select("class", "print", "first.*")
-    texts = texts.join(firsts, ["class", "row", "at"]).select(F.col("class").alias("node"), F.struct("print", "line").alias("value"))
+    firsts = classes.join(members.select(F.col("node").alias("class")).distinct(), "class").select("class", "first.*")
+    texts = normal.join(firsts, ["row", "at"]).select("class", "line")
+    texts = write_and_reload(texts, f"{folder}/texts")
 
-    def alike(a: Column, b: Column) -> Column:
-        near = F.bit_count(a["print"].bitwiseXOR(b["print"])) <= max_bits
-        return near & edit_similar(a["line"], b["line"], similarity)
+    def similar_texts(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
+        return both.where(edit_similar(F.col("a_line"), F.col("b_line"), similarity)).select(*pairs.columns)
 
-    groups = group_alike(members.join(texts, "node"), alike).toDF("class", "component")
+    groups = group_alike(members, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits, similar_texts)
+    groups = groups.toDF("class", "component")
     repeated = classes.join(groups, "class", "left").where("n > 1 or component is not null")
     repeated = repeated.withColumn("component", F.coalesce("component", "class"))
     stays = repeated.groupBy("component").agg(F.min("first").alias("stays"))
