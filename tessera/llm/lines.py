@@ -22,21 +22,25 @@ FINGERPRINT_BITS = 3 * LANE
 _ONE_IN_EACH = sum(1 << LANE * i for i in range(3))
 
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def normalised(text: Column) -> Column:
+    """``text`` with its line feeds kept and each line normalised, but for spaces at its ends."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
-def word_simhash(lines: DataFrame) -> DataFrame:
-    """(row, at, class, print) of ``lines`` (row, at, class, words): a bit is 1 if most words' hashes have it.
+def word_simhash(lines: DataFrame, min_words: int) -> DataFrame:
+    """(row, at, class, print) of ``lines`` (row, at, line) of ``min_words`` words or more.
+
+    A bit of the print is 1 if more than half of the words' hashes have it.
 
     Words are counted as rows, since sums over rows compile to fast code and folds over arrays do not.
     """
     word = F.col("hash")
-    hashes = lines.select("row", "at", "class", F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word"))
+    words = lines.select("row", "at", F.xxhash64("line").alias("class"), F.explode(F.split("line", " ")).alias("word"))
+    hashes = words.withColumn("hash", F.xxhash64("word"))
     counts = hashes.groupBy("row", "at", "class").agg(
         F.count("hash").alias("n"),
         *[F.sum(F.shiftrightunsigned(word, i).bitwiseAND(F.lit(_ONE_IN_EACH))).alias(f"c{i}") for i in range(LANE)],
-    )
+    ).where(F.col("n") >= min_words)
     bits = F.lit(0).cast("long")
     for i in range(LANE):
         for lane in range(3):
@@ -83,10 +87,9 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8, ma
     columns = [c for c in docs.columns if c != "removed_lines"]
     folder = run_dir(docs.sparkSession, "lines")
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"))
-    split = numbered.select("row", F.posexplode(F.split("doc.text", "\n")).alias("at", "line"))
-    normal = split.select("row", "at", normalised(F.col("line")).alias("line"))
-    worded = normal.withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
-    lines = word_simhash(worded.select("row", "at", F.xxhash64("line").alias("class"), "words"))
+    split = numbered.select("row", F.posexplode(F.split(normalised(F.col("doc.text")), "\n")).alias("at", "line"))
+    normal = split.select("row", "at", F.trim("line").alias("line"))
+    lines = word_simhash(normal, min_words)
     lines = write_and_reload(lines, f"{folder}/lines")
 
     classes = lines.groupBy("class").agg(
