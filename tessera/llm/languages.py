@@ -114,4 +114,4 @@ def language_column(model: LanguageModel) -> Callable[[Column], Column]:
             [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], ["lang", "score"]
         )
 
-    return identify
+    return identify.asNondeterministic()  # keeps Spark from running it again for each use of its result
