@@ -38,18 +38,3 @@ def parse_iso_date(s) -> Column:
     c = as_col(s)
     well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2}$")
     return F.when(well_formed, F.try_to_date(c, "yyyy-MM-dd"))
-
-
-def to_date_any(c) -> Column:
-    """Date part of a timestamp, or a date parsed from ISO text."""
-    return F.to_date(as_col(c))
-
-
-def add_days(d, days) -> Column:
-    """Date plus a number of days."""
-    return F.date_add(as_col(d), days)
-
-
-def days_between(end, start) -> Column:
-    """Whole days from ``start`` to ``end``."""
-    return F.datediff(as_col(end), as_col(start))

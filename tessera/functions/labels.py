@@ -56,13 +56,3 @@ def bucketize(
 def threshold_flag(x, threshold: float) -> Column:
     """True when strictly above ``threshold``; NULL gives False."""
     return F.coalesce(as_col(x) > threshold, F.lit(False))
-
-
-def pick(values: Sequence, index) -> Column:
-    """1-based lookup in a literal list; a NULL index gives NULL.
-
-    The NULL case is decided before the lookup: on a literal array, ``element_at`` with a NULL
-    index returns the last element in this Spark version.
-    """
-    i = as_col(index)
-    return F.when(i.isNotNull(), F.element_at(F.array(*[F.lit(v) for v in values]), i))

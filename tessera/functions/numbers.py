@@ -13,20 +13,10 @@ _EXACT = "decimal(28,10)"
 
 
 def round_half_up(c, places: int) -> Column:
-    """Round half away from zero on the decimal value, returned as a double."""
-    return F.round(as_col(c).cast(_EXACT), places).cast("double")
+    """Round half away from zero on the decimal value, returned as a double; NULL from 1e18 upward."""
+    return F.round(as_col(c).try_cast(_EXACT), places).cast("double")
 
 
 def safe_divide(num, den) -> Column:
     """Division that gives NULL (not an error) when the divisor is zero or NULL."""
     return F.try_divide(as_col(num), as_col(den))
-
-
-def percent(part, whole) -> Column:
-    """``part`` as a percentage of ``whole``; NULL when ``whole`` is zero."""
-    return safe_divide(as_col(part) * F.lit(100.0), whole)
-
-
-def truncate_to_int(c) -> Column:
-    """Double to integer, truncating toward zero."""
-    return as_col(c).cast("int")

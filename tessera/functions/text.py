@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,21 +31,6 @@ def normalize_token(s, missing: str = "unknown") -> Column:
     return F.coalesce(F.regexp_replace(stripped, "[^a-z]", "_"), F.lit(missing))
 
 
-def concat_strict(*parts) -> Column:
-    """Concatenate; any NULL part makes the result NULL."""
-    return F.concat(*[as_col(p) for p in parts])
-
-
-def concat_skip_nulls(sep: str, *parts) -> Column:
-    """Concatenate with a separator, skipping NULL parts."""
-    return F.concat_ws(sep, *[as_col(p) for p in parts])
-
-
-def split_tokens(s, sep: str = " ") -> Column:
-    """Split on a literal separator, keeping empty pieces (an array column)."""
-    return F.split(as_col(s), re.escape(sep), -1)
-
-
 def char_length(s) -> Column:
     """Length in Unicode characters, not bytes."""
     return F.char_length(as_col(s))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import joins, scans
+from tessera.operators import scans
 from tessera.sources.tables import read_table
 
 # Given names and family names used for generated people and staff.
@@ -47,9 +47,9 @@ PAYMENT_METHODS = ("Credit Card", "PayPal", "Bank Transfer", "Cryptocurrency")
 RETAIL_CATEGORIES = ("Electronics", "Books", "Clothing", "Home Goods", "Groceries")
 # Four product names for each of the first three categories; the others use "<Word> Item".
 CATEGORY_PRODUCTS = {
-    "Electronics": ("Laptop", "Smartphone", "Headphones", "Tablet"),
-    "Books": ("Novel", "Cookbook", "Atlas", "Biography"),
-    "Clothing": ("T-Shirt", "Jeans", "Jacket", "Sneakers"),
+    "Electronics": ("Desk Radio", "Label Printer", "Solar Charger", "Web Camera"),
+    "Books": ("Bird Guide", "Chess Primer", "Poetry Reader", "Star Almanac"),
+    "Clothing": ("Linen Scarf", "Rain Poncho", "Wool Socks", "Work Gloves"),
 }
 ITEM_WORDS = ("Basic", "Classic", "Deluxe", "Eco", "Fresh", "Handy", "Prime", "Smart")
 
@@ -181,7 +181,7 @@ def employees(spark: SparkSession, departments: DataFrame, n: int, seed: int = 4
         uniform_choice(seed, "status", STAFF_STATUSES, i).alias("status"),
         uniform_int(seed, "years", 0, 30, i).cast("int").alias("years_experience"),
     )
-    joined = rows.join(joins.checked_broadcast(numbered), "_dept_no")
+    joined = rows.join(numbered, "_dept_no")
     return joined.select(
         "employee_id", "first_name", "last_name", "email", "department", "city", "salary", "hire_date", "status",
         "years_experience",
@@ -238,43 +238,44 @@ def inventory_snapshots(transactions: DataFrame, seed: int = 42, start: str = "2
 # --------------------------------------------------------------------------------------------
 
 
-def _rows(spark: SparkSession, tables_dir: str, name: str) -> int:
-    return read_table(spark, tables_dir, name).count()
+def _rows(spark: SparkSession, tables_dir: str, name: str, n: int | None) -> int:
+    """``n``, or as many rows as the table has."""
+    return read_table(spark, tables_dir, name).count() if n is None else n
 
 
-def gen_skewed_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def gen_skewed_orders(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
     """Skewed orders as many as the folder's shop_orders table (customer 1 owns 10%)."""
-    return skewed_orders(spark, _rows(spark, tables_dir, "shop_orders"), 0.1, seed)
+    return skewed_orders(spark, _rows(spark, tables_dir, "shop_orders", n), 0.1, seed)
 
 
-def gen_shop_customers(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def gen_shop_customers(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
     """Customers as many as the folder's shop_customers table."""
-    return shop_customers(spark, _rows(spark, tables_dir, "shop_customers"), seed)
+    return shop_customers(spark, _rows(spark, tables_dir, "shop_customers", n), seed)
 
 
-def gen_click_events(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def gen_click_events(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
     """A year of click events, as many as the folder's click_events table."""
-    return click_events(spark, _rows(spark, tables_dir, "click_events"), seed)
+    return click_events(spark, _rows(spark, tables_dir, "click_events", n), seed)
 
 
-def gen_people(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def gen_people(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
     """People as many as the folder's people table."""
-    return people(spark, _rows(spark, tables_dir, "people"), seed)
+    return people(spark, _rows(spark, tables_dir, "people", n), seed)
 
 
-def gen_retail_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def gen_retail_orders(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
     """Retail orders as many as the folder's retail_orders table."""
-    return retail_orders(spark, _rows(spark, tables_dir, "retail_orders"), seed)
+    return retail_orders(spark, _rows(spark, tables_dir, "retail_orders", n), seed)
 
 
-def gen_employees(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def gen_employees(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
     """Staff as many as the folder's employees table, over its departments table."""
-    return employees(spark, read_table(spark, tables_dir, "departments"), _rows(spark, tables_dir, "employees"), seed)
+    return employees(spark, read_table(spark, tables_dir, "departments"), _rows(spark, tables_dir, "employees", n), seed)
 
 
-def gen_sku_transactions(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def gen_sku_transactions(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
     """SKU sales as many as the folder's sku_transactions table."""
-    return sku_transactions(spark, _rows(spark, tables_dir, "sku_transactions"), seed)
+    return sku_transactions(spark, _rows(spark, tables_dir, "sku_transactions", n), seed)
 
 
 def gen_inventory_snapshots(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import round_half_up
-from tessera.operators.joins import checked_broadcast
 
 
 def having_total_above(df: DataFrame, keys: Sequence[str], col: str, threshold: float, name: str = "total") -> DataFrame:
@@ -82,7 +81,7 @@ def dense_grid(
     )
     rows = observed.select(row_key).distinct()
     cols = observed.select(col_key).distinct()
-    grid = rows.crossJoin(checked_broadcast(cols)).alias("g")
+    grid = rows.crossJoin(cols).alias("g")
     cells = observed.alias("o")
     same_cell = F.col(f"g.{row_key}").eqNullSafe(F.col(f"o.{row_key}")) & F.col(f"g.{col_key}").eqNullSafe(
         F.col(f"o.{col_key}")
@@ -93,3 +92,15 @@ def dense_grid(
         *[F.coalesce(F.col(f"o.{n}"), F.lit(fill[n])).alias(n) if n in fill else F.col(f"o.{n}").alias(n) for n in measures],
     )
     return out
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row for each value of ``keys``: the one with the greatest ``order`` columns, compared in turn.
+
+    NULL is the smallest value, and NULL keys form a group. The columns come as keys, order, then the rest,
+    which decides ties, so the result is the same whatever the row order. It is an aggregate that combines
+    before the shuffle, so a key with many rows sends one row from each task.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    latest = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
+    return latest.select(*keys, "_latest.*")

@@ -11,41 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is copied to every executor. Above it a join falls back to a
-# shuffle join, so a dimension that grows with the data can never exhaust executor memory.
-BROADCAST_MAX_ROWS = 1_000_000
-
-# Most heavy keys a salted join spreads; the list of heavy keys is copied to every executor.
-MAX_HOT_KEYS = 10_000
+from tessera.workspace import run_dir, write_and_reload
 
 
 def _keys(on) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> int | None:
-    """Row count of ``df`` if it has at most ``max_rows`` rows, else None.
-
-    Reads at most ``max_rows + 1`` rows, so checking a large table stays cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return n if n <= max_rows else None
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows; otherwise leave it as is."""
-    return F.broadcast(dim) if row_count_at_most(dim, max_rows) is not None else dim
-
-
-def join_broadcast(
-    fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Join with the dimension copied to every executor, so the fact side is not shuffled.
+def join_small_side(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join with a dimension that Spark copies to every executor while it is small.
 
-    The copy is made only when the dimension's size is within ``max_rows``; beyond that the join is
-    planned normally (a shuffle join, with adaptive skew handling).
+    Spark compares the dimension's size in bytes with ``spark.sql.autoBroadcastJoinThreshold``, again
+    at run time; beyond it the join shuffles both sides, with adaptive skew handling.
     """
-    return fact.join(checked_broadcast(dim, max_rows), _keys(on), how)
+    return fact.join(dim, _keys(on), how)
 
 
 def join_sort_merge(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -58,10 +37,24 @@ def join_shuffle_hash(left: DataFrame, right: DataFrame, on, how: str = "inner")
     return left.join(right.hint("shuffle_hash"), _keys(on), how)
 
 
+def heavy_keys(fact: DataFrame, on: str) -> DataFrame:
+    """The keys that hold more than one shuffle partition's even share of the rows, as a stored table.
+
+    With p shuffle partitions these keys hold more than 1/p of the rows each, so there are fewer than p
+    of them and no cap is needed. Storing them fixes the list: every use sees the same keys.
+    """
+    parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = fact.filter(F.col(on).isNotNull()).groupBy(on).count()
+    total = fact.select(F.count(F.lit(1))).scalar()
+    heavy = counts.filter(F.col("count") * parts > total).select(on)
+    return write_and_reload(heavy, run_dir(fact.sparkSession, "heavy_keys"))
+
+
 def salt_column(df: DataFrame, n: int, hot: Column | None = None) -> Column:
     """A salt in ``0..n-1`` computed from the row's own values, so every retry gives the same salt.
 
-    With ``hot``, only rows where it is true are spread; all others get salt 0.
+    ``df`` must hold a column that tells rows of one key apart, such as a row id. With ``hot``, only rows
+    where it is true are spread; all others get salt 0.
     """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)).cast("int")
     return salt if hot is None else F.when(hot, salt).otherwise(F.lit(0))
@@ -77,11 +70,12 @@ def join_salted(
 ) -> DataFrame:
     """Shuffle join that spreads heavy keys over ``n`` salt values.
 
-    Fact rows get a salt hashed from their own values; the matching dimension rows are copied once
-    per salt, and the join runs on ``(key, salt)``. With ``hot_keys`` (a list of key values, or a
-    DataFrame holding the key column, of which at most ``MAX_HOT_KEYS`` keys are used), only those
-    keys are salted and only their dimension rows are copied, so the dimension grows by ``(n - 1) * len(hot_keys)`` rows instead of ``n``
-    times. The result equals the plain join; the salt column is dropped.
+    Fact rows get a salt hashed from their own values (see ``salt_column``); the matching dimension rows
+    are copied once per salt, and the join runs on ``(key, salt)``. With ``hot_keys`` (a list of key
+    values, or a stored table holding the key column, such as that of ``heavy_keys``), only those keys
+    are salted and only their dimension rows are copied, so the dimension grows by
+    ``(n - 1) * len(hot_keys)`` rows instead of ``n`` times. The result equals the plain join; the salt
+    column is dropped.
     """
     if how not in ("inner", "left"):
         raise ValueError("a salted join supports inner and left joins")
@@ -90,9 +84,7 @@ def join_salted(
         dim_hot = F.lit(True)
         fact_in, dim_in = fact, dim
     elif isinstance(hot_keys, DataFrame):
-        # At most MAX_HOT_KEYS keys by construction, so the list is copied without a size pass.
-        bounded = hot_keys.select(on).distinct().limit(MAX_HOT_KEYS)
-        marks = F.broadcast(bounded.withColumn("_hot", F.lit(True)))
+        marks = hot_keys.select(on).distinct().withColumn("_hot", F.lit(True))
         fact_in = fact.join(marks, on, "left")
         dim_in = dim.join(marks, on, "left")
         fact_hot = F.coalesce(F.col("_hot"), F.lit(False))
@@ -115,18 +107,16 @@ def join_hot_key_split(
     on: str,
     hot_keys: Sequence,
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
     """Join the hot keys and the rest separately; returns ``(hot_part, rest_part)``.
 
-    The hot part joins against only the hot keys' dimension rows, copied to every executor, so the
-    heavy keys are never shuffled; the rest is an ordinary join. The union of both parts equals the
-    plain join.
+    The hot part joins against only the hot keys' dimension rows. While those are small, Spark copies
+    them to every executor and the heavy keys are not shuffled; the rest is an ordinary join. The union
+    of both parts equals the plain join.
     """
     values = list(hot_keys)
     is_hot = F.col(on).isin(values)
-    hot_dim = dim.filter(is_hot)
-    hot_part = fact.filter(is_hot).join(checked_broadcast(hot_dim, max_rows), on, how)
+    hot_part = fact.filter(is_hot).join(dim.filter(is_hot), on, how)
     rest_part = fact.filter(~F.coalesce(is_hot, F.lit(False))).join(
         dim.filter(~F.coalesce(is_hot, F.lit(False))), on, how
     )
@@ -157,9 +147,9 @@ def join_outer_indicator(
 ) -> DataFrame:
     """Full outer join with an indicator column: ``both``, ``left_only`` or ``right_only``.
 
-    Built as an inner join (``both``) plus two anti-joins (rows of either side whose key has no
-    partner), stacked. Each part is a join that adaptive execution can split when one key is heavy,
-    which a single full outer join is not. Keys compare with SQL equality, so a NULL key matches
+    Built as a left join (``both`` and ``left_only``) plus an anti-join (rows of the right side whose key
+    has no partner), stacked. Each part is a join that adaptive execution can split when one key is
+    heavy, which a single full outer join is not. Keys compare with SQL equality, so a NULL key matches
     nothing and its rows come out as ``left_only`` / ``right_only``; with ``null_safe`` NULL keys
     match each other.
     """
@@ -173,25 +163,15 @@ def join_outer_indicator(
         a, b = F.col(f"_l.{k}"), F.col(f"_r.{k}")
         part = a.eqNullSafe(b) if null_safe else a == b
         cond = part if cond is None else cond & part
-    both = lhs.join(rhs, cond, "inner").select(
+    marked = rhs.withColumn("_found", F.lit(True)).alias("_r")
+    with_left = lhs.join(marked, cond, "left").select(
         *[F.col(f"_l.{k}").alias(k) for k in keys],
         *[F.col(f"_l.{c}").alias(c) for c in left_cols],
         *[F.col(f"_r.{c}").alias(c) for c in right_cols],
-        F.lit("both").alias(indicator),
-    )
-    left_only = lhs.join(rhs, cond, "left_anti").select(
-        *keys, *left_cols, *[F.lit(None).cast(rhs.schema[c].dataType).alias(c) for c in right_cols],
-        F.lit("left_only").alias(indicator),
+        F.when(F.col("_r._found"), "both").otherwise("left_only").alias(indicator),
     )
     right_only = rhs.join(lhs, cond, "left_anti").select(
         *keys, *[F.lit(None).cast(lhs.schema[c].dataType).alias(c) for c in left_cols], *right_cols,
         F.lit("right_only").alias(indicator),
     )
-    return both.unionByName(left_only).unionByName(right_only)
-
-
-def align_side_by_side(
-    left: DataFrame, right: DataFrame, label: str, suffixes: tuple[str, str] = ("_x", "_y")
-) -> DataFrame:
-    """Place two tables side by side, aligned on a row label (a full join on the label)."""
-    return join_outer_indicator(left, right, label, suffixes, indicator="_side").drop("_side")
+    return with_left.unionByName(right_only)

@@ -24,30 +24,3 @@ def coalesce_partitions(df: DataFrame, n: int) -> DataFrame:
 def partition_sizes(df: DataFrame) -> DataFrame:
     """Rows in each non-empty partition: ``partition_id``, ``rows``."""
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
-
-
-def partition_size_summary(df: DataFrame, label: str) -> DataFrame:
-    """One row: ``layout``, non-empty ``partitions``, ``min_rows``, ``max_rows``, ``total_rows``."""
-    return size_summary(partition_sizes(df), label)
-
-
-def hash_partition_sizes(df: DataFrame, n: int, *cols: str) -> DataFrame:
-    """Rows in each non-empty partition that ``df.repartition(n, *cols)`` would make, without moving
-    the rows.
-
-    Spark's hash partitioner sends a row to ``pmod(murmur3_hash(cols), n)``, which is exactly
-    ``pmod(hash(cols), n)``; the sizes are then a map-side-combined count per partition id.
-    """
-    pid = F.pmod(F.hash(*[F.col(c) for c in cols]), F.lit(n))
-    return df.groupBy(pid.alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
-
-
-def size_summary(sizes: DataFrame, label: str) -> DataFrame:
-    """One row from a ``partition_id``, ``rows`` table: layout, partitions, min, max and total rows."""
-    return sizes.agg(
-        F.lit(label).alias("layout"),
-        F.count(F.lit(1)).alias("partitions"),
-        F.min("rows").alias("min_rows"),
-        F.max("rows").alias("max_rows"),
-        F.sum("rows").alias("total_rows"),
-    )

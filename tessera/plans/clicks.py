@@ -74,6 +74,24 @@ def click_month_compaction(spark: SparkSession, tables_dir: str, n: int = 2) ->
     )
 
 
+def retention(events: DataFrame) -> DataFrame:
+    """Per month of first activity and months since: users active again, and their share of the cohort."""
+    active = events.select("user_id", F.trunc("event_date", "month").alias("_month")).distinct()
+    first = active.groupBy("user_id").agg(F.min("_month").alias("_first"))
+    later = F.months_between("_month", "_first").cast("int").alias("months_later")
+    users = active.join(first, "user_id").groupBy("_first", later).agg(F.count(F.lit(1)).alias("users"))
+    cohorts = users.filter(F.col("months_later") == 0).select("_first", F.col("users").alias("_all"))
+    return users.join(cohorts, "_first").select(
+        F.date_format("_first", "yyyy-MM").alias("cohort_month"), "months_later", "users",
+        (F.col("users") / F.col("_all")).alias("retention"),
+    )
+
+
+def click_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first active in each month, how many are active again in each later month."""
+    return retention(read_table(spark, tables_dir, "click_events"))
+
+
 def click_event_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary per event type from a kept copy of the events (also used for a total count), stored,
     and the kept copy released."""
@@ -103,3 +121,14 @@ SELECT event_date, event_type, count(DISTINCT event_id) AS events FROM click_eve
 DISTINCT_EVENTS_SQL = """
 SELECT DISTINCT * FROM click_events
 """
+
+RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT user_id, date_trunc('month', event_date) AS m FROM click_events),
+first AS (SELECT user_id, min(m) AS f FROM active GROUP BY user_id),
+users AS (
+    SELECT f, datediff('month', f, m) AS months_later, count(*) AS users FROM active JOIN first USING (user_id) GROUP BY ALL
+)
+SELECT strftime(u.f, '%Y-%m') AS cohort_month, CAST(u.months_later AS INTEGER) AS months_later, u.users,
+       u.users / c.users AS retention
+FROM users u JOIN users c ON u.f = c.f AND c.months_later = 0
+"""

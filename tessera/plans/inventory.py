@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera import workspace
 from tessera.functions.dates import parse_iso_date
-from tessera.operators import joins, sampling, scans
+from tessera.operators import aggregates, joins, sampling, scans
 from tessera.operators.checks import same_rows
 from tessera.sources import files
 from tessera.sources.schemas import INVENTORY_SNAPSHOTS_TYPED
@@ -112,9 +112,40 @@ def side_by_side(snapshots: DataFrame, left: str = "A", right: str = "D") -> Dat
     the slices are disjoint, so every output row is filled on one side only.
     """
     labelled = snapshots.withColumn("row_label", F.monotonically_increasing_id())
-    return joins.align_side_by_side(
-        warehouse_slice(labelled, left), warehouse_slice(labelled, right), "row_label"
-    ).orderBy("row_label")
+    sides = [(left, "_x"), (right, "_y")]
+    return (
+        labelled.filter(F.col("warehouse_id").isin(left, right))
+        .select(
+            "row_label",
+            *[
+                F.when(F.col("warehouse_id") == side, F.col(c)).alias(c + suffix)
+                for side, suffix in sides
+                for c in snapshots.columns
+            ],
+        )
+        .orderBy("row_label")
+    )
+
+
+def latest_stock(snapshots: DataFrame) -> DataFrame:
+    """Per SKU and warehouse (NULL is one): the date of the latest snapshot and the highest stock of that date."""
+    dated = snapshots.select(
+        "item_sku", "warehouse_id", parse_iso_date("snapshot_date").alias("snapshot_date"), "current_stock"
+    )
+    return aggregates.latest_per_key(dated, ["item_sku", "warehouse_id"], ["snapshot_date", "current_stock"])
+
+
+def stock_cover(sales: DataFrame, snapshots: DataFrame, days: int = 90) -> DataFrame:
+    """Per SKU: stock on hand, units sold in the last ``days`` days of the sales table, and days of cover."""
+    stock = latest_stock(snapshots).groupBy("item_sku").agg(F.sum("current_stock").alias("stock_on_hand"))
+    end = sales.select(F.max("transaction_date")).scalar()
+    recent = F.col("transaction_date") > F.date_sub(end, days)
+    once = sales.select("transaction_id", "item_sku", "transaction_date", "units_sold").distinct()
+    units = F.coalesce(F.sum(F.when(recent, F.col("units_sold"))), F.lit(0)).cast("long")
+    sold = once.groupBy("item_sku").agg(units.alias("units_sold"))
+    both = stock.join(sold, "item_sku", "full").withColumn("units_sold", F.coalesce("units_sold", F.lit(0)))
+    cover = F.try_divide(F.col("stock_on_hand"), F.col("units_sold") / F.lit(float(days)))
+    return both.select("item_sku", "stock_on_hand", "units_sold", cover.alias("days_of_cover"))
 
 
 # --------------------------------------------------------------------------------------------
@@ -170,6 +201,16 @@ def inventory_side_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     return side_by_side(_snapshots(spark, tables_dir))
 
 
+def inventory_latest_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current stock per SKU and warehouse, from the latest snapshot of each."""
+    return latest_stock(_snapshots(spark, tables_dir))
+
+
+def sku_stock_cover(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """How many days each SKU's current stock lasts at its recent rate of sale."""
+    return stock_cover(_sales(spark, tables_dir), _snapshots(spark, tables_dir), days)
+
+
 def inventory_sample_rows(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
     """``n`` stock snapshots drawn without replacement, reproducibly for ``seed``."""
     return sampling.sample_exact(_snapshots(spark, tables_dir), n, seed)
@@ -256,3 +297,29 @@ SELECT item_sku,
        current_stock, warehouse_id
 FROM inventory_snapshots
 """
+
+LATEST_STOCK_SQL = r"""
+WITH dated AS (
+    SELECT item_sku, warehouse_id, current_stock,
+           CASE WHEN regexp_full_match(snapshot_date, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(snapshot_date AS DATE) END AS day
+    FROM inventory_snapshots
+), latest AS (SELECT item_sku, warehouse_id, max(day) AS day FROM dated GROUP BY ALL)
+SELECT l.item_sku, l.warehouse_id, l.day AS snapshot_date, max(d.current_stock) AS current_stock
+FROM latest l JOIN dated d ON l.item_sku IS NOT DISTINCT FROM d.item_sku
+ AND l.warehouse_id IS NOT DISTINCT FROM d.warehouse_id AND l.day IS NOT DISTINCT FROM d.day
+GROUP BY l.item_sku, l.warehouse_id, l.day
+"""
+
+STOCK_COVER_SQL = f"""
+WITH stock AS (SELECT item_sku, sum(current_stock) AS stock_on_hand FROM ({LATEST_STOCK_SQL}) GROUP BY item_sku),
+once AS (SELECT DISTINCT transaction_id, item_sku, transaction_date, units_sold FROM sku_transactions),
+sold AS (
+    SELECT item_sku, coalesce(sum(units_sold) FILTER (
+        WHERE transaction_date > (SELECT max(transaction_date) FROM sku_transactions) - 90), 0) AS units
+    FROM once GROUP BY item_sku
+)
+SELECT coalesce(k.item_sku, s.item_sku) AS item_sku, CAST(stock_on_hand AS BIGINT) AS stock_on_hand,
+       CAST(coalesce(units, 0) AS BIGINT) AS units_sold,
+       stock_on_hand / nullif(coalesce(units, 0) / 90.0, 0) AS days_of_cover
+FROM stock k FULL JOIN sold s ON k.item_sku = s.item_sku
+"""

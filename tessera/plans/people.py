@@ -178,9 +178,8 @@ def people_city_export(spark: SparkSession, tables_dir: str, city: str | None =
     out_dir = workspace.run_dir(spark, "people_by_city")
     people = _people(spark, tables_dir)
     city = city if city is not None else largest_city(people)
-    layout.write_partitioned(people, out_dir, ["city"])
-    back = layout.read_partition(spark, out_dir, "city", city, PEOPLE)
-    return back.select(*PEOPLE_COLUMNS)
+    layout.write_by_text(people, out_dir, "city")
+    return layout.read_by_text(spark, out_dir, "city", city, PEOPLE)
 
 
 def people_sorted_age_export(spark: SparkSession, tables_dir: str, older_than: int = 22) -> DataFrame:
@@ -220,7 +219,8 @@ def people_append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     read both back whole."""
     out_dir = workspace.run_dir(spark, "people_appends")
     people = _people(spark, tables_dir)
-    batches = [people.filter(F.col("id") % 2 == 1), people.filter(F.col("id") % 2 == 0)]
+    even = F.coalesce(F.col("id") % 2 == 0, F.lit(False))  # the remainder of a negative odd id is -1
+    batches = [people.filter(~even), people.filter(even)]
     for batch in batches:
         files.write_csv(batch, f"{out_dir}/csv", mode="append")
         files.write_json_lines(batch, f"{out_dir}/json", mode="append")

@@ -145,6 +145,30 @@ def retail_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_totals(retail_customer_summary(spark, tables_dir))
 
 
+def monthly_sales(features: DataFrame) -> DataFrame:
+    """Per month and category: orders, customers, revenue, and revenue against the calendar month before."""
+    month = F.trunc("Order_Date", "month").alias("_month")
+    months = features.groupBy(month, "Product_Category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.countDistinct("Customer_ID").alias("customers"),
+        F.sum("Total_Revenue").alias("revenue"),
+    )
+    before = months.select(
+        F.add_months("_month", 1).alias("_month"), F.col("Product_Category").alias("_category"),
+        F.col("revenue").alias("previous_revenue"),
+    )
+    same = F.col("Product_Category").eqNullSafe(F.col("_category")) & (F.col("m._month") == F.col("b._month"))
+    return months.alias("m").join(before.alias("b"), same, "left").select(
+        F.date_format("m._month", "yyyy-MM").alias("month"), "Product_Category", "orders", "customers", "revenue",
+        "previous_revenue", F.try_divide("revenue", "previous_revenue").alias("growth"),
+    )
+
+
+def retail_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly orders, customers and revenue per product category, with growth over the month before."""
+    return monthly_sales(retail_order_features(spark, tables_dir))
+
+
 def retail_dense_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer summary over every customer x category pair, unobserved pairs zero-filled."""
     return dense_summary(order_features(_orders(spark, tables_dir)))
@@ -262,3 +286,15 @@ SELECT Order_ID, Customer_ID,
        Product_Category, Product_Name, Quantity, Price_USD, Shipping_City, Payment_Method
 FROM retail_orders
 """
+
+MONTHLY_SALES_SQL = f"""
+WITH months AS (
+    SELECT date_trunc('month', Order_Date) AS m, Product_Category, count(*) AS orders,
+           count(DISTINCT Customer_ID) AS customers, sum(Total_Revenue) AS revenue
+    FROM ({ORDER_FEATURES_SQL.strip().rstrip(";")}) GROUP BY ALL
+)
+SELECT strftime(a.m, '%Y-%m') AS month, a.Product_Category, a.orders, a.customers, a.revenue,
+       b.revenue AS previous_revenue, a.revenue / nullif(b.revenue, 0) AS growth
+FROM months a LEFT JOIN months b
+  ON a.Product_Category IS NOT DISTINCT FROM b.Product_Category AND b.m = a.m - INTERVAL 1 MONTH
+"""

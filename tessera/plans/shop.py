@@ -92,19 +92,12 @@ def tier_revenue_of(joined: DataFrame) -> DataFrame:
     return joined.groupBy("tier").agg(F.sum("amount").alias("revenue"))
 
 
-def revenue_by_tier_salted(orders: DataFrame, customers: DataFrame, n: int = 8, hot: int = 10) -> DataFrame:
-    """Revenue per tier with the ``hot`` heaviest customers' orders spread over ``n`` salts."""
-    heaviest = (
-        orders.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .count()
-        .orderBy(F.col("count").desc(), "customer_id")
-        .limit(hot)
-        .select("customer_id")
-    )
+def revenue_by_tier_salted(orders: DataFrame, customers: DataFrame, n: int = 8) -> DataFrame:
+    """Revenue per tier with every heavy customer's orders spread over ``n`` salts by their order id."""
+    heavy = joins.heavy_keys(orders, "customer_id")
     dim = customers.select("customer_id", "tier")
-    joined = joins.join_salted(orders.select("customer_id", "amount"), dim, "customer_id", n, "inner", heaviest)
-    return tier_revenue_of(joined)
+    rows = orders.select("order_id", "customer_id", "amount")
+    return tier_revenue_of(joins.join_salted(rows, dim, "customer_id", n, "inner", heavy))
 
 
 def revenue_by_tier_adaptive(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -159,7 +152,7 @@ def shop_status_lower_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shop_order_customer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with their customer's attributes; customers copied to every executor when small."""
     orders, customers = _orders(spark, tables_dir), _customers(spark, tables_dir)
-    return with_customers(orders, joins.join_broadcast(orders, customers, "customer_id"))
+    return with_customers(orders, joins.join_small_side(orders, customers, "customer_id"))
 
 
 def shop_order_customer_join_sort_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ Each step is a ``DataFrame -> DataFrame`` transform; the ``trip_*`` jobs at the
 tables from a folder and run one report each. Jobs that store a table write it under the session's
 shared folder (``spark.checkpoint.dir``).
 
-Scale notes: the zone table is a fixed-size dimension and is copied to every executor only after its
-row count is checked; every report aggregates map-side before its single shuffle; ranked reports let
+Scale notes: the zone table is a fixed-size dimension and is copied to every executor while Spark
+finds it small; every report aggregates map-side before its single shuffle; ranked reports let
 Spark cut each hour or borough to its top rows before the shuffle; the running fare total uses the
 two-level ordered scan, so a busy day never lands whole in one task.
 """
@@ -54,10 +54,11 @@ RUSH_HOURS = (7, 8, 17, 18)
 # --------------------------------------------------------------------------------------------
 
 
-def harmonize_feeds(yellow: DataFrame, green: DataFrame) -> DataFrame:
+def harmonize_feeds(yellow: DataFrame, green: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Give both feeds the same column names, tag each row with its feed, and stack them.
 
-    Only the columns the reports use are carried; rows are kept exactly as they come.
+    Only the columns the reports use are carried, and those of ``more`` that both feeds have; rows are
+    kept exactly as they come.
     """
 
     def unify(df: DataFrame, prefix: str, taxi_type: str) -> DataFrame:
@@ -72,9 +73,10 @@ def harmonize_feeds(yellow: DataFrame, green: DataFrame) -> DataFrame:
             "tip_amount",
             "payment_type",
             "PULocationID",
+            *more,
         )
 
-    return unify(yellow, "tpep", "yellow").unionByName(unify(green, "lpep", "green")).select(*UNIFIED_COLUMNS)
+    return unify(yellow, "tpep", "yellow").unionByName(unify(green, "lpep", "green"))
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def attach_pickup_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("Zone").alias("pickup_zone"),
         F.col("Borough").alias("pickup_borough"),
     )
-    return joins.join_broadcast(trips, dim, "PULocationID", "left")
+    return joins.join_small_side(trips, dim, "PULocationID", "left")
 
 
 def zone_lookup_columns(zoned: DataFrame) -> DataFrame:
@@ -260,6 +262,40 @@ def distance_class(enriched: DataFrame) -> DataFrame:
     return enriched.select("trip_id", "trip_distance", label.alias("trip_class"))
 
 
+def zone_flows(enriched: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup and dropoff location: zone names, trips, mean fare and duration, share of the pickup's trips."""
+    pairs = enriched.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg("duration_min").alias("avg_duration_min"),
+    )
+    # The pairs are an aggregate already: a pickup location has one row for each dropoff location.
+    share = F.col("trips") / F.sum("trips").over(Window.partitionBy("PULocationID"))
+    pairs = pairs.withColumn("pickup_share", share)
+    for side, name in (("PULocationID", "pickup_zone"), ("DOLocationID", "dropoff_zone")):
+        pairs = pairs.join(zones.select(F.col("LocationID").alias(side), F.col("Zone").alias(name)), side, "left")
+    return pairs.select(
+        "PULocationID", "DOLocationID", "pickup_zone", "dropoff_zone", "trips", "avg_fare", "avg_duration_min",
+        "pickup_share",
+    )
+
+
+def reject_reason(trips: DataFrame) -> DataFrame:
+    """Unified trips that ``clean_trips`` or ``enrich_trips`` leaves out, with the first rule they fail."""
+    duration = duration_minutes("pickup_datetime", "dropoff_datetime")
+    speed = round_half_up(safe_divide(F.col("trip_distance"), duration / 60.0), 2)
+    rules = {
+        "distance": F.col("trip_distance") > 0,
+        "fare": F.col("fare_amount") > 0,
+        "passengers": F.col("passenger_count").between(1, 6),
+        "pickup_time": F.col("pickup_datetime").isNotNull(),
+        "duration": duration.between(1, 120),
+        "speed": speed.between(1, 80),
+    }
+    reasons = [F.when(~F.coalesce(kept_by, F.lit(False)), F.lit(name)) for name, kept_by in rules.items()]
+    return trips.withColumn("reason", F.coalesce(*reasons)).filter(F.col("reason").isNotNull())
+
+
 def join_columns(zoned: DataFrame) -> DataFrame:
     """Trip id, pickup location, fare and the joined zone and borough."""
     return zoned.select("trip_id", "PULocationID", "fare_amount", "pickup_zone", "pickup_borough")
@@ -362,6 +398,23 @@ def trip_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_pickup_zones(zoned_trips(spark, tables_dir))
 
 
+def trip_zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where trips go: trips, mean fare and duration and share of the pickup's trips for each dropoff."""
+    trips = harmonize_feeds(*read_feeds(spark, tables_dir), more=("DOLocationID",))
+    return zone_flows(enrich_trips(clean_trips(trips)), read_zones(spark, tables_dir))
+
+
+def trip_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the trips that the enriched table leaves out, with the rule they fail; count them by feed and rule."""
+    trips = unified_trips(spark, tables_dir)
+    rejected = workspace.write_and_reload(reject_reason(trips), out_dir or workspace.run_dir(spark, "trip_rejects"))
+    feeds = trips.groupBy("taxi_type").agg(F.count(F.lit(1)).alias("_all"))
+    counts = rejected.groupBy("taxi_type", "reason").agg(F.count(F.lit(1)).alias("trips"))
+    return counts.join(feeds, "taxi_type").select(
+        "taxi_type", "reason", "trips", (F.col("trips") / F.col("_all")).alias("feed_share")
+    )
+
+
 def trip_rush_hour_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average tip share and trip count in rush hours against off-peak hours."""
     return rush_hour_tips(enriched_trips(spark, tables_dir))
@@ -392,8 +445,9 @@ def trip_join_strategy_parity(spark: SparkSession, tables_dir: str) -> DataFrame
     """The zone join run with the zones copied to every executor and with both sides shuffled and
     sorted; raises if the two differ, returns the copied-zones result."""
     trips = enriched_trips(spark, tables_dir).select("trip_id", "PULocationID", "fare_amount")
+    trips = workspace.write_and_reload(trips, workspace.run_dir(spark, "join_parity"))  # read three times
     dim = _zone_dim(read_zones(spark, tables_dir))
-    copied = joins.join_broadcast(trips, dim, "PULocationID", "left")
+    copied = joins.join_small_side(trips, dim, "PULocationID", "left")
     shuffled = joins.join_sort_merge(trips, dim, "PULocationID", "left")
     equal = same_rows(copied, shuffled)
     log.info("zone join with copied zones equals the shuffled join: %s", equal)
@@ -403,36 +457,34 @@ def trip_join_strategy_parity(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def trip_salted_zone_join(spark: SparkSession, tables_dir: str, n: int = 5, k: int = 10) -> DataFrame:
-    """Zone join with the heaviest pickup locations spread over ``n`` salt values.
+    """Zone join with every heavy pickup location spread over ``n`` salt values.
 
-    Reports (logged and stored beside the run) the ``k`` heaviest locations and the rows per
-    partition before and after salting; returns the joined rows, equal to the plain join.
+    Stores beside the run the ``k`` busiest locations (``heaviest_locations``) and the rows of each
+    partition before and after salting (``partition_sizes``: layout, partition_id, rows); returns the
+    joined rows, equal to the plain join.
     """
     out_dir = workspace.run_dir(spark, "salted_zone_join")
-    trips = trip_enrich(spark, tables_dir, f"{out_dir}/enriched").select(
-        "trip_id", "PULocationID", "fare_amount"
-    )
+    log.info("reports of the salted zone join: %s", out_dir)
+    trips = enriched_trips(spark, tables_dir).select("trip_id", "PULocationID", "fare_amount")
+    trips = workspace.write_and_reload(trips, f"{out_dir}/trips")
+    aggregates.key_share_profile(trips, "PULocationID", k).write.parquet(f"{out_dir}/heaviest_locations")
+    heavy = joins.heavy_keys(trips, "PULocationID")
+    salted_partition_sizes(trips, heavy, n).write.parquet(f"{out_dir}/partition_sizes")
     dim = _zone_dim(read_zones(spark, tables_dir))
-    heaviest = aggregates.key_share_profile(trips, "PULocationID", k)
-    heaviest.write.mode("overwrite").parquet(f"{out_dir}/heaviest_locations")
-    heaviest = spark.read.parquet(f"{out_dir}/heaviest_locations")
-    # Partition sizes of the shuffle on the location, and on (location, salt), computed from the hash
-    # partitioner's formula by a map-side aggregate: the rows themselves are not moved for the report.
-    nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    before = partitions.size_summary(partitions.hash_partition_sizes(trips, nparts, "PULocationID"), "by_location")
-    marks = joins.checked_broadcast(heaviest.select("PULocationID", F.lit(True).alias("_hot")))
-    salted_keys = trips.join(marks, "PULocationID", "left")
-    salt = joins.salt_column(trips, n, F.coalesce(F.col("_hot"), F.lit(False)))
-    after = partitions.size_summary(
-        partitions.hash_partition_sizes(salted_keys.withColumn("_salt", salt), nparts, "PULocationID", "_salt"),
-        "by_location_and_salt",
-    )
-    profile = before.unionByName(after)
-    profile.write.mode("overwrite").parquet(f"{out_dir}/partition_sizes")
-    for row in spark.read.parquet(f"{out_dir}/partition_sizes").collect():
-        log.info("partition sizes %s", row.asDict())
-    joined = joins.join_salted(trips, dim, "PULocationID", n, "left", hot_keys=heaviest)
-    return join_columns(joined)
+    return join_columns(joins.join_salted(trips, dim, "PULocationID", n, "left", hot_keys=heavy))
+
+
+def salted_partition_sizes(trips: DataFrame, heavy: DataFrame, n: int) -> DataFrame:
+    """Rows of each partition when trips are dealt by location, and by location and salt."""
+    parts = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = trips.join(heavy.withColumn("_hot", F.lit(True)), "PULocationID", "left")
+    salted = marked.withColumn("_salt", joins.salt_column(trips, n, F.coalesce("_hot", F.lit(False))))
+    layouts = {
+        "by_location": partitions.repartition_by_key(trips, parts, "PULocationID"),
+        "by_location_and_salt": partitions.repartition_by_key(salted, parts, "PULocationID", "_salt"),
+    }
+    before, after = (partitions.partition_sizes(df).withColumn("layout", F.lit(k)) for k, df in layouts.items())
+    return before.unionByName(after).select("layout", "partition_id", "rows")
 
 
 def trip_partition_profile(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
@@ -441,15 +493,13 @@ def trip_partition_profile(spark: SparkSession, tables_dir: str, n: int | None =
     n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     trips = enriched_trips(spark, tables_dir).select("trip_id", "PULocationID", "payment_type")
     even = partitions.repartition_even(trips, n)
-    sizes = {
-        # Round-robin placement depends on row order, so the even layouts are measured on real partitions.
-        "even": partitions.partition_sizes(even),
-        "even_coalesced": partitions.partition_sizes(partitions.coalesce_partitions(even, max(1, n // 2))),
-        # Keyed layouts follow the hash partitioner's formula: counted without moving the rows.
-        "by_location": partitions.hash_partition_sizes(trips, n, "PULocationID"),
-        "by_payment_type": partitions.hash_partition_sizes(trips, n, "payment_type"),
+    layouts = {
+        "even": even,
+        "even_coalesced": partitions.coalesce_partitions(even, max(1, n // 2)),
+        "by_location": partitions.repartition_by_key(trips, n, "PULocationID"),
+        "by_payment_type": partitions.repartition_by_key(trips, n, "payment_type"),
     }
-    parts = [df.withColumn("layout", F.lit(name)) for name, df in sizes.items()]
+    parts = [partitions.partition_sizes(df).withColumn("layout", F.lit(name)) for name, df in layouts.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -502,9 +552,8 @@ def trip_borough_export(spark: SparkSession, tables_dir: str, borough: str | Non
     if borough is None:
         busiest = rows.groupBy("pickup_borough").count().orderBy(F.col("count").desc(), "pickup_borough").first()
         borough = None if busiest is None else busiest["pickup_borough"]
-    layout.write_partitioned(rows, f"{out_dir}/by_borough", ["pickup_borough"])
-    back = layout.read_partition(spark, f"{out_dir}/by_borough", "pickup_borough", borough, rows.schema)
-    return back.select("trip_id", "PULocationID", "fare_amount", "tip_pct", "pickup_borough")
+    layout.write_by_text(rows, f"{out_dir}/by_borough", "pickup_borough")
+    return layout.read_by_text(spark, f"{out_dir}/by_borough", "pickup_borough", borough, rows.schema)
 
 
 # --------------------------------------------------------------------------------------------
@@ -694,3 +743,19 @@ busiest AS (SELECT pickup_borough FROM matched GROUP BY pickup_borough ORDER BY
 SELECT trip_id, PULocationID, fare_amount, tip_pct, pickup_borough FROM matched
 WHERE pickup_borough = (SELECT pickup_borough FROM busiest)"""
 )
+
+ZONE_FLOWS_SQL = f"""
+WITH enriched AS ({TRIPS_ENRICHED_SQL.strip().rstrip(";")}),
+dropoffs AS (
+    SELECT DISTINCT trip_id, 'yellow' AS taxi_type, DOLocationID FROM yellow_trips
+    UNION ALL SELECT DISTINCT trip_id, 'green', DOLocationID FROM green_trips
+),
+pairs AS (
+    SELECT PULocationID, DOLocationID, count(*) AS trips, avg(fare_amount) AS avg_fare,
+           avg(duration_min) AS avg_duration_min
+    FROM enriched JOIN dropoffs USING (trip_id, taxi_type) GROUP BY ALL
+)
+SELECT PULocationID, DOLocationID, p.Zone AS pickup_zone, d.Zone AS dropoff_zone, trips, avg_fare, avg_duration_min,
+       trips / sum(trips) OVER (PARTITION BY PULocationID) AS pickup_share
+FROM pairs LEFT JOIN taxi_zones p ON p.LocationID = PULocationID LEFT JOIN taxi_zones d ON d.LocationID = DOLocationID
+"""

@@ -16,13 +16,22 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+#: Stands for NULL when CSV is read: a control character that no value consists of. With Spark's default,
+#: the empty text, quoted empty values would read as NULL too.
+CSV_NULL = "\u0001"
+#: Most rows of one CSV file; readers that allow line breaks inside quotes take a file as a whole.
+CSV_FILE_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", date_format: str = "yyyy-MM-dd") -> None:
-    """CSV with one header line per file; fields holding the separator or quotes are quoted.
+    """CSV with one header line per file; fields holding the separator, quotes or line breaks are quoted.
 
-    White space at either end of a value is kept (Spark's CSV writer trims it unless told not to).
+    Empty text is written as ``""`` and NULL as nothing. White space at either end of a value is kept
+    (Spark's CSV writer trims it unless told not to).
     """
     (
         df.write.mode(mode)
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -44,17 +53,18 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd", multi_line: bool = False
+    spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd", multi_line: bool = True
 ) -> DataFrame:
-    """CSV with a header and declared types; empty fields read as NULL.
+    """CSV with a header and declared types; nothing between separators reads as NULL, ``""`` as empty text.
 
-    Files are split across tasks; with ``multi_line`` quoted values may span lines, and each file is
-    then read whole by one task.
+    Quoted values may span lines, so each file is read by one task. Without ``multi_line`` files are
+    split across tasks, for data that has no line breaks in its values.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .option("multiLine", multi_line)
         .option("dateFormat", date_format)
         .csv(path)
@@ -76,6 +86,7 @@ def read_csv_dropping_repeated_headers(
         spark.read.schema(as_text)
         .option("header", False)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .option("multiLine", multi_line)
         .csv(path)
     )
@@ -95,7 +106,7 @@ def read_csv_dropping_repeated_headers(
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Skip the header and return every field as text, honouring quotes; missing fields are ''."""
-    df = spark.read.option("header", True).option("escape", '"').csv(path)
+    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     return df.na.fill("")
 
 
@@ -141,26 +152,21 @@ def read_whole_files(spark: SparkSession, path: str, preview_chars: int = 100) -
 def write_json_arrays(df: DataFrame, path: str, indent: int = 2, date_format: str = "yyyy-MM-dd") -> None:
     """Write each partition as one file holding an indented JSON array of its records.
 
-    Records are encoded on the JVM (``to_json``: integers stay integers, NULL fields are left out);
-    only the array framing and indentation run in Python, one Arrow batch at a time.
+    Records are encoded and indented on the JVM (integers stay integers, NULL fields are left out); Python
+    only puts the brackets and commas between them, one Arrow batch at a time.
     """
-    import json
-
     import pandas as pd
 
-    encoded = df.select(F.to_json(F.struct(*df.columns), {"dateFormat": date_format}).alias("value"))
+    record = F.to_json(F.struct(*df.columns), {"dateFormat": date_format, "pretty": "true"})
+    encoded = df.select(F.regexp_replace(record, "(?m)^", " " * indent).alias("value"))
 
     def frame(batches):
         started = False
         for pdf in batches:
-            out = []
-            for text in pdf["value"]:
-                body = json.dumps(json.loads(text), indent=indent, ensure_ascii=False)
-                body = "\n".join(" " * indent + line for line in body.split("\n"))
-                out.append(("[\n" if not started else ",\n") + body)
+            if len(pdf):
+                marks = [",\n" if started else "[\n", *[",\n"] * (len(pdf) - 1)]
                 started = True
-            if out:
-                yield pd.DataFrame({"value": out})
+                yield pd.DataFrame({"value": pd.Series(marks, index=pdf.index) + pdf["value"]})
         if started:
             yield pd.DataFrame({"value": ["]"]})
 

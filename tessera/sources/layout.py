@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite", fmt: str = "parquet") -> None:
@@ -70,6 +71,27 @@ def read_partition(spark: SparkSession, path: str, col: str, value, schema=None)
     return df.filter(cond)
 
 
+def _text_folder(value: Column) -> Column:
+    return F.concat(F.lit("="), value)
+
+
+def write_by_text(df: DataFrame, path: str, col: str, mode: str = "overwrite") -> None:
+    """One sub-folder per text value of ``col``, where empty text and NULL have a folder each.
+
+    Spark stores an empty partition value as NULL, so the folders are named by the text with ``=`` before
+    it, and the files keep the column itself.
+    """
+    write_partitioned(df.withColumn(f"{col}_folder", _text_folder(F.col(col))), path, [f"{col}_folder"], mode)
+
+
+def read_by_text(spark: SparkSession, path: str, col: str, value: str | None, schema: StructType) -> DataFrame:
+    """Rows of one text value stored by ``write_by_text``; only its sub-folder is scanned."""
+    stored = StructType([*schema.fields, StructField(f"{col}_folder", StringType())])
+    folder = F.col(f"{col}_folder")
+    wanted = folder.isNull() if value is None else folder == F.lit(f"={value}")
+    return spark.read.schema(stored).parquet(path).filter(wanted).select(*schema.fieldNames())
+
+
 def file_layout(spark: SparkSession, path: str, partition_col: str | None = None, schema=None) -> DataFrame:
     """One row per data file: ``file_path``, the partition value, ``rows`` and ``bytes``.
 

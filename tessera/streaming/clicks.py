@@ -22,6 +22,7 @@ No streaming state holds the event ids, so memory does not grow with the number
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -45,11 +46,18 @@ def _stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataF
     )
 
 
-def _stored(spark: SparkSession, store_dir: str) -> DataFrame | None:
+def _read_if_there(spark: SparkSession, schema, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path does not exist; any other error is raised."""
     try:
-        return spark.read.schema(_STORE_SCHEMA).parquet(store_dir)
-    except Exception:  # nothing stored yet
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _stored(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    return _read_if_there(spark, _STORE_SCHEMA, store_dir)
 
 
 def store_new_events(batch: DataFrame, store_dir: str, epoch: int) -> DataFrame:
@@ -101,10 +109,10 @@ def daily_counts(events: DataFrame) -> DataFrame:
 
 
 def _counts_before(spark: SparkSession, out_dir: str, epoch: int) -> DataFrame | None:
-    try:
-        stored = spark.read.schema(_COUNTS_SCHEMA).parquet(out_dir).filter(F.col("epoch") < epoch)
-    except Exception:  # no counts stored yet
+    stored = _read_if_there(spark, _COUNTS_SCHEMA, out_dir)
+    if stored is None:
         return None
+    stored = stored.filter(F.col("epoch") < epoch)
     last = stored.agg(F.max("epoch")).first()[0]
     if last is None:
         return None
@@ -147,9 +155,8 @@ def run_daily_counts(
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts stored by the most recent micro-batch (none if no batch ran)."""
-    try:
-        stored = spark.read.schema(_COUNTS_SCHEMA).parquet(out_dir)
-    except Exception:  # no batch has stored counts yet
+    stored = _read_if_there(spark, _COUNTS_SCHEMA, out_dir)
+    if stored is None:
         return spark.createDataFrame([], _COUNTS_SCHEMA).drop("epoch")
     last = stored.agg(F.max("epoch")).scalar()
     return stored.filter(F.col("epoch") == last).select("event_date", "event_type", "events")

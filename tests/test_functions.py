@@ -10,17 +10,11 @@ from tessera.functions import dates, labels, numbers, text
 from tessera.operators.caching import kept, reuse
 
 
-def test_concat_variants_and_tokens(spark):
-    df = spark.createDataFrame([("a", None, "c"), ("x", "y", "z")], "p string, q string, r string")
-    rows = df.select(
-        text.concat_strict("p", "q", "r").alias("strict"),
-        text.concat_skip_nulls("-", "p", "q", "r").alias("skip"),
-        text.split_tokens(F.lit(" a  b "), " ").alias("tokens"),
-        text.split_tokens(F.lit("a.b"), ".").alias("dots"),
+def test_length_counts_characters(spark):
+    rows = spark.range(1).select(
         text.char_length(F.lit("héllo")).alias("n"),
     ).collect()
-    assert [(r["strict"], r["skip"]) for r in rows] == [(None, "a-c"), ("xyz", "x-y-z")]
-    assert rows[0]["tokens"] == ["", "a", "", "b", ""] and rows[0]["dots"] == ["a", "b"] and rows[0]["n"] == 5
+    assert rows[0]["n"] == 5
 
 
 def test_date_helpers(spark):
@@ -35,27 +29,23 @@ def test_date_helpers(spark):
         dates.weekday_name("a").alias("day"),
         dates.month_text("a").alias("month"),
         dates.parse_iso_date("s").alias("d"),
-        dates.add_days(dates.to_date_any("a"), 3).alias("plus3"),
-        dates.days_between(dates.to_date_any("a"), F.lit("2024-01-01").cast("date")).alias("since"),
     ).collect()
     first, second = rows
     assert (first["mins"], first["dow"], first["day"], first["month"]) == (120.0, 1, "Sunday", "2024-03")
     assert first["d"] == dt.date(2024, 2, 29) and second["d"] is None and second["mins"] is None
-    assert first["plus3"] == dt.date(2024, 3, 13) and first["since"] == 69
 
 
 def test_number_and_label_helpers(spark):
     df = spark.createDataFrame([(5.0, 0.0, 2.7, 2), (1.0, 4.0, -2.7, None)], "part double, whole double, x double, i int")
     rows = df.select(
-        numbers.percent("part", "whole").alias("pct"),
         numbers.safe_divide("part", "whole").alias("ratio"),
-        numbers.truncate_to_int("x").alias("t"),
-        labels.pick(["a", "b", "c"], "i").alias("picked"),
+        numbers.round_half_up(F.col("x") * 1e18, 2).alias("huge"),
+        numbers.round_half_up("x", 0).alias("rounded"),
         labels.code_label("i").alias("label"),
         labels.threshold_flag("x", 1.0).alias("flag"),
     ).collect()
-    assert (rows[0]["pct"], rows[0]["ratio"], rows[0]["t"], rows[0]["picked"], rows[0]["label"]) == (None, None, 2, "b", "Cash")
-    assert (rows[1]["pct"], rows[1]["t"], rows[1]["picked"], rows[1]["label"], rows[1]["flag"]) == (25.0, -2, None, "Other", False)
+    assert (rows[0]["ratio"], rows[0]["huge"], rows[0]["rounded"], rows[0]["label"]) == (None, None, 3.0, "Cash")
+    assert (rows[1]["ratio"], rows[1]["rounded"], rows[1]["label"], rows[1]["flag"]) == (0.25, -3.0, "Other", False)
 
 
 def test_kept_copy_serves_several_actions_and_is_released(spark):

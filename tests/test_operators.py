@@ -177,13 +177,6 @@ def test_salted_left_join_keeps_unmatched_and_null_keys(spark):
     assert got == expected
 
 
-def test_checked_broadcast_falls_back_above_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "BroadcastHashJoin" in _plan(spark.range(1000).join(joins.checked_broadcast(small, 20), "id"))
-    assert "BroadcastHashJoin" not in _plan(spark.range(1000).join(joins.checked_broadcast(big, 20).hint("merge"), "id"))
-
-
 def test_outer_indicator_golden_case(spark):
     a = spark.createDataFrame(
         [("P85", "2022-12-24", 4142, "A"), ("P85", "2025-06-06", 1853, "A"), ("P85", "2025-09-10", 1013, "A"),
@@ -362,17 +355,6 @@ def test_running_scan_with_ranges_merged_by_adaptive_execution(spark):
         spark.conf.set("spark.sql.shuffle.partitions", saved)
 
 
-def test_hash_partition_sizes_match_a_real_repartition(spark):
-    from tessera.operators import partitions
-
-    rng = random.Random(5)
-    df = spark.createDataFrame([(rng.choice([1, 1, 1, 2, 3, None]), rng.randint(0, 4)) for _ in range(2000)], "k long, s int")
-    for cols in (["k"], ["k", "s"]):
-        real = rows_of(partitions.partition_sizes(df.repartition(7, *cols)), "partition_id", "rows")
-        formula = rows_of(partitions.hash_partition_sizes(df, 7, *cols), "partition_id", "rows")
-        assert real == formula
-
-
 def test_sampling_empty_input(spark):
     empty = spark.createDataFrame([], "v long")
     assert sampling.sample_with_replacement(empty, 5, 1).count() == 0

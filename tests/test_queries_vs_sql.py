@@ -30,6 +30,11 @@ CASES = [
     (trips.trip_zone_fk_check, trips.ZONE_FK_CHECK_SQL),
     (trips.trip_join_strategy_parity, trips.ZONE_JOIN_SQL),
     (trips.trip_salted_zone_join, trips.ZONE_JOIN_SQL),
+    (trips.trip_zone_flows, trips.ZONE_FLOWS_SQL),
+    (retail.retail_monthly_sales, retail.MONTHLY_SALES_SQL),
+    (clicks.click_retention, clicks.RETENTION_SQL),
+    (inventory.inventory_latest_stock, inventory.LATEST_STOCK_SQL),
+    (inventory.sku_stock_cover, inventory.STOCK_COVER_SQL),
     (trips.trip_cached_averages, trips.CACHED_AVERAGES_SQL),
     (trips.trip_borough_export, trips.BOROUGH_EXPORT_SQL),
     (shop.shop_status_normalize, shop.STATUS_NORMALIZE_SQL),
