@@ -42,14 +42,14 @@ def high_earners(employees: DataFrame, departments: DataFrame, department: str =
     picked = employees.filter(
         (F.col("status") == "active") & (F.col("department") == department) & (F.col("salary") > floor)
     )
-    joined = joins.join_broadcast(picked, departments, "department")
+    joined = joins.join_small_side(picked, departments, "department")
     return joined.select("employee_id", "first_name", "last_name", "salary", "category")
 
 
 def salary_by_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Mean salary and head count of active staff per (category, department), highest mean first."""
     active = employees.filter(F.col("status") == "active")
-    joined = joins.join_broadcast(active, departments, "department")
+    joined = joins.join_small_side(active, departments, "department")
     return (
         joined.groupBy("category", "department")
         .agg(F.avg("salary").alias("avg_salary"), F.count(F.lit(1)).alias("employee_count"))
@@ -61,7 +61,7 @@ def senior_tech(employees: DataFrame, departments: DataFrame, years: int = 10, c
     """Staff with at least ``years`` of experience in a department of ``category``."""
     seniors = employees.filter(F.col("years_experience") >= years)
     tech = departments.filter(F.col("category") == category).select("department")
-    joined = joins.join_broadcast(seniors, tech, "department")
+    joined = joins.join_small_side(seniors, tech, "department")
     return joined.select("employee_id", "first_name", "department", "years_experience", "salary")
 
 

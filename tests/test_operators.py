@@ -157,7 +157,7 @@ def test_join_strategies_return_the_same_rows(spark):
     cols = ["order_id", "customer_id", "amount", "name", "tier"]
     expected = rows_of(plain, *cols)
     variants = [
-        joins.join_broadcast(orders, customers, "customer_id"),
+        joins.join_small_side(orders, customers, "customer_id"),
         joins.join_sort_merge(orders, customers, "customer_id"),
         joins.join_shuffle_hash(orders, customers, "customer_id"),
         joins.join_salted(orders, customers, "customer_id", 4),
