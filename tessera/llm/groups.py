@@ -84,6 +84,7 @@ def group_alike(
         .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
         .distinct()
     )
+    star = write_and_reload(star, f"{folder}/star")
     groups = write_and_reload(connected_components(verify(star)), f"{folder}/groups")
 
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -101,7 +102,8 @@ def group_alike(
         "key", F.col("node").alias("b"), F.col("value").alias("b_value"), F.col("component").alias("b_group")
     )
     pairs = a_side.join(b_side, "key").where("a_group <> b_group").where(alike(F.col("a_value"), F.col("b_value")))
-    pairs = verify(pairs.select("a", "b", "a_group", "b_group").distinct())
+    pairs = pairs.select("a", "b", "a_group", "b_group").distinct()
+    pairs = verify(pairs.join(star, ["a", "b"], "left_anti"))  # step 1 has rejected the pairs that it knows
     more = pairs.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
     more = write_and_reload(more, f"{folder}/more")
     if more.isEmpty():
