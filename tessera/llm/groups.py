@@ -96,13 +96,16 @@ def group_alike(
     main = main.where("low <> high").select("key", F.col("pivot.component").alias("main"))
     open_keys = write_and_reload(placed.join(main, "key"), f"{folder}/open")
     a_side = open_keys.where("component <> main").select(
-        "key", F.col("node").alias("a"), F.col("value").alias("a_value"), F.col("component").alias("a_group")
+        "key", "main", F.col("node").alias("a"), F.col("value").alias("a_value"), F.col("component").alias("a_group")
     )
     b_side = open_keys.select(
         "key", F.col("node").alias("b"), F.col("value").alias("b_value"), F.col("component").alias("b_group")
     )
-    pairs = a_side.join(b_side, "key").where("a_group <> b_group").where(alike(F.col("a_value"), F.col("b_value")))
-    pairs = pairs.select("a", "b", "a_group", "b_group").distinct()
+    pairs = a_side.join(b_side, "key").where("a_group <> b_group and (b_group = main or a > b)")  # each pair once
+    pairs = pairs.where(alike(F.col("a_value"), F.col("b_value")))
+    ends = [F.struct(F.col(x).alias("node"), F.col(f"{x}_group").alias("group")) for x in "ab"]
+    pairs = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct()
+    pairs = pairs.selectExpr("high.node a", "low.node b", "high.group a_group", "low.group b_group")
     pairs = verify(pairs.join(star, ["a", "b"], "left_anti"))  # step 1 has rejected the pairs that it knows
     more = pairs.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
     more = write_and_reload(more, f"{folder}/more")
