@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.jobs import language_model
-from tessera.llm.languages import UNDETERMINED, language_column
+from tessera.llm.languages import language_column
 from tessera.llm.lines import dedup_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.packing import pack
@@ -20,13 +20,15 @@ from tessera.workspace import run_dir, write_and_reload
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without any language go.
+    """Set ``lang`` to the language of the text; documents with null text or without a letter go.
 
-    These are the documents with null text and those without a letter.
+    If no document has a label to learn languages from, ``lang`` stays as it is.
     """
-    identify = language_column(language_model(docs))
-    found = docs.withColumn("lang", identify(F.col("text"))["lang"])
-    return found.where(F.col("lang") != UNDETERMINED).select(*docs.columns)
+    model = language_model(docs)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return lettered
+    return lettered.withColumn("lang", language_column(model)(F.col("text"))["lang"]).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

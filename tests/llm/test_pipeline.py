@@ -26,3 +26,10 @@ def test_empty_table(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_dir).count() == 0
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(i, text, None, "web", 9) for i, text in enumerate(["Some words.", "Других слов", "123 !", None, "x"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(0, None), (1, None), (4, None)]
