@@ -51,8 +51,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack(docs)
+    """Pack the documents into training sequences, in the order in which ``docs`` was stored.
+
+    Spark reads large files first, so the order comes from the numbered files and the rows' places in them.
+    """
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return pack(docs.orderBy(F.length(path), path, row))  # file numbers get longer from 100,000 on
 
 
 STAGES = [

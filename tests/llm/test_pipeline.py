@@ -1,5 +1,7 @@
 """The pipeline's stages on odd documents and on a small table."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tessera.sources.tables import read_table
 from tessera.workspace import run_dir, write_and_reload
@@ -33,3 +35,15 @@ def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(0, None), (1, None), (4, None)]
+
+
+def test_sequences_keep_the_mixture_of_files_of_unequal_size(spark):
+    """Source b is half of the first 200 documents and has no more text; later files are larger."""
+    rows = [(i, " ".join(str(i * j) for j in range(50 + i)), "en", "b" if i < 200 and i % 2 else "a", 0) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    stored = write_and_reload(docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id"), run_dir(spark, "test-order"))
+    assert len(stored.inputFiles()) == 4
+    packed = corpus_pipeline.pack_sequences(spark, stored, "").join(docs.select("doc_id", "source"), "doc_id")
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("all"), F.sum(F.expr("if(source = 'b', length, 0)")).alias("b"))
+    first = sequences.orderBy("sequence_id").limit(20).agg(F.sum("b") / F.sum("all")).first()[0]
+    assert 0.4 < first < 0.6
