@@ -1,25 +1,23 @@
 """Fuzzy line de-duplication over a whole corpus, in DataFrame operations only.
 
 Lines are normalised (lower case, everything but letters and digits is one space). Lines that are equal then
-are one class. Each class gets a SimHash of its words. Classes whose fingerprints differ in few bits share
-two whole blocks of them and meet in a join on these blocks; they are linked if their edit similarity is
-high enough. Of each connected group the first occurrence stays.
+are one class. Each class gets several MinHash keys of its words, any of which an edited copy is likely to
+share. Classes that share a key are linked if their edit similarity is high enough. Of each connected group
+the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.groups import group_alike, shared_keys
 from tessera.workspace import run_dir, write_and_reload
 
-#: 63 counters of 21 bits, three to a 64-bit integer: room for lines of two million words.
-LANE = 21
-FINGERPRINT_BITS = 3 * LANE
-_ONE_IN_EACH = sum(1 << LANE * i for i in range(3))
+#: Of 1000 lines of 8 words with one word changed, about 970 share one of so many keys.
+KEYS = 8
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 def normalised(text: Column) -> Column:
@@ -27,37 +25,29 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
-def word_simhash(lines: DataFrame, min_words: int) -> DataFrame:
-    """(row, at, class, print) of ``lines`` (row, at, line) of ``min_words`` words or more.
+def words_of(line: Column) -> Column:
+    """The words of a normalised line; text without spaces gives each two letters in a row as a word."""
+    spaced = F.regexp_replace(line, f"({UNSPACED})(?=({UNSPACED}))", "$1$2 ")
+    return F.split(F.when(F.octet_length(line) > F.length(line), spaced).otherwise(line), " ")
+
 
-    A bit of the print is 1 if more than half of the words' hashes have it.
+def line_keys(lines: DataFrame, min_words: int) -> DataFrame:
+    """(row, at, class, size, key0, key1, ...) of ``lines`` (row, at, line); keys are null below ``min_words`` words.
 
-    Words are counted as rows, since sums over rows compile to fast code and folds over arrays do not.
+    Each key orders the words' hashes by other bits and takes the words nearest to four points spread over
+    their range, so that lines meet by four words and not by one that is common.
+
+    Words are counted as rows, since minima over rows compile to fast code and folds over arrays do not.
     """
-    word = F.col("hash")
-    words = lines.select("row", "at", F.xxhash64("line").alias("class"), F.explode(F.split("line", " ")).alias("word"))
-    hashes = words.withColumn("hash", F.xxhash64("word"))
-    counts = hashes.groupBy("row", "at", "class").agg(
-        F.count("hash").alias("n"),
-        *[F.sum(F.shiftrightunsigned(word, i).bitwiseAND(F.lit(_ONE_IN_EACH))).alias(f"c{i}") for i in range(LANE)],
-    ).where(F.col("n") >= min_words)
-    bits = F.lit(0).cast("long")
-    for i in range(LANE):
-        for lane in range(3):
-            count = F.shiftrightunsigned(F.col(f"c{i}"), lane * LANE).bitwiseAND(F.lit((1 << LANE) - 1))
-            bits = bits.bitwiseOR(F.when(count * 2 > F.col("n"), F.lit(1 << i + lane * LANE)).otherwise(F.lit(0)))
-    return counts.select("row", "at", "class", bits.alias("print"))
-
-
-def block_keys(print_: Column, max_bits: int) -> Column:
-    """Keys of a fingerprint: each pair of its ``max_bits + 2`` blocks, two of which no such difference touches."""
-    edges = [round(i * FINGERPRINT_BITS / (max_bits + 2)) for i in range(max_bits + 3)]
-    blocks = list(zip(edges, edges[1:]))
-    keys = []
-    for n, pair in enumerate(combinations(blocks, 2)):
-        mask = sum((1 << b) - (1 << a) for a, b in pair)
-        keys.append(F.xxhash64(print_.bitwiseAND(F.lit(mask)), F.lit(n)))
-    return F.array(*keys)
+    ends = ["row", "at", F.xxhash64("line").alias("class"), F.length("line").alias("size")]
+    hashes = lines.select(*ends, F.explode(words_of(F.col("line"))).alias("word")).withColumn("hash", F.xxhash64("word"))
+    nearest = []
+    for i in range(KEYS):
+        turned = F.shiftleft("hash", 8 * i).bitwiseOR(F.shiftrightunsigned("hash", 64 - 8 * i)) if i else F.col("hash")
+        nearest += [F.min(turned.bitwiseXOR(F.lit(point << 62).cast("long"))).alias(f"m{i}_{point}") for point in (-2, -1, 0, 1)]
+    found = hashes.groupBy("row", "at", "class", "size").agg(F.count("hash").alias("n"), *nearest)
+    keys = [F.xxhash64(*[f"m{i}_{point}" for point in (-2, -1, 0, 1)], F.lit(i)) for i in range(KEYS)]
+    return found.select("row", "at", "class", "size", *[F.when(F.col("n") >= min_words, k).alias(f"key{i}") for i, k in enumerate(keys)])
 
 
 def edit_similar(a: Column, b: Column, similarity: float) -> Column:
@@ -71,13 +61,12 @@ def edit_similar(a: Column, b: Column, similarity: float) -> Column:
     return within(F.floor(most / 8).cast("int")) | within(most)  # most pairs are very close, and a low limit is fast
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8, max_bits: int = 2) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and removed_lines with their number.
 
-    A line repeats another if they are connected by links of edit similarity ``similarity`` or more between
-    normalised lines whose fingerprints differ in at most ``max_bits`` bits (0: lines of the same words).
-    Of each group the occurrence in the earliest row of ``docs`` stays. Lines of fewer than ``min_words``
-    words are everyday phrases rather than copies; they stay and are compared with nothing. Lines end at
+    A line repeats another if both are equal when normalised, or if they are connected by links of edit
+    similarity ``similarity`` or more between normalised lines that share a key. Of each group the occurrence
+    in the earliest row of ``docs`` stays. Lines of fewer than ``min_words`` words stay. Lines end at
     line feeds, and the lines that remain keep their text and order. Null texts stay null; all rows and
     columns stay, also rows that repeat (all but one of them lose their lines). A column removed_lines is
     replaced.
@@ -89,17 +78,16 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8, ma
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"))
     split = numbered.select("row", F.posexplode(F.split(normalised(F.col("doc.text")), "\n")).alias("at", "line"))
     normal = split.select("row", "at", F.trim("line").alias("line"))
-    lines = word_simhash(normal, min_words)
+    lines = line_keys(normal, min_words).where("key0 is not null")
     lines = write_and_reload(lines, f"{folder}/lines")
 
+    names = [f"key{i}" for i in range(KEYS)]
     classes = lines.groupBy("class").agg(
-        F.min(F.struct("row", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.min("print").alias("print")
+        F.min(F.struct("row", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in ("size", *names)]
     )
     classes = write_and_reload(classes, f"{folder}/classes")
-    keys = classes.select(
-        F.explode(block_keys(F.col("print"), max_bits)).alias("key"),
-        F.col("class").alias("node"),
-        F.col("print").alias("value"),
+    keys = classes.where("key0 is not null").select(
+        F.explode(F.array(*names)).alias("key"), F.col("class").alias("node"), F.col("size").alias("value")
     )
     members = write_and_reload(shared_keys(keys), f"{folder}/members")
     firsts = classes.join(members.select(F.col("node").alias("class")).distinct(), "class").select("class", "first.*")
@@ -110,7 +98,10 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8, ma
         both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
         return both.where(edit_similar(F.col("a_line"), F.col("b_line"), similarity)).select(*pairs.columns)
 
-    groups = group_alike(members, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits, similar_texts)
+    def similar_sizes(a: Column, b: Column) -> Column:
+        return F.abs(a - b) <= F.greatest(a, b) * (1 - similarity) + 1e-9
+
+    groups = group_alike(members, similar_sizes, similar_texts)
     groups = groups.toDF("class", "component")
     repeated = classes.join(groups, "class", "left").where("n > 1 or component is not null")
     repeated = repeated.withColumn("component", F.coalesce("component", "class"))

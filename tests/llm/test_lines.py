@@ -49,12 +49,15 @@ def test_null_and_blank_texts_stay(cleaned):
 
 
 def test_fuzzy_lines_are_linked(spark):
-    """Of 40 lines of 300 words with one changed word each, most lie within two bits of the original."""
-    base = [[f"w{i}x{j}" for j in range(300)] for i in range(40)]
-    texts = [" ".join(words) for words in base] + [" ".join([*words[:-1], "changed"]) for words in base]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    removed = [r["doc_id"] for r in dedup_lines(rows).where("removed_lines = 1").collect()]
-    assert len(removed) >= 20 and min(removed) >= 40
+    """Of 100 lines of each length with one changed word each, nearly all are found."""
+    sizes = (8, 12, 20, 50, 300)
+    base = [[f"w{i}x{size}x{j}" for j in range(size)] for size in sizes for i in range(100)]
+    changed = [[*words[: i % len(words)], "changed", *words[i % len(words) + 1 :]] for i, words in enumerate(base)]
+    rows = spark.createDataFrame(list(enumerate(map(" ".join, base + changed))), "doc_id long, text string").coalesce(1)
+    removed = [r["doc_id"] - len(base) for r in dedup_lines(rows).where("removed_lines = 1").collect()]
+    assert min(removed) >= 0
+    found = {size: sum(i // 100 == k for i in removed) for k, size in enumerate(sizes)}
+    assert min(found.values()) >= 90, found
 
 
 def test_no_documents(spark):
