@@ -66,7 +66,8 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) ->
 
     A line repeats another if both are equal when normalised, or if they are connected by links of edit
     similarity ``similarity`` or more between normalised lines that share a key. Of each group the occurrence
-    in the earliest row of ``docs`` stays. Lines of fewer than ``min_words`` words stay. Lines end at
+    in the earliest row of ``docs`` stays. Lines of fewer than ``min_words`` words (in scripts without spaces,
+    of about as many letters) only repeat lines equal to them. Lines without letters and digits stay. Lines end at
     line feeds, and the lines that remain keep their text and order. Null texts stay null; all rows and
     columns stay, also rows that repeat (all but one of them lose their lines). A column removed_lines is
     replaced.
@@ -78,7 +79,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) ->
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"))
     split = numbered.select("row", F.posexplode(F.split(normalised(F.col("doc.text")), "\n")).alias("at", "line"))
     normal = split.select("row", "at", F.trim("line").alias("line"))
-    lines = line_keys(normal, min_words).where("key0 is not null")
+    lines = line_keys(normal.where("line <> ''"), min_words)
     lines = write_and_reload(lines, f"{folder}/lines")
 
     names = [f"key{i}" for i in range(KEYS)]

@@ -32,7 +32,7 @@ def test_first_occurrence_stays(cleaned):
     texts, out = cleaned
     assert len(out) == len(texts)
     assert out[0] == (texts[0], 0)
-    assert out[1] == ("short line\nSomething else stands in this document.", 1)
+    assert out[1] == ("Something else stands in this document.", 2)
     assert out[8] == ("", 2)
     assert out[9] == ("", 1)
 
@@ -60,5 +60,12 @@ def test_fuzzy_lines_are_linked(spark):
     assert min(found.values()) >= 90, found
 
 
+def test_short_lines_and_text_without_spaces(spark):
+    chinese = "我们今天在图书馆里学习新的语言和历史知识然后一起回家吃晚饭"
+    texts = ["All rights reserved", chinese, "再见", "all rights reserved.", chinese, chinese.replace("历", "地"), "再见", "再会", "All rights"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert sorted(r["doc_id"] for r in dedup_lines(rows).where("removed_lines = 1").collect()) == [3, 4, 5, 6]
+
+
 def test_no_documents(spark):
     assert dedup_lines(spark.createDataFrame([], SCHEMA)).count() == 0
