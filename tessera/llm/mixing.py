@@ -3,49 +3,45 @@
 Each source is cut into blocks of equal text volume. A source that is due a share w of the mixture may
 place its i-th block (from 0) no earlier than slot floor(i / w) and must have placed it by slot
 ceil((i + 1) / w). Earliest deadline first meets all of these windows, so at every slot each source is less
-than one block from its share. With weights in whole slots of a cycle the schedule repeats, so one cycle is
-worked out and every block finds its slot by arithmetic.
+than one block from its share. The windows come from the exact weights, in whole numbers, so no error adds up.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
+import math
+from array import array
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
-def whole_shares(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """``slots`` dealt out in proportion to ``weights``: at least one each, largest remainders first."""
-    if len(weights) > slots:
-        raise ValueError(f"{len(weights)} sources need a cycle of as many slots; it has {slots}")
-    total = sum(weights.values())
-    exact = {k: w / total * slots for k, w in weights.items()}
-    shares = {k: max(1, int(x)) for k, x in exact.items()}
-    while (left := slots - sum(shares.values())) != 0:
-        step = 1 if left > 0 else -1
-        able = [k for k in shares if shares[k] + step >= 1]
-        shares[max(able, key=lambda k: ((exact[k] - shares[k]) * step, k))] += step
-    return shares
-
-
-def cycle_slots(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one cycle; ``shares`` are whole slots and fill the cycle."""
-    slots = sum(shares.values())
-    waiting = [(0, k, 0) for k in sorted(shares)]  # release, source, block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []  # deadline, source, block
-    placed: dict[str, list[int]] = {k: [] for k in shares}
-    for slot in range(slots):
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, array]:
+    """The slot of each of a source's ``blocks``; slots due to a source that has no more blocks stay free."""
+    exact = {k: Fraction(w) for k, w in weights.items()}
+    if min(exact.values()) <= 0:
+        raise ValueError("every weight must be above 0")
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    parts = {k: int(w * scale) for k, w in exact.items()}
+    total = sum(parts.values())
+    waiting = [(0, k) for k in sorted(parts) if blocks[k]]  # release, source
+    ready: list[tuple[int, str]] = []  # deadline, source
+    placed = {k: array("q") for k in parts}
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, k, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * slots // shares[k]), k, i))
-        _, k, i = heapq.heappop(ready)
+            _, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(len(placed[k]) + 1) * total // parts[k]), k))
+        _, k = heapq.heappop(ready)
         placed[k].append(slot)
-        if i + 1 < shares[k]:
-            heapq.heappush(waiting, ((i + 1) * slots // shares[k], k, i + 1))
+        if len(placed[k]) < blocks[k]:
+            heapq.heappush(waiting, (len(placed[k]) * total // parts[k], k))
+        slot += 1
     return placed
 
 
@@ -54,7 +50,6 @@ def mix_sources(
     weights: dict[str | None, float] | None = None,
     flatten: float = 0.5,
     block_chars: int = 200_000,
-    slots: int = 1000,
     group_rows: int = 2000,
 ) -> DataFrame:
     """``docs`` with mix_block (the document's block in its source) and mix_slot (the block's place in the mixture).
@@ -64,16 +59,17 @@ def mix_sources(
     source that occurs; by default a source weighs its text volume to the power ``flatten``, which lifts
     small sources. A document lies in the block where it starts. Null text counts as one character, as does
     empty text; rows with a null source form a source of their own. Columns named mix_block or mix_slot are
-    replaced. At most ``slots`` sources are possible.
+    replaced.
 
-    A source is dealt into groups of about ``group_rows`` rows by hash, so no task handles a whole source.
+    A source is dealt into groups of about ``group_rows`` rows by hash, so no task handles a whole source. Only
+    the order of the blocks, not of the documents, is worked out in one place.
     """
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c not in ("mix_block", "mix_slot")]
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     size = F.greatest(F.length("text"), F.lit(1)).cast("long")
     rows = docs.select(F.struct(*columns).alias("row"), source.alias("from"), size.alias("size"), F.xxhash64("text", *[c for c in ("doc_id",) if c in columns]).alias("hash"))
-    found = rows.groupBy("from").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("chars")).limit(slots + 1).collect()
+    found = rows.groupBy("from").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("chars")).collect()
     if not found:
         return docs.select(*columns, F.lit(0).cast("long").alias("mix_block"), F.lit(0).cast("long").alias("mix_slot"))
     if weights is None:
@@ -81,12 +77,20 @@ def mix_sources(
     else:
         named = {"" if k is None else f"={k}": w for k, w in weights.items()}
         given = {x["from"]: named[x["from"]] for x in found}
-    placed = cycle_slots(whole_shares(given, slots))
-    plan = [{"from": x["from"], "groups": -(-x["n"] // group_rows), "at": placed[x["from"]]} for x in found]
-    schema = "array<struct<from: string, groups: long, at: array<long>>>"
-    plan = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), schema)))
+    placed = schedule(given, {x["from"]: -(-x["chars"] // block_chars) for x in found})
+    slots = spark.createDataFrame(
+        pa.table(
+            {
+                "from": pa.array([k for k, at in placed.items() for _ in at], pa.string()),
+                "block": pa.array([i for at in placed.values() for i in range(len(at))], pa.int64()),
+                "slot": pa.array([slot for at in placed.values() for slot in at], pa.int64()),
+            }
+        )
+    )
 
-    rows = rows.join(F.broadcast(plan), "from")  # at most ``slots`` rows and as many numbers
+    dealt = F.ceil(F.col("n") / group_rows)
+    sources = spark.createDataFrame(pa.table({"from": [x["from"] for x in found], "n": [x["n"] for x in found]}))
+    rows = rows.join(F.broadcast(sources.select("from", dealt.alias("groups"))), "from")
     rows = rows.withColumn("group", F.pmod("hash", "groups"))
     earlier = Window.partitionBy("from").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     groups = rows.groupBy("from", "group").agg(F.sum("size").alias("chars"))
@@ -94,6 +98,5 @@ def mix_sources(
     before = Window.partitionBy("from", "group").orderBy("hash").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).join(groups, ["from", "group"])
     block = F.floor((F.col("start") + F.col("before")) / block_chars)
-    share = F.size("at")
-    slot = F.floor(F.col("block") / share) * slots + F.get("at", (F.col("block") % share).cast("int"))
-    return rows.withColumn("block", block).select("row.*", F.col("block").alias("mix_block"), slot.alias("mix_slot"))
+    rows = rows.withColumn("block", block).join(slots, ["from", "block"])
+    return rows.select("row.*", F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot"))

@@ -2,29 +2,29 @@
 
 from collections import Counter
 
-import pytest
-from hypothesis import given
+import numpy as np
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessera.llm.mixing import cycle_slots, mix_sources, whole_shares
+from tessera.llm.mixing import mix_sources, schedule
 
 
-@given(st.lists(st.floats(0.001, 1), min_size=1, max_size=30))
+@settings(deadline=None)
+@given(st.lists(st.floats(0.0001, 1), min_size=1, max_size=30))
 def test_every_source_is_less_than_one_block_from_its_share(weights):
-    shares = whole_shares({str(i): w for i, w in enumerate(weights)}, 200)
-    slots = cycle_slots(shares)
-    assert sorted(x for v in slots.values() for x in v) == list(range(200))
-    for source, places in slots.items():
-        placed = 0
-        for slot in range(200):
-            placed += slot in places
-            assert abs(placed - shares[source] * (slot + 1) / 200) < 1
+    length, total = 5000, sum(weights)
+    slots = schedule({str(i): w for i, w in enumerate(weights)}, {str(i): length for i in range(len(weights))})
+    first = sorted(x for v in slots.values() for x in v if x < length)
+    assert first == list(range(length))
+    for i, w in enumerate(weights):
+        placed = np.searchsorted(np.array(slots[str(i)]), np.arange(length), side="right")
+        assert np.abs(placed - w / total * np.arange(1, length + 1)).max() < 1 + 1e-9
 
 
 def test_blocks_follow_the_weights(spark):
     rows = [(i, "x" * 10, "a" if i % 3 else "b", 0) for i in range(3000)] + [(None, None, None, 0), (1, "x" * 10, "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_slot int")
-    out = mix_sources(docs, {"a": 3, "b": 1, None: 1}, block_chars=100, slots=5, group_rows=200).collect()
+    out = mix_sources(docs, {"a": 3, "b": 1, None: 1}, block_chars=100, group_rows=200).collect()
     assert len(out) == len(rows)
     sizes = Counter((r["source"], r["mix_block"]) for r in out)
     assert max(sizes.values()) <= 11
@@ -36,9 +36,12 @@ def test_blocks_follow_the_weights(spark):
         assert abs(early["b"] - n / 5) < 1
 
 
-def test_no_documents_and_too_many_sources(spark):
-    docs = spark.createDataFrame([(i, "t", str(i)) for i in range(6)], "doc_id long, text string, source string")
-    assert mix_sources(docs.limit(0)).columns == ["doc_id", "text", "source", "mix_block", "mix_slot"]
-    assert mix_sources(docs.limit(0)).count() == 0
-    with pytest.raises(ValueError):
-        mix_sources(docs, slots=5)
+def test_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert mix_sources(docs).columns == ["doc_id", "text", "source", "mix_block", "mix_slot"]
+    assert mix_sources(docs).count() == 0
+
+
+def test_more_than_a_thousand_sources(spark):
+    docs = spark.createDataFrame([(i, "t", str(i)) for i in range(1500)], "doc_id long, text string, source string")
+    assert sorted(r["mix_slot"] for r in mix_sources(docs).collect()) == list(range(1500))
