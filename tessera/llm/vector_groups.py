@@ -5,6 +5,7 @@ nearest cluster centres, so that close nodes share a shard. Every shard builds i
 neighbour lists of a node from all its shards are united; then each node is searched for in its shards.
 The links that the search reports are checked by their exact cosine. A sample of nodes is compared with
 all others by brute force; if too many of its links are missing, nodes go to more shards and the search runs again.
+If the widest search still misses too many, all pairs of a label are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ SHARD_ROWS = 2000
 MOST_CENTRES = 4096
 SAMPLE_ROWS = 20_000
 AUDITED = 256
+WIDEST_OVERLAP = 16
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -100,8 +102,11 @@ def _unite(parents: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         np.minimum.at(parents, high[apart], low[apart])
 
 
-def _search(least: float, part: pa.Table, block: int = 256) -> pa.Table:
-    """For each node of a part: how many rows it links to there (each pair counted in one part), and its group."""
+def _search(least: float, part: pa.Table, block: int = 256, exact: bool = False) -> pa.Table:
+    """For each node of a part: how many rows and nodes it links to there (each pair counted in one part), and its group.
+
+    If ``exact``, all pairs are compared instead of searching in the graph.
+    """
     part = part.sort_by("node")
     nodes, vectors = part["node"].to_numpy(), unit_rows(part["vector"])
     weight, slices = part["n"].to_numpy(), part["slice"].to_numpy()
@@ -113,21 +118,25 @@ def _search(least: float, part: pa.Table, block: int = 256) -> pa.Table:
     at = np.minimum(np.searchsorted(nodes, tails), len(nodes) - 1)
     here = nodes[at] == tails
     lists, starts = padded(heads[here], at[here], len(nodes)), medoids(vectors)
-    links, parents = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    links, near, parents = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for first in range(0, len(nodes), block):
         own = np.arange(first, min(len(nodes), first + block))
-        asks, found = in_range(vectors, lists, own, starts, least)
+        if exact:
+            asks, found = np.nonzero((vectors[own] @ vectors.T >= least) & (own[:, None] != np.arange(len(nodes))))
+        else:
+            asks, found = in_range(vectors, lists, own, starts, least)
         asks = own[asks]
         common = (places[asks][:, :, None] == places[found][:, None, :]).any(axis=2)
         counted = np.where(common, places[asks], np.iinfo(np.int64).max).min(axis=1) == centre
         counted &= (slices[asks] != slices[found]) | (low == high)
         np.add.at(links, asks[counted], weight[found[counted]])
+        np.add.at(near, asks[counted], 1)
         parents = _unite(parents, asks, found)
-    return pa.table({"node": nodes, "links": links, "root": nodes[_roots(parents)]})
+    return pa.table({"node": nodes, "links": links, "near": near, "root": nodes[_roots(parents)]})
 
 
 def _missing_share(nodes: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of the links of up to ``AUDITED`` linked nodes that the search missed, by brute force."""
+    """Share of its neighbours that the search missed, averaged over those of ``AUDITED`` nodes that have any."""
     sample = nodes.join(found, "node").orderBy(F.xxhash64("node")).limit(AUDITED).toArrow()
     asked, labels = unit_rows(sample["vector"]), np.array(sample["label"].to_pylist())
     own = sample["node"].to_numpy()
@@ -138,13 +147,13 @@ def _missing_share(nodes: DataFrame, found: DataFrame, least: float) -> float:
             if len(batch):
                 close = asked @ unit_rows(batch["vector"]).T >= least
                 close &= (labels[:, None] == np.array(batch["label"].to_pylist())) & (own[:, None] != batch["node"].to_numpy())
-                total += close @ batch["n"].to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total)], ["node", "links"])
+                total += close.sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total)], ["node", "near"])
 
-    rows = nodes.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links")).collect()
-    true = {row["node"]: row["links"] for row in rows}
-    got = dict(zip(own.tolist(), sample["links"].to_pylist()))
-    return 1 - sum(min(got[k], n) for k, n in true.items()) / max(1, sum(true.values()))
+    rows = nodes.mapInArrow(count, "node long, near long").groupBy("node").agg(F.sum("near").alias("near")).collect()
+    got = dict(zip(own.tolist(), sample["near"].to_pylist()))
+    missing = [1 - min(1, got[row["node"]] / row["near"]) for row in rows if row["near"]]
+    return sum(missing) / len(missing) if missing else 0.0
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_recall: float = 0.95) -> DataFrame:
@@ -156,7 +165,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_rec
     zero or hold null or non-finite components have no links, nor have vectors compared with others of
     another length. Rows that repeat are linked to each other. A null vec_id is the smallest of its group only
     if no other is there. No link below ``min_cosine`` is reported; of those above, a sample must show a
-    recall of ``min_recall``, or the search is widened.
+    recall of ``min_recall``, or the search is widened and at last all pairs are compared.
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "vectors")
@@ -172,7 +181,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_rec
     nodes = write_and_reload(nodes.withColumn("node", F.monotonically_increasing_id()), f"{folder}/nodes")
     graph = nodes.select("node", "label", "vector", "n")
     widths = nodes.groupBy(F.size("vector").alias("width"), "label").count().groupBy("width").agg(F.max("count").alias("most"))
-    links = spark.createDataFrame([], "node long, links long, root long")
+    links = spark.createDataFrame([], "node long, links long, near long, root long")
     for width, most in sorted((x["width"], x["most"]) for x in widths.collect()):
         links = links.union(_links(graph.where(F.size("vector") == width), most, min_cosine, min_recall, f"{folder}/{width}"))
 
@@ -195,7 +204,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_rec
 
 
 def _links(graph: DataFrame, most: int, least: float, min_recall: float, folder: str) -> DataFrame:
-    """(node, links, root) from every part, with as much overlap as the audit asks for."""
+    """(node, links, near, root) from every part, with as much overlap as the audit asks for."""
     rows = graph.count()
     sample = graph.select("vector").sample(min(1.0, SAMPLE_ROWS / rows), seed=42).limit(2 * SAMPLE_ROWS).toArrow()
     overlap = 2
@@ -206,9 +215,14 @@ def _links(graph: DataFrame, most: int, least: float, min_recall: float, folder:
         edges = parts.groupBy(*PART).applyInArrow(_build, "node long, to long")
         lists = edges.groupBy("node").agg(F.collect_set("to").alias("neighbours"))
         lists = parts.join(lists, "node", "left").withColumn("neighbours", F.coalesce("neighbours", F.array().cast("array<long>")))
-        found = lists.groupBy(*PART).applyInArrow(lambda part: _search(least, part), "node long, links long, root long")
+        found = lists.groupBy(*PART).applyInArrow(lambda part: _search(least, part), "node long, links long, near long, root long")
         found = write_and_reload(found, f"{folder}/found-{overlap}")
-        linked = found.groupBy("node").agg(F.sum("links").alias("links"))
-        if count <= overlap or _missing_share(graph, linked, least) <= 1 - min_recall:
+        linked = found.groupBy("node").agg(F.sum("near").alias("near"))
+        if _missing_share(graph, linked, least) <= 1 - min_recall:
             return found
+        if count <= overlap or overlap >= WIDEST_OVERLAP:
+            break
         overlap *= 2
+    pairs = _sharded(graph, centres[:1], 1).withColumn("neighbours", F.array().cast("array<long>"))  # all slices meet
+    found = pairs.groupBy(*PART).applyInArrow(lambda part: _search(least, part, exact=True), "node long, links long, near long, root long")
+    return write_and_reload(found, f"{folder}/found-exact")

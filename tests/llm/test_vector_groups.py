@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from tessera.llm import vector_groups
 from tessera.llm.vector_groups import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string"
@@ -39,6 +40,18 @@ def test_recall_of_links_in_sparse_and_dense_places(spark):
     assert all(got[i][2] == (got[i][1] == i) for i in got)
 
 
+def test_links_that_the_search_misses_are_found_by_comparing_all(spark, monkeypatch):
+    """The graph has no edges here, so that a search finds next to nothing."""
+    nothing = np.zeros(0, np.int64)
+    monkeypatch.setattr(vector_groups, "_build", lambda part: vector_groups.pa.table({"node": nothing, "to": nothing}))
+    draw = np.random.default_rng(3)
+    base = draw.normal(size=(100, 24))
+    vectors = np.float32(np.concatenate((base, base + draw.normal(size=(100, 24)) * 0.05)))
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)]
+    got, (links, low) = found(spark, rows), brute_force(rows)
+    assert [got[i][:2] for i in range(len(rows))] == list(zip(links.tolist(), low.tolist()))
+
+
 def test_odd_vectors(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.0], 1), (1, [2.0, 0.0], 1), (2, [1.0, 0.0], 2), (3, [1.0, 0.0], None), (4, [1.0, 0.0], None)]
