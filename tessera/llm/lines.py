@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.llm.groups import group_alike, shared_keys
 from tessera.workspace import run_dir, write_and_reload
 
-#: Of 1000 lines of 8 words with one word changed, about 970 share one of so many keys.
+#: Of 1000 simulated lines of 8 words with one word changed, 957 share one of so many keys.
 KEYS = 8
 #: Letters of scripts that put no spaces between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
