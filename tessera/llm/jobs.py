@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.document_rules import judge_documents
 from tessera.llm.languages import LanguageModel, language_column, learn_languages
 from tessera.llm.lengths import context_limits, length_histogram
+from tessera.llm.lexical_search import index_documents, search
 from tessera.llm.lines import dedup_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.packing import pack
+from tessera.llm.phrases import collocations
 from tessera.llm.resampling import resample
 from tessera.llm.simhash import near_duplicate_groups
 from tessera.llm.top_scores import top_scores
 from tessera.llm.vector_groups import near_duplicate_vectors
 from tessera.sources.tables import read_table
+from tessera.workspace import run_dir, write_and_reload
 
 QUERY_STEP = 50
 
@@ -85,3 +89,21 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     share = labels.agg(F.avg("quality")).first()[0]
     target = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
     return resample(docs, target, 1.0 if share is None else share)
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts of each document and whether it is good enough to train on."""
+    judged = judge_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    index = write_and_reload(index_documents(read_table(spark, tables_dir, "documents")), run_dir(spark, "term-index"))
+    return search(index, read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables_dir, "documents"))
