@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.arrays import joint_numbers, slices
 from tessera.workspace import run_dir, write_and_reload
 
 BLANK_BYTES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -33,15 +34,7 @@ FEATURES = {
     "word_length": 0,
 }
 #: Bytes of text that are counted at once.
-AT_ONCE = 1 << 24
-
-
-def _numbers(values: np.ndarray, n_values: int, more: np.ndarray, n_more: int) -> tuple[np.ndarray, int]:
-    """One number for each pair of a value and one more, and the bound of these numbers."""
-    if n_values * n_more >= 1 << 62:
-        values = np.unique(values, return_inverse=True)[1]
-        n_values = len(values)
-    return values * n_more + more, n_values * n_more
+AT_ONCE = 1 << 22
 
 
 def _split(texts: pa.Array, parts: pa.Array, is_real) -> tuple[np.ndarray, np.ndarray, int]:
@@ -77,9 +70,9 @@ def count_texts(texts: pa.Array) -> np.ndarray:
     line_row, line, n_lines = _split(texts, pc.split_pattern(texts, "\n"), lambda x: pc.match_substring_regex(x, WORD))
 
     same = row[2:] == row[:-2]
-    windows, bound = _numbers(word[:-2][same], n_words, word[1:-1][same], n_words)
-    windows, bound = _numbers(windows, bound, word[2:][same], n_words)
-    windows, _ = _numbers(windows, bound, row[2:][same], n)
+    windows, bound = joint_numbers(word[:-2][same], n_words, word[1:-1][same], n_words)
+    windows, bound = joint_numbers(windows, bound, word[2:][same], n_words)
+    windows, _ = joint_numbers(windows, bound, row[2:][same], n)
     _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
     starts = np.flatnonzero(same)[times[which] > 1]
     repeated = np.zeros(len(row), bool)
@@ -109,9 +102,7 @@ def text_statistics(text: Column) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def count(texts: pa.Array) -> pa.Array:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-        cuts = [0, *(np.flatnonzero(np.diff(sizes // AT_ONCE)) + 1), len(texts)]
-        found = np.concatenate([count_texts(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+        found = np.concatenate([count_texts(texts[rows]) for rows in slices(texts, AT_ONCE)])
         return pa.StructArray.from_arrays([pa.array(x) for x in found.T], names=list(COUNTS))
 
     return count(text)

@@ -98,7 +98,7 @@ def _segment(number: int, parts: list[tuple]) -> pa.Table:
     return pa.concat_tables([documents, lists])
 
 
-def index_documents(docs: DataFrame, segment_pairs: int = 3_000_000) -> DataFrame:
+def index_documents(docs: DataFrame, segment_pairs: int = 2_000_000) -> DataFrame:
     """An inverted index of ``docs`` (doc_id, text), to be stored before it is searched.
 
     A segment ends at 65,536 documents or at about ``segment_pairs`` pairs of term and document. Documents
