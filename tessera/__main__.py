@@ -17,12 +17,14 @@ from collections.abc import Callable, Sequence
 # Job modules and the name prefixes of the jobs they hold; each job takes (spark, tables_dir).
 JOB_MODULES = {
     "tessera.plans.trips": ("trip_",),
+    "tessera.plans.trip_planning": ("trip_",),
     "tessera.plans.shop": ("shop_",),
     "tessera.plans.retail": ("retail_",),
     "tessera.plans.staff": ("staff_",),
     "tessera.plans.people": ("people_",),
     "tessera.plans.inventory": ("sku_", "inventory_"),
     "tessera.plans.clicks": ("click_",),
+    "tessera.plans.university": ("enrollment_",),
     "tessera.generators.tables": ("gen_",),
 }
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -77,3 +77,18 @@ def column_rule_violations(
         )
     )
     return totals.select(stacked.alias("v")).select("v.*")
+
+
+def mark_later_holders(df: DataFrame, cols: Sequence[str], id_col: str, competing: Column, name: str) -> DataFrame:
+    """Add a boolean column ``name``: true if a ``competing`` row with a lower ``id_col`` has the same ``cols``.
+
+    Rows with a NULL in ``cols`` and rows that do not compete get false. The lowest ids come from an aggregate
+    and are joined back together with the id, so a value that very many rows share is spread over all tasks.
+    """
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    competing = competing & complete
+    first = df.where(competing).groupBy(*cols).agg(F.min(id_col).alias(id_col)).withColumn("_first", F.lit(True))
+    marked = df.join(first, [*cols, id_col], "left").withColumn(name, competing & F.col("_first").isNull())
+    return marked.select(*df.columns, name)

@@ -6,7 +6,9 @@ The streaming jobs over the same events live in ``tessera.streaming.clicks``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,6 +36,28 @@ def write_by_month(events: DataFrame, path: str) -> None:
     layout.write_partitioned(events.withColumn("month", month_text("event_date")), path, ["month"])
 
 
+def daily_user_summaries(events: DataFrame, precision: int = 14) -> DataFrame:
+    """(event_date, users): per day, a summary of its users of a fixed size that can be merged with others.
+
+    ``precision`` 14 takes up to 16 KB a day; estimates from it are within 1% in two cases of three, and
+    within 5% practically always.
+    """
+    return events.groupBy("event_date").agg(F.hll_sketch_agg("user_id", precision).alias("users"))
+
+
+def active_users(daily: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """For each day of ``daily``, the estimated different users of the last ``spans`` calendar days.
+
+    Reads the stored summaries only: one row for each day, whatever the number of events.
+    """
+
+    def last(days: int) -> Column:
+        merged = F.hll_union_agg("users").over(Window.orderBy(F.unix_date("event_date")).rangeBetween(1 - days, 0))
+        return F.hll_sketch_estimate(merged).cast("double").alias(f"users_{days}d")
+
+    return daily.select("event_date", *map(last, spans))
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "click_events")
 
@@ -45,6 +69,12 @@ def click_month_export(spark: SparkSession, tables_dir: str, month: str = "2024-
     return layout.read_partition(spark, out_dir, "month", month, CLICKS_BY_MONTH)
 
 
+def click_active_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a summary of each day's users; from these alone, estimate daily, weekly and monthly active users."""
+    daily = daily_user_summaries(_events(spark, tables_dir))
+    return active_users(workspace.write_and_reload(daily, out_dir or workspace.run_dir(spark, "daily_users")))
+
+
 def click_compacted_export(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
     """Write events as at most ``n`` data files and read them back."""
     out_dir = workspace.run_dir(spark, "clicks_compacted")
@@ -132,3 +162,14 @@ SELECT strftime(u.f, '%Y-%m') AS cohort_month, CAST(u.months_later AS INTEGER) A
        u.users / c.users AS retention
 FROM users u JOIN users c ON u.f = c.f AND c.months_later = 0
 """
+
+ACTIVE_USERS_SQL = """
+WITH daily AS (SELECT DISTINCT event_date, user_id FROM click_events),
+days AS (SELECT DISTINCT event_date FROM daily)
+SELECT days.event_date,
+       count(DISTINCT user_id) FILTER (daily.event_date = days.event_date)::DOUBLE AS users_1d,
+       count(DISTINCT user_id) FILTER (daily.event_date > days.event_date - 7)::DOUBLE AS users_7d,
+       count(DISTINCT user_id)::DOUBLE AS users_30d
+FROM days JOIN daily ON daily.event_date > days.event_date - 30 AND daily.event_date <= days.event_date
+GROUP BY days.event_date
+"""

@@ -22,6 +22,7 @@ from tessera.functions.text import lower_trim, normalize_token
 from tessera.operators import aggregates, joins
 from tessera.operators.caching import kept
 from tessera.operators.constraints import foreign_key_violations, primary_key_violations
+from tessera.operators.pairs import items_together
 from tessera.sources import layout
 from tessera.sources.tables import read_table
 
@@ -167,19 +168,43 @@ def shop_order_customer_join_shuffle_hash(spark: SparkSession, tables_dir: str)
     return with_customers(orders, joins.join_shuffle_hash(orders, customers, "customer_id"))
 
 
+def join_stored_buckets(spark: SparkSession, orders_table: str, customers_table: str, orders_path: str) -> DataFrame:
+    """Join two tables bucketed by customer id, without shuffling either.
+
+    Most customers are joined bucket by bucket. The orders of customers with more than an even share would
+    keep one task busy that way, so they are read by file split instead, in as many tasks as their size
+    needs, and joined with a copy of these few customers.
+    """
+    orders, customers = spark.table(orders_table), spark.table(customers_table)
+    heavy = F.broadcast(joins.heavy_keys(orders, "customer_id"))  # fewer keys than shuffle partitions
+    by_bucket = joins.join_sort_merge(orders.join(heavy, "customer_id", "left_anti"), customers, "customer_id")
+    by_split = spark.read.schema(orders.schema).parquet(orders_path).join(heavy, "customer_id", "left_semi")
+    by_split = by_split.join(F.broadcast(customers.join(heavy, "customer_id", "left_semi")), "customer_id")
+    return with_customers(orders, by_bucket).unionByName(with_customers(orders, by_split))
+
+
 def shop_bucketed_join(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
-    """Store orders and customers bucketed and sorted by customer id, then join the stored tables
-    with neither side shuffled."""
+    """Store orders and customers bucketed and sorted by customer id, join the stored tables with neither
+    side shuffled, store the result, and drop the two tables."""
     out_dir = workspace.run_dir(spark, "bucketed")
     tag = uuid.uuid4().hex[:8]
-    orders_table = layout.write_bucketed_table(
-        _orders(spark, tables_dir), f"{out_dir}/orders", "customer_id", buckets, f"shop_orders_{tag}"
-    )
-    customers_table = layout.write_bucketed_table(
-        _customers(spark, tables_dir), f"{out_dir}/customers", "customer_id", buckets, f"shop_customers_{tag}"
-    )
-    orders, customers = spark.table(orders_table), spark.table(customers_table)
-    return with_customers(orders, joins.join_sort_merge(orders, customers, "customer_id"))
+    tables = {}
+    for name, rows in (("orders", _orders(spark, tables_dir)), ("customers", _customers(spark, tables_dir))):
+        tables[name] = layout.write_bucketed_table(rows, f"{out_dir}/{name}", "customer_id", buckets, f"shop_{name}_{tag}")
+    try:
+        joined = join_stored_buckets(spark, tables["orders"], tables["customers"], f"{out_dir}/orders")
+        return workspace.write_and_reload(joined, f"{out_dir}/joined")
+    finally:
+        for table in tables.values():
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def shop_products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that the same customers bought in completed orders, and how far above chance."""
+    bought = _orders(spark, tables_dir).where(F.col("status") == COMPLETED)
+    pairs = items_together(bought.select(F.col("customer_id").alias("set"), F.col("product_id").alias("item")))
+    products = [F.col(f"item_{side}").cast("int").alias(f"product_{side}") for side in ("a", "b")]
+    return pairs.select(*products, F.col("sets").alias("customers"), "lift")
 
 
 def shop_order_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,3 +391,19 @@ FROM shop_orders
 ORDERS_BY_EXPRESSION_SQL = """
 SELECT * FROM shop_orders WHERE status = 'completed' AND amount >= 500
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH bought AS (
+    SELECT DISTINCT customer_id, product_id FROM shop_orders
+    WHERE status = 'completed' AND customer_id IS NOT NULL
+),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS customers
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id < b.product_id
+    GROUP BY a.product_id, b.product_id
+)
+SELECT product_a, product_b, customers,
+       customers * (SELECT count(DISTINCT customer_id) FROM bought)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN buyers a ON a.product_id = product_a JOIN buyers b ON b.product_id = product_b
+"""

@@ -560,7 +560,7 @@ def trip_borough_export(spark: SparkSession, tables_dir: str, borough: str | Non
 # Expected results stated as DuckDB SQL over the raw tables; the tests compare each job with its query
 # --------------------------------------------------------------------------------------------
 
-_ENRICHED_SQL = """
+ENRICHED_SQL = """
 WITH trips AS (
     SELECT trip_id, 'yellow' AS taxi_type, tpep_pickup_datetime AS pickup_datetime,
            tpep_dropoff_datetime AS dropoff_datetime, passenger_count, trip_distance, fare_amount,
@@ -604,25 +604,25 @@ def _round(expr: str, places: int) -> str:
     return f"CAST(round(TRY_CAST({expr} AS DECIMAL(28,10)), {places}) AS DOUBLE)"
 
 
-TRIPS_UNIFIED_SQL = _ENRICHED_SQL + "SELECT * FROM trips"
+TRIPS_UNIFIED_SQL = ENRICHED_SQL + "SELECT * FROM trips"
 
-TRIPS_CLEAN_SQL = _ENRICHED_SQL + "SELECT * FROM clean"
+TRIPS_CLEAN_SQL = ENRICHED_SQL + "SELECT * FROM clean"
 
-TRIPS_ENRICHED_SQL = (
-    _ENRICHED_SQL
+TRIPSENRICHED_SQL = (
+    ENRICHED_SQL
     + """SELECT trip_id, taxi_type, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
        fare_amount, tip_amount, payment_type, PULocationID, duration_min, speed_mph, tip_pct,
        pickup_hour, pickup_dow, payment_label FROM kept"""
 )
 
 TRIPS_ZONED_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """SELECT trip_id, taxi_type, pickup_datetime, PULocationID, trip_distance, fare_amount, tip_pct,
        speed_mph, duration_min, pickup_hour, pickup_zone, pickup_borough FROM zoned"""
 )
 
 BOROUGH_REPORT_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + f"""SELECT pickup_borough, count(*) AS total_trips,
        {_round('avg(fare_amount)', 2)} AS avg_fare,
        {_round('avg(tip_pct)', 1)} AS avg_tip_pct,
@@ -634,14 +634,14 @@ GROUP BY pickup_borough ORDER BY total_trips DESC"""
 )
 
 DEMAND_HEATMAP_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """SELECT pickup_borough, pickup_hour, count(*) AS count
 FROM zoned WHERE pickup_borough IS NOT NULL
 GROUP BY pickup_borough, pickup_hour ORDER BY pickup_borough, pickup_hour"""
 )
 
 TOP_FARES_BY_HOUR_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """, ranked AS (
     SELECT pickup_hour, fare_amount,
         avg(fare_amount) OVER (PARTITION BY pickup_hour) AS avg_fare_in_hour,
@@ -653,7 +653,7 @@ SELECT * FROM ranked WHERE rank_in_hour <= 3 ORDER BY pickup_hour, rank_in_hour"
 )
 
 DAILY_RUNNING_FARE_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """SELECT pickup_datetime, trip_id, fare_amount,
     sum(fare_amount) OVER (PARTITION BY CAST(pickup_datetime AS DATE)
                            ORDER BY pickup_datetime, trip_id
@@ -662,33 +662,33 @@ FROM kept"""
 )
 
 HIGH_TIP_PAIR_COUNTS_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """SELECT PULocationID, count(*) FILTER (WHERE tip_pct > 20) AS high_tip_trips, count(*) AS trips,
        count(*) FILTER (WHERE tip_pct > 20) * count(*) AS pairs
 FROM kept GROUP BY PULocationID HAVING count(*) FILTER (WHERE tip_pct > 20) > 0"""
 )
 
 ZONES_WITHOUT_HIGH_TIPS_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """SELECT LocationID AS PULocationID, Zone FROM taxi_zones
 WHERE LocationID NOT IN (SELECT PULocationID FROM kept WHERE tip_pct > 20 AND PULocationID IS NOT NULL)"""
 )
 
 TOP_PICKUP_ZONES_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """SELECT pickup_zone, count(*) AS trip_count FROM zoned WHERE pickup_zone IS NOT NULL
 GROUP BY pickup_zone ORDER BY trip_count DESC, pickup_zone ASC LIMIT 10"""
 )
 
 RUSH_HOUR_TIPS_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + f"""SELECT CASE WHEN pickup_hour IN (7, 8, 17, 18) THEN 'rush' ELSE 'off-peak' END AS time_category,
        {_round('avg(tip_pct)', 2)} AS avg_tip_pct, count(*) AS trip_count
 FROM kept GROUP BY 1"""
 )
 
 TOP_ZONES_PER_BOROUGH_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + f""", per_zone AS (
     SELECT pickup_borough, pickup_zone, avg(fare_amount) AS a FROM zoned
     WHERE pickup_borough IS NOT NULL AND pickup_zone IS NOT NULL
@@ -700,7 +700,7 @@ SELECT pickup_borough, pickup_zone, {_round('a', 2)} AS avg_fare, rank FROM rank
 )
 
 DISTANCE_CLASS_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """SELECT trip_id, trip_distance,
     CASE WHEN trip_distance IS NULL THEN 'unknown' WHEN trip_distance < 1 THEN 'short'
          WHEN trip_distance < 5 THEN 'medium' ELSE 'long' END AS trip_class
@@ -708,7 +708,7 @@ FROM kept"""
 )
 
 LOCATION_SKEW_PROFILE_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + f"""SELECT PULocationID, count(*) AS count,
        {_round('100.0 * count(*) / (SELECT count(*) FROM kept)', 2)} AS pct
 FROM kept GROUP BY PULocationID ORDER BY count DESC, PULocationID ASC LIMIT 10"""
@@ -723,21 +723,21 @@ GROUP BY PULocationID
 """
 
 ZONE_JOIN_SQL = (
-    _ENRICHED_SQL + "SELECT trip_id, PULocationID, fare_amount, pickup_zone, pickup_borough FROM zoned"
+    ENRICHED_SQL + "SELECT trip_id, PULocationID, fare_amount, pickup_zone, pickup_borough FROM zoned"
 )
 
 CACHED_AVERAGES_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """SELECT count(*) AS trip_count, avg(fare_amount) AS avg_fare, avg(tip_pct) AS avg_tip_pct,
        avg(speed_mph) AS avg_speed_mph FROM kept"""
 )
 
 HOURLY_EXPORT_COUNTS_SQL = (
-    _ENRICHED_SQL + "SELECT pickup_hour, count(*) AS trip_count FROM kept GROUP BY pickup_hour ORDER BY pickup_hour"
+    ENRICHED_SQL + "SELECT pickup_hour, count(*) AS trip_count FROM kept GROUP BY pickup_hour ORDER BY pickup_hour"
 )
 
 BOROUGH_EXPORT_SQL = (
-    _ENRICHED_SQL
+    ENRICHED_SQL
     + """, matched AS (SELECT * FROM zoned WHERE pickup_borough IS NOT NULL),
 busiest AS (SELECT pickup_borough FROM matched GROUP BY pickup_borough ORDER BY count(*) DESC, pickup_borough LIMIT 1)
 SELECT trip_id, PULocationID, fare_amount, tip_pct, pickup_borough FROM matched
@@ -745,7 +745,7 @@ WHERE pickup_borough = (SELECT pickup_borough FROM busiest)"""
 )
 
 ZONE_FLOWS_SQL = f"""
-WITH enriched AS ({TRIPS_ENRICHED_SQL.strip().rstrip(";")}),
+WITH enriched AS ({TRIPSENRICHED_SQL.strip().rstrip(";")}),
 dropoffs AS (
     SELECT DISTINCT trip_id, 'yellow' AS taxi_type, DOLocationID FROM yellow_trips
     UNION ALL SELECT DISTINCT trip_id, 'green', DOLocationID FROM green_trips

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import heapq
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite", fmt: str = "parquet") -> None:
@@ -127,3 +128,23 @@ def file_value_ranges(spark: SparkSession, path: str, col: str, schema=None) ->
     return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
         F.count(F.lit(1)).alias("rows"), F.min(col).alias("lo"), F.max(col).alias("hi")
     )
+
+
+def write_keys_together(df: DataFrame, path: str, key: str, files: int, mode: str = "overwrite", packed: int = 1000) -> None:
+    """Write at most ``files`` data files, with all rows of a ``key`` value in one of them.
+
+    The ``packed`` largest keys are placed one by one, largest first, in the file with the fewest rows so
+    far; all smaller keys are dealt by hash, which evens out by their number. Only the sizes of the largest
+    keys reach the driver.
+    """
+    sizes = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    largest = sizes.where("_key is not null").orderBy(F.desc("_rows"), "_key").limit(packed).collect()
+    filled, places = [(0, i) for i in range(files)], []
+    for row in largest:
+        rows, file = heapq.heappop(filled)
+        places.append((row["_key"], file))
+        heapq.heappush(filled, (rows + row["_rows"], file))
+    places = df.sparkSession.createDataFrame(places, StructType([StructField("_key", df.schema[key].dataType), StructField("_file", IntegerType())]))
+    dealt = F.coalesce("_file", F.pmod(F.xxhash64(key), F.lit(files)).cast("int"))
+    placed = df.join(F.broadcast(places), F.col(key) == F.col("_key"), "left").withColumn("_file", dealt)
+    placed.repartitionById(files, F.col("_file")).select(*df.columns).write.mode(mode).parquet(path)

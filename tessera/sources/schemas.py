@@ -156,6 +156,23 @@ INVENTORY_SNAPSHOTS_TYPED = _schema(
     ("warehouse_id", StringType()),
 )
 
+STUDENTS = _schema(
+    ("student_id", LongType()),
+    ("first_name", StringType()),
+    ("last_name", StringType()),
+    ("email", StringType()),
+    ("enrollment_year", IntegerType()),
+)
+
+COURSES = _schema(("course_id", LongType()), ("course_name", StringType()), ("credits", IntegerType()))
+
+ENROLLMENTS = _schema(
+    ("enrollment_id", LongType()),
+    ("student_id", LongType()),
+    ("course_id", LongType()),
+    ("grade", StringType()),
+)
+
 TABLES = {
     "yellow_trips": YELLOW_TRIPS,
     "green_trips": GREEN_TRIPS,
@@ -169,4 +186,7 @@ TABLES = {
     "people": PEOPLE,
     "sku_transactions": SKU_TRANSACTIONS,
     "inventory_snapshots": INVENTORY_SNAPSHOTS,
+    "students": STUDENTS,
+    "courses": COURSES,
+    "enrollments": ENROLLMENTS,
 }

@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "yellow_trips", "green_trips", "taxi_zones", "shop_orders", "shop_customers", "click_events",
     "retail_orders", "employees", "departments", "people", "sku_transactions", "inventory_snapshots",
+    "students", "courses", "enrollments",
 ]
 
 

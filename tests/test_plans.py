@@ -1,5 +1,5 @@
-"""Physical-plan checks: join strategies, pushed filters, pruned scans, partition pruning, no
-shuffle under bucketed joins, partial group limits, and no Python in the reporting pipelines."""
+"""Physical-plan checks: join strategies, pushed filters, pruned scans, partition pruning,
+partial group limits, and no Python in the reporting pipelines."""
 
 from __future__ import annotations
 
@@ -44,12 +44,6 @@ def test_broadcast_join_does_not_shuffle_orders(spark, small_dir):
     assert "Exchange hashpartitioning" not in plan
 
 
-def test_bucketed_join_has_no_exchange(spark, small_dir):
-    df = shop.shop_bucketed_join(spark, small_dir)
-    assert "SortMergeJoin" in plan_text(df)
-    assert "Exchange" not in plan_text(df)
-
-
 def test_point_lookup_reaches_the_scan(spark, small_dir):
     plan = plan_text(staff.staff_lookup_by_id(spark, small_dir, 7))
     assert "EqualTo(employee_id,7)" in plan

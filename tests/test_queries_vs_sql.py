@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import clicks, inventory, people, retail, shop, staff, trips
+from tessera.plans import clicks, inventory, people, retail, shop, staff, trip_planning, trips, university
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -31,6 +31,9 @@ CASES = [
     (trips.trip_join_strategy_parity, trips.ZONE_JOIN_SQL),
     (trips.trip_salted_zone_join, trips.ZONE_JOIN_SQL),
     (trips.trip_zone_flows, trips.ZONE_FLOWS_SQL),
+    (trip_planning.trip_under_way, trip_planning.UNDER_WAY_SQL),
+    (shop.shop_products_bought_together, shop.BOUGHT_TOGETHER_SQL),
+    (university.enrollment_load, university.LOADED_ENROLLMENTS_SQL),
     (retail.retail_monthly_sales, retail.MONTHLY_SALES_SQL),
     (clicks.click_retention, clicks.RETENTION_SQL),
     (inventory.inventory_latest_stock, inventory.LATEST_STOCK_SQL),
