@@ -4,8 +4,8 @@ Only the longest windows are counted: each word with the two that follow it, nul
 piece of text. A ROLLUP over those counts then sums them to all shorter prefixes, and so gives the counts
 of two-word phrases, words and whole languages without making rows for them from the text again.
 
-Most windows of a text occur once. A first pass finds the pairs of words that can be frequent at all, and
-windows are cut short where a pair cannot, so that few different ones are left to shuffle.
+Most windows of a text occur once. Two passes before find the hashes of pairs and of three words in a row
+that can be frequent at all; other windows are cut short, so that few different ones are left to shuffle.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ PIECE_END = r"[.,;:!?\x0A-\x0D]+"
 BLANKS = r"[\x20\x09]+"
 #: Counts as exact numbers of 18 digits: their products stay within Spark's 38 digits.
 COUNT = "decimal(18,0)"
-#: Bytes of text that are split at once, and bits of the largest bitmap of frequent pairs (128 MB).
+#: Bytes of text that are split at once, and bits of the largest bitmap of frequent phrases (128 MB).
 AT_ONCE, MOST_BITS = 1 << 20, 1 << 30
 
 
@@ -49,59 +49,79 @@ class Words:
         """Where a word is followed by another in its piece, and a hash of language and both words there."""
         word, lang = (hash_array(x.to_numpy(zero_copy_only=False), categorize=False) for x in (self.words, self.langs))
         at = np.flatnonzero(self.piece[1:] == self.piece[:-1])
-        mixed = (word[self.word[at]] * np.uint64(0x9E3779B97F4A7C15) + word[self.word[at + 1]]) * np.uint64(0xBF58476D1CE4E5B9)
-        return at, ((mixed ^ lang[self.lang[at]]) >> np.uint64(24)).astype(np.int64)
+        return at, _mixed(word[self.word[at]], word[self.word[at + 1]] ^ lang[self.lang[at]])
 
+    def triple_hashes(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for three words in a row, where ``pairs`` rules out neither of their two pairs."""
+        at, hashes = self.pair_hashes()
+        possible = is_set(pairs, hashes)
+        at, hashes = at[possible], hashes[possible].astype(np.uint64)
+        both = np.flatnonzero(at[1:] == at[:-1] + 1)
+        return at[both], _mixed(hashes[both], hashes[both + 1])
 
-def frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap by pair hash, set for all pairs of words that occur ``min_count`` times or more in a language.
 
-    Pairs that share a hash are counted together, so a frequent pair is never missed. The bitmap has about
-    64 bits for each frequent pair and at most ``MOST_BITS``; beyond that more rare pairs pass, which costs
-    time but changes no result.
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 40-bit hash of two 64-bit ones, in order."""
+    mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> np.uint64(24)).astype(np.int64)
+
+
+def is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether ``bitmap`` has the bit of each hash."""
+    bit = hashes % (len(bitmap) * 32)
+    return (bitmap[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
+
+
+def frequent_hashes(docs: DataFrame, min_count: int, pairs: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap by hash, set for all pairs of words that occur ``min_count`` times or more in a language;
+    given that of ``pairs``, one for three words in a row.
+
+    Phrases that share a hash are counted together, so a frequent one is never missed. The bitmap has about
+    64 bits for each frequent phrase and at most ``MOST_BITS``; beyond that more rare phrases pass, which
+    costs time but changes no result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], AT_ONCE):
-                hashes, counts = np.unique(Words(batch["text"][rows], batch["lang"][rows]).pair_hashes()[1], return_counts=True)
-                yield pa.record_batch({"pair": hashes, "n": counts})
+                words = Words(batch["text"][rows], batch["lang"][rows])
+                _, hashes = words.pair_hashes() if pairs is None else words.triple_hashes(pairs)
+                hashes, counts = np.unique(hashes, return_counts=True)
+                yield pa.record_batch({"hash": hashes, "n": counts})
 
-    counted = docs.select("text", "lang").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    frequent = write_and_reload(counted.where(F.col("n") >= min_count).select("pair"), run_dir(docs.sparkSession, "frequent-pairs"))
+    counted = docs.select("text", "lang").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    frequent = write_and_reload(counted.where(F.col("n") >= min_count).select("hash"), run_dir(docs.sparkSession, "frequent-phrases"))
     bits = min(MOST_BITS, max(1 << 16, 1 << (64 * frequent.count()).bit_length()))
-    bit = F.pmod("pair", F.lit(bits))
-    packed = frequent.groupBy(F.shiftright(bit, 5).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(pair, {bits}) & 31)))").alias("set"))
+    bit = frequent.select(F.pmod("hash", F.lit(bits)).alias("bit"))
+    packed = bit.groupBy(F.shiftright("bit", 5).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 31)))").alias("set"))
     packed = packed.toArrow()  # at most one row for each 32 bits
     bitmap = np.zeros(bits // 32, np.uint32)
     bitmap[packed["at"].to_numpy()] = packed["set"].to_numpy()
     return bitmap
 
 
-def word_windows(docs: DataFrame, pairs: np.ndarray) -> DataFrame:
+def word_windows(docs: DataFrame, pairs: np.ndarray, triples: np.ndarray) -> DataFrame:
     """(lang, w1, w2, w3, count): each word of each text with the two words after it in the same piece.
 
-    A window ends before a pair that ``pairs`` rules out, since no frequent phrase can reach across it. Equal
-    windows of neighbouring texts are counted before they leave the task.
+    A window ends early where ``pairs`` or ``triples`` say that it is not frequent as a whole. Equal windows
+    of neighbouring texts are counted before they leave the task.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], AT_ONCE):
                 words = Words(batch["text"][rows], batch["lang"][rows])
-                at, hashes = words.pair_hashes()
-                bit = hashes % (len(pairs) * 32)
-                goes_on = np.zeros(len(words.word) + 1, bool)
-                goes_on[at[(pairs[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1]] = True
-                none, following = len(words.words), np.append(words.word, [0, 0])
-                second = np.where(goes_on[:-1], following[1:-1], none)
-                third = np.where(goes_on[:-1] & goes_on[1:], following[2:], none)
-                key, bound = words.lang, max(1, len(words.langs))
-                for column in (words.word, second, third):
+                none, key, bound = len(words.words), words.lang, max(1, len(words.langs))
+                columns = [words.word]
+                for shift, bitmap, (at, hashes) in ((1, pairs, words.pair_hashes()), (2, triples, words.triple_hashes(pairs))):
+                    at = at[is_set(bitmap, hashes)]
+                    columns.append(np.full(len(words.word), none))
+                    columns[-1][at] = words.word[at + shift]
+                for column in columns:
                     key, bound = joint_numbers(key, bound, column, none + 1)
                 _, first, counts = np.unique(key, return_index=True, return_counts=True)
-                columns = [words.words.take(pa.array(x[first], mask=x[first] == none)) for x in (words.word, second, third)]
-                yield pa.record_batch([words.langs.take(pa.array(words.lang[first])), *columns, counts], ["lang", "w1", "w2", "w3", "count"])
+                texts = [words.words.take(pa.array(x[first], mask=x[first] == none)) for x in columns]
+                yield pa.record_batch([words.langs.take(pa.array(words.lang[first])), *texts, counts], ["lang", "w1", "w2", "w3", "count"])
 
     return docs.select("text", "lang").mapInArrow(windows, "lang string, w1 string, w2 string, w3 string, count long")
 
@@ -109,7 +129,8 @@ def word_windows(docs: DataFrame, pairs: np.ndarray) -> DataFrame:
 def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     """(lang, w1, w2, w3, words, count): occurrences of every phrase of up to 3 ``words`` with ``min_count``
     of them or more, and of all words of a language (``words`` = 0)."""
-    windows = word_windows(docs, frequent_pairs(docs, min_count))
+    pairs = frequent_hashes(docs, min_count)
+    windows = word_windows(docs, pairs, frequent_hashes(docs, min_count, pairs))
     sums = windows.rollup("lang", "w1", "w2", "w3").agg(F.sum("count").alias("count"), F.grouping_id().alias("summed"))
     # grouping_id has a bit for each column that was summed over; a null word elsewhere is the end of a piece
     words = F.when(F.col("summed") == 0, 3).when(F.col("summed") == 1, 2).when(F.col("summed") == 3, 1).when(F.col("summed") == 7, 0)
