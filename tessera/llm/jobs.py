@@ -21,6 +21,8 @@ from tessera.sources.tables import read_table
 from tessera.workspace import run_dir, write_and_reload
 
 QUERY_STEP = 50
+#: Documents labelled good that show what good text looks like, at most.
+MOST_GOOD = 20_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -81,13 +83,16 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents drawn by their likeness to those labelled good, as many as the labels say are good.
 
-    Held-out documents are weighed and drawn like all others, but their labels are not used.
+    Held-out documents are weighed and drawn like all others, but their labels are not used. At most
+    ``MOST_GOOD`` good documents, chosen by a hash of the id, are looked at; their ids are few enough to copy
+    to every task, so that no text is shuffled to find them.
     """
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where("quality is not null")
     labels = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = labels.agg(F.avg("quality")).first()[0]
-    target = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_GOOD)
+    target = docs.join(F.broadcast(good), "doc_id", "left_semi")
     return resample(docs, target, 1.0 if share is None else share)
 
 

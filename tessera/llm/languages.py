@@ -45,7 +45,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for text without letters."""
-        words = _WORD.findall(text.lower()) if text else []
+        words = [x for x in _WORD.findall(text.lower()) if x.isalpha() or any(map(str.isalpha, x))] if text else []
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         if self._table is None or len(self._rows) + len(words) > len(self._table):
@@ -74,8 +74,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn from ``labelled`` (text, lang) on a random sample of about ``max_documents`` rows.
 
-    Rows with a null text or lang are ignored. The ``max_words`` most frequent words and as many n-grams
-    are kept, which bounds the model whatever the size of the corpus.
+    Rows with a null text or lang are ignored. ``max_words`` words and ``max_grams`` n-grams are kept, which
+    bounds the model whatever the size of the corpus: those that take the largest share of any language, so
+    that a language with few documents keeps its own.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     share = max_documents / max(1, labelled.count())
@@ -94,10 +95,11 @@ def learn_languages(
 
     def top(items: DataFrame, most: int) -> list:
         by_language = items.groupBy("item", "lang").agg(F.sum("n").alias("n"))
-        together = by_language.groupBy("item").agg(
-            F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts")
+        sizes = by_language.groupBy("lang").agg(F.sum("n").alias("all"))
+        together = by_language.join(sizes, "lang").groupBy("item").agg(
+            F.max(F.col("n") / F.col("all")).alias("share"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts")
         )
-        return together.orderBy(F.desc("total"), "item").limit(most).select("item", "counts").collect()
+        return together.orderBy(F.desc("share"), "item").limit(most).select("item", "counts").collect()
 
     top_words = top(words, max_words)
     languages = sorted({x for row in top_words for x in row["counts"]})

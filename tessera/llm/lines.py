@@ -72,11 +72,13 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) ->
     columns stay, also rows that repeat (all but one of them lose their lines). A column removed_lines is
     replaced.
 
-    ``docs`` must read the same rows in the same order each time, as a stored table does.
+    The rows are stored with their numbers before anything else, so that later steps and repeated tasks see
+    the same ones.
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
     folder = run_dir(docs.sparkSession, "lines")
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"))
+    numbered = write_and_reload(numbered, f"{folder}/numbered")
     split = numbered.select("row", F.posexplode(F.split(normalised(F.col("doc.text")), "\n")).alias("at", "line"))
     normal = split.select("row", "at", F.trim("line").alias("line"))
     lines = line_keys(normal.where("line <> ''"), min_words)

@@ -21,6 +21,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE_BESIDE_SPACE = re.compile(r" (?:\s|(?<=\s ))")
 _CUT = "\x00"
+#: The vocabulary's one special token; its id follows those of all others. It is found in texts as well.
+SPECIAL = "<|endoftext|>"
+#: Longer words are rare, or whole texts without spaces: they are encoded but not remembered.
+LONGEST_REMEMBERED = 64
 
 
 class WordIds(dict):
@@ -35,20 +39,25 @@ class WordIds(dict):
         super().__init__()
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
         self._ids = encoding.encode_ordinary
+        self._special_ids = functools.partial(encoding.encode, allowed_special="all")
         self._limit = limit
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self._limit:
-            self.clear()
-        ids = self[word] = array("I", self._ids(word)).tobytes()
+        ids = array("I", self._ids(word)).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= self._limit:
+                self.clear()
+            self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null or empty text."""
         if not text:
             return b""
+        if SPECIAL in text:
+            return array("I", self._special_ids(text)).tobytes()
         if _CUT in text or _SPACE_BESIDE_SPACE.search(text):  # a run of white space is merged as a whole
             return array("I", self._ids(text)).tobytes()
         return b"".join(map(self.__getitem__, text.replace(" ", _CUT + " ").split(_CUT)))

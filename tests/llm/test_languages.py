@@ -32,9 +32,16 @@ def test_words_then_ngrams(model):
 
 
 def test_texts_without_letters(spark, model):
-    rows = spark.createDataFrame([(1, None, ""), (2, "", ""), (3, "12 $$ _", ""), (4, "the " * 50_000, "")], SCHEMA)
+    rows = spark.createDataFrame([(1, None, ""), (2, "", ""), (3, "12 $$ _", ""), (4, "the " * 50_000, ""), (5, "½ ² ①", "")], SCHEMA)
     found = rows.select("doc_id", language_column(model)(F.col("text")).alias("x")).select("doc_id", "x.*").collect()
-    assert [tuple(r) for r in found] == [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (4, "en", 1.0)]
+    assert [tuple(r) for r in found] == [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (4, "en", 1.0), (5, "und", 0.0)]
+
+
+def test_a_small_language_keeps_its_words(spark):
+    common = " ".join(f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(500))
+    rows = [(i, common, "en") for i in range(20)] + [(99, "huis tuin", "nl")]
+    model = learn_languages(spark.createDataFrame(rows, SCHEMA), max_words=50)
+    assert model.languages == ["en", "nl"] and model.predict("huis")[0] == "nl"
 
 
 def test_nothing_to_learn_from(spark):

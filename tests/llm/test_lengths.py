@@ -6,21 +6,26 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tessera.llm.lengths import context_limits, length_histogram
-from tessera.llm.tokens import word_ids
+from tessera.llm.tokens import WordIds, word_ids
 from tessera.sources.tables import read_table
 
-ODD = ["a  b", "a \n b", "  lead", " a", "a ", "x<|endoftext|>y", "é ü  k", "a\x00b c", "don't  it's", "", "a  b", "1 22,333"]
+ODD = ["a  b", "a \n b", "  lead", " a", "a ", "x<|endoftext|>y", "a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext", "é ü  k", "a\x00b c", "don't  it's", "", "a  b", "1 22,333"]
 
 
 def test_ids_equal_the_tokenizer_file(spark, small_dir):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [r["text"] for r in read_table(spark, small_dir, "documents").select("text").collect() if r["text"]]
     for text in texts + ODD:
         ids = np.frombuffer(word_ids().encode(text), "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_texts_without_spaces_are_not_remembered():
+    memory = WordIds(os.environ["TOKENIZER_DIR"])
+    text = "中文" * 5000 + " short"
+    assert memory.encode(text) and list(memory) == [" short"]
+
+
 def test_limits_answer_every_context_length(spark):
     lengths = [0, 3, 3, 5, 1030, 1030, 5000]
     rows = spark.createDataFrame([(n, lengths.count(n)) for n in set(lengths)], "tokens long, documents long")

@@ -10,7 +10,11 @@ from tessera.workspace import run_dir, write_and_reload
 def test_each_stage_keeps_columns_and_its_decisions_take_effect(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     odd = docs.limit(1).selectExpr("cast(null as long) doc_id", "cast(null as string) text", "lang", "source", "n_chars")
-    before = docs.union(odd).union(docs.limit(3))
+    # made up for the test: the same words in other lines, which only the comparison of documents can find
+    words = [f"w{i}x{i * i}" for i in range(90)]
+    texts = ["\n".join(" ".join(words[max(0, i - cut) : i - cut + 10]) for i in range(0, 90 + cut, 10)) for cut in (0, 5)]
+    relined = spark.createDataFrame([(10**9 + i, text, "en", "src0", len(text)) for i, text in enumerate(texts)], docs.schema)
+    before = docs.union(odd).union(docs.limit(3)).union(relined)
     folder, sizes = run_dir(spark, "test-pipeline"), []
     before = write_and_reload(before, f"{folder}/start")
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -18,7 +22,7 @@ def test_each_stage_keeps_columns_and_its_decisions_take_effect(spark, small_dir
         assert after.columns == docs.columns
         sizes.append(after.count())
         before = after
-    assert sizes[0] == docs.count() + 3  # only the row without text goes
+    assert sizes[0] == docs.count() + 5  # only the row without text goes
     assert sizes[0] >= sizes[1] > sizes[2] == sizes[3]
     packed = corpus_pipeline.STAGES[-1][1](spark, before, small_dir)
     assert packed.select("doc_id").distinct().count() == before.select("doc_id").distinct().count()
