@@ -33,13 +33,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove the lines that repeat an earlier one; documents of which nothing is left go."""
-    left = dedup_lines(docs).where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    left = dedup_lines(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the first in ``docs``."""
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    rows = write_and_reload(rows, run_dir(spark, "numbered"))  # the numbers must not change between steps
     texts = rows.select("row", F.col("doc.text").alias("text"))
     groups = near_duplicate_groups(texts, shingle_words=4, max_bits=4, id_column="row")
     return rows.join(groups.where("row = component_id"), "row", "left_semi").select("doc.*")
