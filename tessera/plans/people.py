@@ -192,26 +192,24 @@ def people_sorted_age_export(spark: SparkSession, tables_dir: str, older_than: i
 def people_age_filter_layouts(
     spark: SparkSession, tables_dir: str, older_than: int = 22, file_count: int = 8
 ) -> DataFrame:
-    """The ``age > older_than`` filter over two stored copies of people with the same number of
-    files: spread round-robin (unordered), and globally sorted by age. Per layout: ``files``, the
-    ``files_to_read`` whose age range can hold a match (the rest a min/max-skipping reader passes
-    over), and the matching ``rows`` (equal for both)."""
+    """How sorting narrows the age range of each data file: people stored twice in the same number of files,
+    in no order (``unsorted``) and by age (``sorted``). Per layout and file: ``rows``, lowest and highest age,
+    and the rows older than ``older_than``."""
     out_dir = workspace.run_dir(spark, "people_layouts")
     people = _people(spark, tables_dir)
     layout.write_compacted(people, f"{out_dir}/unsorted", file_count)
     layout.write_sorted(people, f"{out_dir}/sorted", "age", tiebreak=["id"], files=file_count)
-    reports = []
-    for name in ("unsorted", "sorted"):
-        ranges = layout.file_value_ranges(spark, f"{out_dir}/{name}", "age", PEOPLE)
-        matched = files.read_parquet(spark, f"{out_dir}/{name}", PEOPLE).filter(F.col("age") > older_than)
-        reports.append(
-            ranges.agg(
-                F.lit(name).alias("layout"),
-                F.count(F.lit(1)).alias("files"),
-                F.count_if(F.col("hi") > older_than).alias("files_to_read"),
-            ).withColumn("rows", matched.select(F.count(F.lit(1))).scalar())
+
+    def by_file(name: str) -> DataFrame:
+        stored = files.read_parquet(spark, f"{out_dir}/{name}", PEOPLE)
+        return stored.groupBy(F.lit(name).alias("layout"), F.col("_metadata.file_path").alias("file_path")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("age").alias("min_age"),
+            F.max("age").alias("max_age"),
+            F.count_if(F.col("age") > older_than).alias("older_rows"),
         )
-    return _stack(reports)
+
+    return by_file("unsorted").unionByName(by_file("sorted"))
 
 
 def people_append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -492,6 +492,7 @@ def trip_partition_profile(spark: SparkSession, tables_dir: str, n: int | None =
     merging the even layout into half as many partitions without a shuffle."""
     n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     trips = enriched_trips(spark, tables_dir).select("trip_id", "PULocationID", "payment_type")
+    trips = workspace.write_and_reload(trips, workspace.run_dir(spark, "partition_profile"))  # read once for each layout
     even = partitions.repartition_even(trips, n)
     layouts = {
         "even": even,
@@ -608,7 +609,7 @@ TRIPS_UNIFIED_SQL = ENRICHED_SQL + "SELECT * FROM trips"
 
 TRIPS_CLEAN_SQL = ENRICHED_SQL + "SELECT * FROM clean"
 
-TRIPSENRICHED_SQL = (
+TRIPS_ENRICHED_SQL = (
     ENRICHED_SQL
     + """SELECT trip_id, taxi_type, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
        fare_amount, tip_amount, payment_type, PULocationID, duration_min, speed_mph, tip_pct,
@@ -745,7 +746,7 @@ WHERE pickup_borough = (SELECT pickup_borough FROM busiest)"""
 )
 
 ZONE_FLOWS_SQL = f"""
-WITH enriched AS ({TRIPSENRICHED_SQL.strip().rstrip(";")}),
+WITH enriched AS ({TRIPS_ENRICHED_SQL.strip().rstrip(";")}),
 dropoffs AS (
     SELECT DISTINCT trip_id, 'yellow' AS taxi_type, DOLocationID FROM yellow_trips
     UNION ALL SELECT DISTINCT trip_id, 'green', DOLocationID FROM green_trips

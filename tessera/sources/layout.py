@@ -122,14 +122,6 @@ def write_partitioned_compacted(
     spread.write.mode(mode).partitionBy(*cols).parquet(path)
 
 
-def file_value_ranges(spark: SparkSession, path: str, col: str, schema=None) -> DataFrame:
-    """Per data file: ``file_path``, ``rows``, and the ``lo`` / ``hi`` values of ``col`` in it."""
-    df = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
-    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
-        F.count(F.lit(1)).alias("rows"), F.min(col).alias("lo"), F.max(col).alias("hi")
-    )
-
-
 def write_keys_together(df: DataFrame, path: str, key: str, files: int, mode: str = "overwrite", packed: int = 1000) -> None:
     """Write at most ``files`` data files, with all rows of a ``key`` value in one of them.
 

@@ -27,9 +27,11 @@ def test_empty_tables(spark, empty_dir, job, sql):
 
 def _jobs_without_sql():
     from tessera.generators import tables as generated
-    from tessera.plans import clicks, inventory, people, staff, trips
+    from tessera.plans import clicks, inventory, people, staff, trip_planning, trips
 
     return [
+        trip_planning.trip_demand_forecast, trip_planning.trip_zone_centrality, trip_planning.trip_fare_quantiles,
+        trip_planning.trip_location_files, clicks.click_active_users,
         trips.trip_hourly_export, trips.trip_partition_profile, clicks.click_file_layout_report,
         inventory.inventory_side_by_side, inventory.inventory_sample_rows, inventory.sku_sales_resample,
         staff.staff_csv_inferred, staff.staff_text_split,
@@ -54,5 +56,4 @@ def test_csv_preview_of_an_empty_table_shows_only_the_header(spark, empty_dir):
 def test_age_filter_layouts_on_an_empty_table(spark, empty_dir):
     from tessera.plans import people
 
-    rows = {r["layout"]: r["rows"] for r in people.people_age_filter_layouts(spark, empty_dir).collect()}
-    assert rows == {"unsorted": 0, "sorted": 0}
+    assert people.people_age_filter_layouts(spark, empty_dir).count() == 0

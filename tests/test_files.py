@@ -103,3 +103,12 @@ def test_text_split_drops_headers_and_keeps_every_line(spark, odd_dir):
     source = spark.read.parquet(os.path.join(odd_dir, "employees.parquet"))
     assert split.count() == source.count()
     assert split.filter(F.element_at("fields", 1) == "employee_id").count() == 0
+
+
+def test_inferred_csv_keeps_rows_with_line_breaks_and_empty_text(spark):
+    rows = [(1, "two\nlines", 1.5), (2, None, None), (3, "", 2.5), (4, 'a "quoted" word', 0.0)]  # made up for the test
+    path = workspace.run_dir(spark, "inferred-csv")
+    files.write_csv(spark.createDataFrame(rows, "id int, text string, amount double"), path)
+    back = files.read_csv_inferred(spark, path)
+    assert [f.dataType.simpleString() for f in back.schema] == ["int", "string", "double"]
+    assert sorted(map(tuple, back.collect())) == rows

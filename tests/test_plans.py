@@ -166,11 +166,16 @@ def test_month_compaction_bounds_files_and_keeps_rows(spark, mid_dir):
 
 
 @pytest.mark.parametrize("older_than", [22, 70])
-def test_sorted_layout_lets_readers_skip_files(spark, mid_dir, older_than):
-    report = {r["layout"]: r for r in people.people_age_filter_layouts(spark, mid_dir, older_than, 8).collect()}
-    expected = spark.read.parquet(os.path.join(mid_dir, "people.parquet")).filter(F.col("age") > older_than).count()
-    assert report["sorted"]["rows"] == report["unsorted"]["rows"] == expected
-    assert report["sorted"]["files"] == report["unsorted"]["files"] == 8
-    assert report["sorted"]["files_to_read"] <= report["unsorted"]["files_to_read"]
+def test_sorted_layout_narrows_the_ages_of_each_file(spark, mid_dir, older_than):
+    report = people.people_age_filter_layouts(spark, mid_dir, older_than, 8).collect()
+    stored = spark.read.parquet(os.path.join(mid_dir, "people.parquet"))
+    files = {name: [r for r in report if r["layout"] == name] for name in ("unsorted", "sorted")}
+    holding = {}
+    for name, rows in files.items():
+        assert len(rows) == 8 and sum(r["rows"] for r in rows) == stored.count()
+        assert sum(r["older_rows"] for r in rows) == stored.filter(F.col("age") > older_than).count()
+        assert all((r["older_rows"] > 0) == (r["max_age"] > older_than) for r in rows)
+        holding[name] = sum(r["max_age"] > older_than for r in rows)
+    assert holding["sorted"] <= holding["unsorted"]
     if older_than == 70:  # a selective filter: most age-sorted files cannot hold a match
-        assert report["sorted"]["files_to_read"] <= 3 < report["unsorted"]["files_to_read"]
+        assert holding["sorted"] <= 3 < holding["unsorted"]
