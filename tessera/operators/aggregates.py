@@ -70,8 +70,7 @@ def dense_grid(
     Observed cells carry the measures; unobserved cells get the ``fill`` values (NULL otherwise).
     A NULL key is a row or column of its own, as in grouping.
     The input is aggregated once; the observed cells are written under the shared folder and give
-    both key lists (every value seen in the input appears in some observed cell). The column keys are copied to every
-    executor only after their count has been checked.
+    both key lists (every value seen in the input appears in some observed cell).
     """
     from tessera.workspace import run_dir, write_and_reload
 

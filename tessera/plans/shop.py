@@ -3,7 +3,7 @@
 One customer can own a large share of all orders. Aggregates therefore combine map-side before any
 shuffle, the revenue report sums orders per customer before joining (the heavy customer becomes one
 row), and the join-strategy jobs show the ways to run the raw order-customer join: copying the
-customers to every executor (size-checked), shuffling both sides, bucketing both tables, salting
+customers to every executor while they are small, shuffling both sides, bucketing both tables, salting
 the heavy keys, splitting the heavy keys off, or letting adaptive execution split large partitions.
 All of them return the same rows.
 """

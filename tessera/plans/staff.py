@@ -1,7 +1,7 @@
 """Staff reports: filters and joins to the department categories, rankings, running salary
 statistics, de-duplication and validated ingestion.
 
-Departments are a small dimension, copied to every executor after a row-count check. Rankings that
+Departments are a small dimension, which Spark copies to every executor. Rankings that
 keep the top rows per department let Spark cut each department to its top rows before the shuffle.
 Running totals per department use the two-level ordered scan, so a department holding most of the
 staff never lands whole in one task.
