@@ -1,21 +1,31 @@
 """Fuzzy line de-duplication over a whole corpus, in DataFrame operations only.
 
 Lines are normalised (lower case, everything but letters and digits is one space). Lines that are equal then
-are one class. Each class gets several MinHash keys of its words, any of which an edited copy is likely to
-share. Classes that share a key are linked if their edit similarity is high enough. Of each connected group
+are one class. Each class gets a SimHash made of five blocks. A word votes on the bits of one block only, which
+its hash chooses, so a changed word touches two blocks at most and leaves the other three exactly as they were.
+Classes that share enough blocks are linked if their edit similarity is high enough. Of each connected group
 the first occurrence stays.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.groups import group_alike, shared_keys
 from tessera.workspace import run_dir, write_and_reload
 
-#: Of 1000 simulated lines of 8 words with one word changed, 957 share one of so many keys.
-KEYS = 8
+BLOCKS = 5
+#: Bits of a block in one 64-bit integer, and of the votes counted for each bit.
+WIDTH = 12
+#: Lines of fewer words must share three blocks, longer ones two; lines between the two numbers do both.
+SHORT_BELOW, LONG_FROM = 16, 12
+#: Most bits, of 120, in which lines are compared as texts. A fifth of the words changed makes about 24 differ.
+MAX_BITS = 32
+#: Letters of the pieces in which long lines are compared.
+PIECE = 512
 #: Letters of scripts that put no spaces between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
@@ -31,34 +41,97 @@ def words_of(line: Column) -> Column:
     return F.split(F.when(F.octet_length(line) > F.length(line), spaced).otherwise(line), " ")
 
 
-def line_keys(lines: DataFrame, min_words: int) -> DataFrame:
-    """(row, at, class, size, key0, key1, ...) of ``lines`` (row, at, line); keys are null below ``min_words`` words.
-
-    Each key orders the words' hashes by other bits and takes the words nearest to four points spread over
-    their range, so that lines meet by four words and not by one that is common.
+def fingerprinted(lines: DataFrame) -> DataFrame:
+    """(row, at, class, size, votes, high, low) of ``lines`` (row, at, line): a SimHash of 24 bits a block.
 
-    Words are counted as rows, since minima over rows compile to fast code and folds over arrays do not.
+    The five blocks lie side by side in an integer, in fields of 12 bits, so one sum counts the votes on a bit of
+    every block. ``votes`` holds the different words of each block; ``high`` and ``low`` hold 12 bits of each block. A bit is
+    set if more than half of the block's words have it. Words are counted as rows, since sums over rows compile
+    to fast code and folds over arrays do not. A repeated word votes once, or it would outvote all others of its
+    block and make unlike lines meet.
     """
     ends = ["row", "at", F.xxhash64("line").alias("class"), F.length("line").alias("size")]
-    hashes = lines.select(*ends, F.explode(words_of(F.col("line"))).alias("word")).withColumn("hash", F.xxhash64("word"))
-    nearest = []
-    for i in range(KEYS):
-        turned = F.shiftleft("hash", 8 * i).bitwiseOR(F.shiftrightunsigned("hash", 64 - 8 * i)) if i else F.col("hash")
-        nearest += [F.min(turned.bitwiseXOR(F.lit(point << 62).cast("long"))).alias(f"m{i}_{point}") for point in (-2, -1, 0, 1)]
-    found = hashes.groupBy("row", "at", "class", "size").agg(F.count("hash").alias("n"), *nearest)
-    keys = [F.xxhash64(*[f"m{i}_{point}" for point in (-2, -1, 0, 1)], F.lit(i)) for i in range(KEYS)]
-    return found.select("row", "at", "class", "size", *[F.when(F.col("n") >= min_words, k).alias(f"key{i}") for i, k in enumerate(keys)])
-
-
-def edit_similar(a: Column, b: Column, similarity: float) -> Column:
-    """Whether the edit distance is at most (1 - similarity) of the longer text."""
+    hashes = lines.select(*ends, F.explode(F.array_distinct(words_of(F.col("line")))).alias("word"))
+    hashes = hashes.select("row", "at", "class", "size", F.xxhash64("word").alias("hash"))
+    hashes = hashes.withColumn("place", (F.pmod("hash", F.lit(BLOCKS)) * WIDTH).cast("int"))
+
+    def votes(bit: Column) -> Column:
+        return F.try_sum(F.call_function("shiftleft", bit, F.col("place")))
+
+    bits = [votes(F.shiftrightunsigned("hash", 63 - i).bitwiseAND(F.lit(1).cast("long"))).alias(f"bit{i}") for i in range(2 * WIDTH)]
+    counts = hashes.groupBy("row", "at", "class", "size").agg(votes(F.lit(1).cast("long")).alias("votes"), *bits)
+
+    def every_field(value: int) -> Column:
+        return F.lit(sum(value << WIDTH * block for block in range(BLOCKS))).cast("long")
+
+    top = 1 << (WIDTH - 1)
+    half = F.shiftrightunsigned("votes", 1).bitwiseAND(every_field(top - 1)).bitwiseOR(every_field(top))
+
+    def majority(first: int) -> Column:
+        """The top bit of a field stays set in the difference unless more than half have voted for the bit."""
+        marks = None
+        for i in range(WIDTH):
+            mark = F.shiftrightunsigned((half - F.col(f"bit{first + i}")).bitwiseAND(every_field(top)), i)
+            marks = mark if marks is None else marks.bitwiseOR(mark)
+        return marks
+
+    return counts.select("row", "at", "class", "size", "votes", majority(0).alias("high"), majority(WIDTH).alias("low"))
+
+
+def block_keys(min_words: int) -> Column:
+    """The keys of a fingerprinted line: its blocks by threes, by twos, or both; none below ``min_words`` words.
+
+    Keys of fewer than three words (two in lines of fewer than eight) are left out, since they would bring
+    together all lines that have the same common words.
+    """
+
+    def fields(column: str, blocks: tuple[int, ...]) -> Column:
+        return F.col(column).bitwiseAND(F.lit(sum(((1 << WIDTH) - 1) << WIDTH * block for block in blocks)).cast("long"))
+
+    def words(blocks: tuple[int, ...]) -> Column:
+        each = [F.shiftrightunsigned("votes", WIDTH * block).bitwiseAND(F.lit((1 << WIDTH) - 1).cast("long")) for block in blocks]
+        return sum(each[1:], each[0])
+
+    n = words(tuple(range(BLOCKS)))
+    keys = []
+    for shared, applies in ((3, n < SHORT_BELOW), (2, n >= LONG_FROM)):
+        for i, blocks in enumerate(combinations(range(BLOCKS), shared)):
+            key = F.xxhash64(fields("high", blocks), fields("low", blocks), F.lit(10 * shared + i))
+            enough = words(blocks) >= F.when(n < 8, 2).otherwise(3)
+            keys.append(F.when(applies & enough & (n >= min_words), key))
+    return F.array_compact(F.array(*keys))
+
+
+def edit_similar(pairs: DataFrame, a: str, b: str, similarity: float) -> DataFrame:
+    """The rows of ``pairs`` whose lines ``a`` and ``b`` have an edit distance of at most (1 - similarity) of the longer.
+
+    The time of an edit distance grows with the product of the lengths, so the words that both lines start and end
+    with are cut off first, which does not change it. What is left of long lines is then compared in pieces: their
+    distances add up to the whole distance or more. Only if that sum is too high, the whole is compared.
+    """
     longest = F.greatest(F.length(a), F.length(b))
     most = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
 
-    def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", a, b, edits) >= 0
+    def without_common_start(rows: DataFrame) -> DataFrame:
+        same = F.zip_with("_a", "_b", lambda x, y: x.eqNullSafe(y))
+        rows = rows.withColumn("_start", F.array_position(same, False).cast("int"))
+        rest = {c: F.when(F.col("_start") == 0, F.slice(c, 1, 0)).otherwise(F.slice(c, F.greatest("_start", F.lit(1)), F.size(c))) for c in ("_a", "_b")}
+        return rows.withColumns({c: F.reverse(words) for c, words in rest.items()})
+
+    rows = pairs.withColumns({"_most": most, "_a": F.split(a, " "), "_b": F.split(b, " ")})
+    rows = without_common_start(without_common_start(rows))  # the second time from the end
+    rows = rows.withColumns({c: F.array_join(F.transform(c, lambda word: F.concat(word, F.lit(" "))), "") for c in ("_a", "_b")})
+    pieces = F.greatest(F.length("_a"), F.length("_b")) / PIECE
+
+    def piece(text: str, i: Column) -> Column:
+        start, end = (F.floor(F.length(text) * at / F.col("_pieces")).cast("int") for at in (i, i + 1))
+        return F.substring(text, start + 1, end - start)
 
-    return within(F.floor(most / 8).cast("int")) | within(most)  # most pairs are very close, and a low limit is fast
+    rows = rows.withColumn("_pieces", F.floor(pieces).cast("int") + 1)
+    distances = F.transform(F.sequence(F.lit(0), F.col("_pieces") - 1), lambda i: F.levenshtein(piece("_a", i), piece("_b", i)))
+    close = F.aggregate(distances, F.lit(0), lambda x, y: x + y) <= F.col("_most")
+    whole = (F.col("_pieces") > 1) & (F.levenshtein("_a", "_b") <= F.col("_most"))
+    return rows.where(close | whole).select(*pairs.columns)
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -81,17 +154,12 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) ->
     numbered = write_and_reload(numbered, f"{folder}/numbered")
     split = numbered.select("row", F.posexplode(F.split(normalised(F.col("doc.text")), "\n")).alias("at", "line"))
     normal = split.select("row", "at", F.trim("line").alias("line"))
-    lines = line_keys(normal.where("line <> ''"), min_words)
-    lines = write_and_reload(lines, f"{folder}/lines")
+    lines = write_and_reload(fingerprinted(normal.where("line <> ''")), f"{folder}/lines")
 
-    names = [f"key{i}" for i in range(KEYS)]
-    classes = lines.groupBy("class").agg(
-        F.min(F.struct("row", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in ("size", *names)]
-    )
+    prints = [F.min(c).alias(c) for c in ("size", "votes", "high", "low")]
+    classes = lines.groupBy("class").agg(F.min(F.struct("row", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *prints)
     classes = write_and_reload(classes, f"{folder}/classes")
-    keys = classes.where("key0 is not null").select(
-        F.explode(F.array(*names)).alias("key"), F.col("class").alias("node"), F.col("size").alias("value")
-    )
+    keys = classes.select(F.explode(block_keys(min_words)).alias("key"), F.col("class").alias("node"), F.struct("size", "high", "low").alias("value"))
     members = write_and_reload(shared_keys(keys), f"{folder}/members")
     firsts = classes.join(members.select(F.col("node").alias("class")).distinct(), "class").select("class", "first.*")
     texts = normal.join(firsts, ["row", "at"]).select("class", "line")
@@ -99,12 +167,14 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) ->
 
     def similar_texts(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-        return both.where(edit_similar(F.col("a_line"), F.col("b_line"), similarity)).select(*pairs.columns)
+        return edit_similar(both, "a_line", "b_line", similarity).select(*pairs.columns)
 
-    def similar_sizes(a: Column, b: Column) -> Column:
-        return F.abs(a - b) <= F.greatest(a, b) * (1 - similarity) + 1e-9
+    def may_be_similar(a: Column, b: Column) -> Column:
+        bits = [F.bit_count(a[c].bitwiseXOR(b[c])) for c in ("high", "low")]
+        sizes = F.abs(a["size"] - b["size"]) <= F.greatest(a["size"], b["size"]) * (1 - similarity) + 1e-9
+        return sizes & (bits[0] + bits[1] <= MAX_BITS)
 
-    groups = group_alike(members, similar_sizes, similar_texts)
+    groups = group_alike(members, may_be_similar, similar_texts)
     groups = groups.toDF("class", "component")
     repeated = classes.join(groups, "class", "left").where("n > 1 or component is not null")
     repeated = repeated.withColumn("component", F.coalesce("component", "class"))

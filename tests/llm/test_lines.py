@@ -1,8 +1,10 @@
 """Line de-duplication on small made-up documents."""
 
+import random
+
 import pytest
 
-from tessera.llm.lines import dedup_lines
+from tessera.llm.lines import dedup_lines, edit_similar
 
 SCHEMA = "doc_id long, text string, row int, removed_lines string"
 LONG = " ".join(f"word{i}" for i in range(200))
@@ -49,9 +51,9 @@ def test_null_and_blank_texts_stay(cleaned):
 
 
 def test_fuzzy_lines_are_linked(spark):
-    """Of 100 lines of each length with one changed word each, nearly all are found."""
-    sizes = (8, 12, 20, 50, 300)
-    base = [[f"w{i}x{size}x{j}" for j in range(size)] for size in sizes for i in range(100)]
+    """Of 100 lines of each length with one changed word each, nearly all are found, and no other line goes."""
+    draw, sizes = random.Random(3), (8, 12, 20, 50, 300)
+    base = [["".join(draw.choices("abcdefghij", k=6)) for _ in range(size)] for size in sizes for _ in range(100)]
     changed = [[*words[: i % len(words)], "changed", *words[i % len(words) + 1 :]] for i, words in enumerate(base)]
     rows = spark.createDataFrame(list(enumerate(map(" ".join, base + changed))), "doc_id long, text string").coalesce(1)
     removed = [r["doc_id"] - len(base) for r in dedup_lines(rows).where("removed_lines = 1").collect()]
@@ -60,6 +62,33 @@ def test_fuzzy_lines_are_linked(spark):
     assert min(found.values()) >= 90, found
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_edit_similarity_equals_the_plain_distance(spark):
+    draw = random.Random(5)
+    pairs = [("a b c", "a b"), ("a b", "b"), ("a a b", "a b"), ("x", "y"), ("a", "a"), ("a b c d e", "a b c d e f")]
+    for size in (4, 8, 30, 200):
+        for edits in (1, 1, size // 8 + 1, size // 5 + 1, size // 4 + 1, size):
+            a = draw.choices(["the", "of", "river", "stone", "é", "window", "lamp"], k=size)
+            b = list(a)
+            for _ in range(edits):
+                i = draw.randrange(len(b))
+                b[i : i + draw.randrange(2)] = draw.choices(["hill", "of", "cloud"], k=draw.randrange(1, 3))
+            pairs.append((" ".join(a), " ".join(b)))
+    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, a string, b string")
+    got = {r["i"] for r in edit_similar(rows, "a", "b", 0.8).collect()}
+    expected = {i for i, (a, b) in enumerate(pairs) if distance(a, b) <= int(max(len(a), len(b)) * 0.2 + 1e-9)}
+    assert got == expected
+    assert 5 < len(got) < len(pairs) - 5
+
+
 def test_short_lines_and_text_without_spaces(spark):
     chinese = "我们今天在图书馆里学习新的语言和历史知识然后一起回家吃晚饭"
     texts = ["All rights reserved", chinese, "再见", "all rights reserved.", chinese, chinese.replace("历", "地"), "再见", "再会", "All rights"]
