@@ -78,29 +78,26 @@ def group_alike(
     folder = run_dir(members.sparkSession, "alike")
     members = write_and_reload(members.select("key", "node", "value"), f"{folder}/members")
     pivots = members.groupBy("key").agg(F.min(F.struct("node", "value")).alias("pivot"))
-    star = (
-        members.join(pivots, "key")
-        .where((F.col("node") != F.col("pivot.node")) & alike(F.col("value"), F.col("pivot.value")))
-        .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
-        .distinct()
-    )
-    star = write_and_reload(star, f"{folder}/star")
+    pivoted = members.join(pivots, "key").where(F.col("node") != F.col("pivot.node"))
+    near = F.coalesce(alike(F.col("value"), F.col("pivot.value")), F.lit(False))
+    compared = pivoted.select(F.col("node").alias("a"), F.col("pivot.node").alias("b"), near.alias("near")).distinct()
+    compared = write_and_reload(compared, f"{folder}/compared")
+    star = compared.where("near").select("a", "b")
     groups = write_and_reload(connected_components(verify(star)), f"{folder}/groups")
 
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = placed.groupBy("key").agg(
-        F.min(F.struct("node", "component")).alias("pivot"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-    )
-    main = main.where("low <> high").select("key", F.col("pivot.component").alias("main"))
-    open_keys = write_and_reload(placed.join(main, "key"), f"{folder}/open")
-    a_side = open_keys.where("component <> main").select(
-        "key", "main", F.col("node").alias("a"), F.col("value").alias("a_value"), F.col("component").alias("a_group")
-    )
-    b_side = open_keys.select(
-        "key", F.col("node").alias("b"), F.col("value").alias("b_value"), F.col("component").alias("b_group")
-    )
+    def placed(rows: DataFrame, node: str, group: str) -> DataFrame:
+        joined = rows.join(groups.toDF(node, group), node, "left")
+        return joined.withColumn(group, F.coalesce(group, node))
+
+    # Most keys of a large group have the same smallest node, so there are far fewer such pairs than rows.
+    apart = placed(placed(compared.select("a", "b"), "a", "a_group"), "b", "main").where("a_group <> main")
+    apart = write_and_reload(apart.select("a", F.col("b").alias("pivot"), "a_group", "main"), f"{folder}/apart")
+    if apart.isEmpty():
+        return groups
+    a_side = pivoted.select("key", F.col("node").alias("a"), F.col("value").alias("a_value"), F.col("pivot.node").alias("pivot"))
+    a_side = write_and_reload(a_side.join(apart, ["a", "pivot"]).drop("pivot"), f"{folder}/open")
+    b_side = members.join(a_side.select("key").distinct(), "key", "left_semi")
+    b_side = placed(b_side.select("key", F.col("node").alias("b"), F.col("value").alias("b_value")), "b", "b_group")
     pairs = a_side.join(b_side, "key").where("a_group <> b_group and (b_group = main or a > b)")  # each pair once
     pairs = pairs.where(alike(F.col("a_value"), F.col("b_value")))
     ends = [F.struct(F.col(x).alias("node"), F.col(f"{x}_group").alias("group")) for x in "ab"]

@@ -132,7 +132,7 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(some[rows])], ["key", "node"])
 
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prints = prints.repartition(tasks, "print")  # a fingerprint is small, but its keys are many
+    prints = prints.repartition(tasks)  # a fingerprint is small, but its keys are many
     members = shared_keys(prints.mapInArrow(keyed, "key long, node long"))
     return group_alike(
         members.withColumn("value", F.col("node")), lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits
