@@ -103,7 +103,7 @@ def block_keys(min_words: int) -> Column:
 
 
 def edit_similar(pairs: DataFrame, a: str, b: str, similarity: float) -> DataFrame:
-    """The rows of ``pairs`` whose lines ``a`` and ``b`` have an edit distance of at most (1 - similarity) of the longer.
+    """The rows of ``pairs``, without their lines ``a`` and ``b``, whose edit distance is at most (1 - similarity) of the longer.
 
     The time of an edit distance grows with the product of the lengths, so the words that both lines start and end
     with are cut off first, which does not change it. What is left of long lines is then compared in pieces: their
@@ -121,6 +121,9 @@ def edit_similar(pairs: DataFrame, a: str, b: str, similarity: float) -> DataFra
     rows = pairs.withColumns({"_most": most, "_a": F.split(a, " "), "_b": F.split(b, " ")})
     rows = without_common_start(without_common_start(rows))  # the second time from the end
     rows = rows.withColumns({c: F.array_join(F.transform(c, lambda word: F.concat(word, F.lit(" "))), "") for c in ("_a", "_b")})
+    # Stored, since Spark would otherwise move the conditions below before these steps and repeat the steps in each.
+    others = [c for c in pairs.columns if c not in (a, b)]
+    rows = write_and_reload(rows.select(*others, "_most", "_a", "_b"), run_dir(pairs.sparkSession, "differences"))
     pieces = F.greatest(F.length("_a"), F.length("_b")) / PIECE
 
     def piece(text: str, i: Column) -> Column:
@@ -131,7 +134,7 @@ def edit_similar(pairs: DataFrame, a: str, b: str, similarity: float) -> DataFra
     distances = F.transform(F.sequence(F.lit(0), F.col("_pieces") - 1), lambda i: F.levenshtein(piece("_a", i), piece("_b", i)))
     close = F.aggregate(distances, F.lit(0), lambda x, y: x + y) <= F.col("_most")
     whole = (F.col("_pieces") > 1) & (F.levenshtein("_a", "_b") <= F.col("_most"))
-    return rows.where(close | whole).select(*pairs.columns)
+    return rows.where(close | whole).select(*others)
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
