@@ -18,14 +18,18 @@ from tessera.llm.groups import group_alike, shared_keys
 from tessera.workspace import run_dir, write_and_reload
 
 BLOCKS = 5
-#: Bits of a block in one 64-bit integer, and of the votes counted for each bit.
+#: Bits that a fingerprint keeps of each block in one 64-bit integer; it has two such integers.
 WIDTH = 12
+#: Bits of one counter of votes; three counters lie side by side in an integer.
+COUNTER = 20
 #: Lines of fewer words must share three blocks, longer ones two; lines between the two numbers do both.
 SHORT_BELOW, LONG_FROM = 16, 12
 #: Most bits, of 120, in which lines are compared as texts. A fifth of the words changed makes about 24 differ.
 MAX_BITS = 32
 #: Letters of the pieces in which long lines are compared.
 PIECE = 512
+#: Edits up to which pieces are compared first, which takes little time and settles most near copies.
+FEW_EDITS = 12
 #: Letters of scripts that put no spaces between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
@@ -44,38 +48,34 @@ def words_of(line: Column) -> Column:
 def fingerprinted(lines: DataFrame) -> DataFrame:
     """(row, at, class, size, votes, high, low) of ``lines`` (row, at, line): a SimHash of 24 bits a block.
 
-    The five blocks lie side by side in an integer, in fields of 12 bits, so one sum counts the votes on a bit of
-    every block. ``votes`` holds the different words of each block; ``high`` and ``low`` hold 12 bits of each block. A bit is
-    set if more than half of the block's words have it. Words are counted as rows, since sums over rows compile
-    to fast code and folds over arrays do not. A repeated word votes once, or it would outvote all others of its
-    block and make unlike lines meet.
+    ``votes`` holds the number of different words of each block (4095 at most), ``high`` and ``low`` 12 bits of
+    each block. A bit is cleared if more than half of the block's words have it. Words are counted as rows, since
+    sums over rows compile to fast code and folds over arrays do not; one sum counts the votes on three bits. A
+    repeated word votes once, or it would outvote all others of its block and make unlike lines meet. Lines are
+    dealt to tasks before they become words, so that no counts need to be shuffled.
     """
-    ends = ["row", "at", F.xxhash64("line").alias("class"), F.length("line").alias("size")]
-    hashes = lines.select(*ends, F.explode(F.array_distinct(words_of(F.col("line")))).alias("word"))
-    hashes = hashes.select("row", "at", "class", "size", F.xxhash64("word").alias("hash"))
-    hashes = hashes.withColumn("place", (F.pmod("hash", F.lit(BLOCKS)) * WIDTH).cast("int"))
-
-    def votes(bit: Column) -> Column:
-        return F.try_sum(F.call_function("shiftleft", bit, F.col("place")))
-
-    bits = [votes(F.shiftrightunsigned("hash", 63 - i).bitwiseAND(F.lit(1).cast("long"))).alias(f"bit{i}") for i in range(2 * WIDTH)]
-    counts = hashes.groupBy("row", "at", "class", "size").agg(votes(F.lit(1).cast("long")).alias("votes"), *bits)
-
-    def every_field(value: int) -> Column:
-        return F.lit(sum(value << WIDTH * block for block in range(BLOCKS))).cast("long")
-
-    top = 1 << (WIDTH - 1)
-    half = F.shiftrightunsigned("votes", 1).bitwiseAND(every_field(top - 1)).bitwiseOR(every_field(top))
-
-    def majority(first: int) -> Column:
-        """The top bit of a field stays set in the difference unless more than half have voted for the bit."""
-        marks = None
-        for i in range(WIDTH):
-            mark = F.shiftrightunsigned((half - F.col(f"bit{first + i}")).bitwiseAND(every_field(top)), i)
-            marks = mark if marks is None else marks.bitwiseOR(mark)
-        return marks
-
-    return counts.select("row", "at", "class", "size", "votes", majority(0).alias("high"), majority(WIDTH).alias("low"))
+    line, top = ["row", "at", "class", "size"], 1 << (COUNTER - 1)
+    lines = lines.repartition("row", "at").select("row", "at", F.xxhash64("line").alias("class"), F.length("line").alias("size"), "line")
+    words = lines.select(*line, F.explode(F.array_distinct(words_of(F.col("line")))).alias("word"))
+    hashes = words.select(*line, F.xxhash64("word").alias("hash"))
+
+    def counters(value: int) -> int:
+        return sum(value << COUNTER * i for i in range(3))
+
+    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(counters(1)))).alias(f"sum{i}") for i in range(8)]
+    blocks = hashes.groupBy(*line, F.pmod("hash", F.lit(BLOCKS)).cast("int").alias("block")).agg(F.count(F.lit(1)).alias("n"), *sums)
+    # The top bit of a counter stays set in the difference unless more than half have voted for the bit.
+    half = (F.shiftright("n", 1) + top) * F.lit(counters(1))
+    marks = F.lit(0).cast("long")
+    for i in range(8):
+        marks = marks.bitwiseOR(F.shiftrightunsigned((half - F.col(f"sum{i}")).bitwiseAND(F.lit(counters(top))), i))
+    blocks = blocks.select(*line, "block", "n", marks.alias("marks"))
+    eights = [F.shiftrightunsigned("marks", COUNTER * i + COUNTER - 8).bitwiseAND(F.lit(255)) for i in range(3)]
+    bits = eights[0] + eights[1] * 256 + eights[2] * 65536
+    most = (1 << WIDTH) - 1
+    parts = {"votes": F.least("n", F.lit(most)), "high": F.shiftrightunsigned("bits", WIDTH), "low": F.col("bits").bitwiseAND(F.lit(most))}
+    placed = [F.sum(F.call_function("shiftleft", part, F.col("block") * WIDTH)).alias(name) for name, part in parts.items()]
+    return blocks.select(*line, "block", "n", bits.alias("bits")).groupBy(*line).agg(*placed)
 
 
 def block_keys(min_words: int) -> Column:
@@ -131,10 +131,15 @@ def edit_similar(pairs: DataFrame, a: str, b: str, similarity: float) -> DataFra
         return F.substring(text, start + 1, end - start)
 
     rows = rows.withColumn("_pieces", F.floor(pieces).cast("int") + 1)
-    distances = F.transform(F.sequence(F.lit(0), F.col("_pieces") - 1), lambda i: F.levenshtein(piece("_a", i), piece("_b", i)))
-    close = F.aggregate(distances, F.lit(0), lambda x, y: x + y) <= F.col("_most")
-    whole = (F.col("_pieces") > 1) & (F.levenshtein("_a", "_b") <= F.col("_most"))
-    return rows.where(close | whole).select(*others)
+    def edits(i: Column, most: Column) -> Column:  # -1 if there are more than ``most``
+        return F.call_function("levenshtein", piece("_a", i), piece("_b", i), most)
+
+    few = F.transform(F.sequence(F.lit(0), F.col("_pieces") - 1), lambda i: edits(i, F.least("_most", F.lit(FEW_EDITS))))
+    distances = F.transform(few, lambda n, i: F.when(n >= 0, n).otherwise(edits(i, F.col("_most"))))
+    total = F.aggregate(distances, F.lit(0).cast("long"), lambda x, n: x + F.when(n < 0, F.col("_most") + 1).otherwise(n))
+    whole = (F.col("_pieces") > 1) & (F.call_function("levenshtein", F.col("_a"), F.col("_b"), F.col("_most")) >= 0)
+    rows = rows.withColumn("_close", F.when(total <= F.col("_most"), True).otherwise(whole))
+    return rows.where("_close").select(*others)
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -162,10 +167,13 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) ->
     prints = [F.min(c).alias(c) for c in ("size", "votes", "high", "low")]
     classes = lines.groupBy("class").agg(F.min(F.struct("row", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *prints)
     classes = write_and_reload(classes, f"{folder}/classes")
-    keys = classes.select(F.explode(block_keys(min_words)).alias("key"), F.col("class").alias("node"), F.struct("size", "high", "low").alias("value"))
-    members = write_and_reload(shared_keys(keys), f"{folder}/members")
-    firsts = classes.join(members.select(F.col("node").alias("class")).distinct(), "class").select("class", "first.*")
-    texts = normal.join(firsts, ["row", "at"]).select("class", "line")
+    keys = classes.select(F.explode(block_keys(min_words)).alias("key"), F.col("class").alias("node"))
+    values = classes.select(F.col("class").alias("node"), "first", F.struct("size", "high", "low").alias("value"))
+    members = write_and_reload(shared_keys(keys).join(values, "node"), f"{folder}/members")
+    firsts = members.groupBy(F.col("node").alias("class")).agg(F.min("first").alias("first")).select("class", "first.*")
+    # Only the lines that are compared are normalised again.
+    split = numbered.select("row", F.posexplode(F.split("doc.text", "\n")).alias("at", "line"))
+    texts = split.join(firsts, ["row", "at"]).select("class", F.trim(normalised(F.col("line"))).alias("line"))
     texts = write_and_reload(texts, f"{folder}/texts")
 
     def similar_texts(pairs: DataFrame) -> DataFrame:
