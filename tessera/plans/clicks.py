@@ -122,6 +122,39 @@ def click_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention(read_table(spark, tables_dir, "click_events"))
 
 
+def purchase_funnel(events: DataFrame, days: int = 7) -> DataFrame:
+    """Per day: users who view, those who then click within ``days`` days, and those who then purchase as well.
+
+    Events of one day count as being in the right order. Events without a date and users without an id do not
+    count. Events are reduced to a row for each user and day first, so a user's rows are as many as their days
+    at most, and nothing is joined.
+    """
+    def day_of(kind: str) -> Column:
+        return F.max(F.when(F.col("event_type") == kind, F.col("event_date"))).alias(kind)
+
+    steps = events.where(F.col("event_type").isin("view", "click", "purchase") & F.col("event_date").isNotNull())
+    daily = steps.groupBy("user_id", "event_date").agg(day_of("view"), day_of("click"), day_of("purchase"))
+    from_here = Window.partitionBy("user_id").orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, 0)
+    daily = daily.withColumn("bought", F.min("purchase").over(from_here))
+    # The first click from a day on leaves the most time for a purchase.
+    clicked = F.min(F.when(F.col("click").isNotNull(), F.struct("click", "bought"))).over(from_here)
+    views = daily.withColumns({"clicked": clicked, "last": F.date_add("event_date", days)}).where("view is not null")
+
+    def users(reached: Column, name: str) -> Column:
+        return F.count(F.when(reached, F.col("user_id"))).alias(name)
+
+    return views.groupBy("event_date").agg(
+        users(F.lit(True), "viewers"),
+        users(F.col("clicked.click") <= F.col("last"), "clickers"),
+        users(F.col("clicked.bought") <= F.col("last"), "buyers"),
+    )
+
+
+def click_purchase_funnel(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Of the users who view on a day, how many go on to click and then to purchase within ``days`` days."""
+    return purchase_funnel(_events(spark, tables_dir), days)
+
+
 def click_event_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary per event type from a kept copy of the events (also used for a total count), stored,
     and the kept copy released."""
@@ -163,6 +196,17 @@ SELECT strftime(u.f, '%Y-%m') AS cohort_month, CAST(u.months_later AS INTEGER) A
 FROM users u JOIN users c ON u.f = c.f AND c.months_later = 0
 """
 
+PURCHASE_FUNNEL_SQL = """
+WITH steps AS (SELECT DISTINCT user_id, event_date, event_type FROM click_events)
+SELECT v.event_date, count(DISTINCT v.user_id) AS viewers, count(DISTINCT c.user_id) AS clickers,
+       count(DISTINCT p.user_id) AS buyers
+FROM steps v
+LEFT JOIN steps c ON c.user_id = v.user_id AND c.event_type = 'click' AND c.event_date BETWEEN v.event_date AND v.event_date + 7
+LEFT JOIN steps p ON p.user_id = c.user_id AND p.event_type = 'purchase' AND p.event_date BETWEEN c.event_date AND v.event_date + 7
+WHERE v.event_type = 'view' AND v.event_date IS NOT NULL
+GROUP BY v.event_date
+"""
+
 ACTIVE_USERS_SQL = """
 WITH daily AS (SELECT DISTINCT event_date, user_id FROM click_events),
 days AS (SELECT DISTINCT event_date FROM daily)

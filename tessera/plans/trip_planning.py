@@ -1,5 +1,5 @@
-"""Trip reports for planning: expected demand, taxis under way, central locations, usual fares, and trips
-stored by location.
+"""Trip reports for planning: expected demand, taxis under way, central locations, usual fares, expected
+durations, and trips stored by location or month.
 
 All of them start from the enriched trips of ``tessera.plans.trips``.
 """
@@ -7,11 +7,14 @@ All of them start from the enriched trips of ``tessera.plans.trips``.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera import workspace
+from tessera.functions.dates import month_text
 from tessera.operators.forecasts import forecast_hourly_counts
 from tessera.operators.intervals import under_way_by_minute
 from tessera.operators.networks import centrality
@@ -74,6 +77,47 @@ def trip_location_files(spark: SparkSession, tables_dir: str, n: int = 20, out_d
     return counts.select("PULocationID", "trips", "file_path", file_rows.alias("file_rows"))
 
 
+def estimate_durations(past: DataFrame, planned: DataFrame, usual_mph: float = 12.0) -> DataFrame:
+    """``planned`` with estimated_min, the minutes that a trip of its trip_distance is expected to take.
+
+    Longer trips are faster, so duration is taken as a power of the distance, fitted over all of ``past``
+    (trip_distance, duration_min) in two aggregates. A factor then makes the estimates right on average, which
+    a fit of logarithms is not. Estimates lie between 1 and 120 minutes, as the durations of valid trips do.
+    Without two different distances to learn from, trips go at ``usual_mph``.
+    """
+    x, y = F.ln("trip_distance"), F.ln("duration_min")
+    slope, start = past.agg(F.regr_slope(y, x), F.regr_intercept(y, x)).first()
+    if slope is None or start is None:
+        slope, start, factor = 1.0, math.log(60 / usual_mph), 1.0
+    else:
+        factor = past.agg(F.sum("duration_min") / F.sum(F.exp(start + slope * x))).first()[0]
+    minutes = F.round(factor * F.exp(start + slope * x), 2)
+    return planned.withColumn("estimated_min", F.least(F.greatest(minutes, F.lit(1.0)), F.lit(120.0)))
+
+
+def trip_duration_estimate(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Expected minutes of each trip picked up from ``start`` on, learned from earlier trips only."""
+    known = trips.enriched_trips(spark, tables_dir)
+    earlier = F.col("pickup_datetime") < F.lit(start)
+    planned = known.where(~earlier).groupBy("taxi_type", "trip_id").agg(F.min("trip_distance").alias("trip_distance"))
+    return estimate_durations(known.where(earlier), planned).select("taxi_type", "trip_id", "estimated_min")
+
+
+def repair_month(spark: SparkSession, path: str, month: str, schema: StructType) -> None:
+    """Remove the repeated rows of one pickup_month from the trips stored at ``path``; other months keep their files."""
+    repaired = layout.read_partition(spark, path, "pickup_month", month, schema).distinct()
+    layout.replace_partitions(workspace.write_and_reload(repaired, workspace.run_dir(spark, "repaired_month")), path, ["pickup_month"])
+
+
+def trip_month_repair(spark: SparkSession, tables_dir: str, month: str = "2024-06") -> DataFrame:
+    """Store the enriched trips by pickup month, then remove the repeated trips of one month; return the stored table."""
+    path = workspace.run_dir(spark, "trips_by_month")
+    by_month = trips.enriched_trips(spark, tables_dir).withColumn("pickup_month", month_text("pickup_datetime"))
+    layout.write_partitioned(by_month, path, ["pickup_month"])
+    repair_month(spark, path, month, by_month.schema)
+    return spark.read.schema(by_month.schema).parquet(path)
+
+
 UNDER_WAY_SQL = (
     trips.ENRICHED_SQL
     + """

@@ -21,6 +21,15 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str =
     df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).format(fmt).save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, cols: Sequence[str]) -> None:
+    """Replace the sub-folders of the values of ``cols`` in ``df``; all others keep their files.
+
+    ``df`` must not read from ``path``: store what was computed from it elsewhere first.
+    """
+    writer = df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*cols).parquet(path)
+
+
 def write_sorted(
     df: DataFrame, path: str, col: str, tiebreak: Sequence[str] = (), mode: str = "overwrite", files: int | None = None
 ) -> None:

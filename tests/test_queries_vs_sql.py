@@ -36,6 +36,7 @@ CASES = [
     (university.enrollment_load, university.LOADED_ENROLLMENTS_SQL),
     (retail.retail_monthly_sales, retail.MONTHLY_SALES_SQL),
     (clicks.click_retention, clicks.RETENTION_SQL),
+    (clicks.click_purchase_funnel, clicks.PURCHASE_FUNNEL_SQL),
     (inventory.inventory_latest_stock, inventory.LATEST_STOCK_SQL),
     (inventory.sku_stock_cover, inventory.STOCK_COVER_SQL),
     (trips.trip_cached_averages, trips.CACHED_AVERAGES_SQL),
