@@ -25,6 +25,7 @@ JOB_MODULES = {
     "tessera.plans.inventory": ("sku_", "inventory_"),
     "tessera.plans.clicks": ("click_",),
     "tessera.plans.university": ("enrollment_",),
+    "tessera.plans.feeds": ("feed_",),
     "tessera.generators.tables": ("gen_",),
 }
 
