@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from tessera.llm.jobs import language_model
 from tessera.llm.languages import language_column
@@ -37,10 +38,21 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(row, doc) of stored ``docs``: numbers in the order in which they were stored, the same in every step.
+
+    They come from the numbered files and the rows' places in them, so no second copy of the texts is stored.
+    """
+    path, place = F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("place")
+    order = Window.orderBy(F.length("path"), "path")  # file numbers get longer from 100,000 on
+    files = docs.select(path).distinct().select("path", F.row_number().over(order).cast("long").alias("file"))
+    rows = docs.select(path, place, F.struct(*docs.columns).alias("doc")).join(F.broadcast(files), "path")
+    return rows.select((F.shiftleft("file", 40) + F.col("place")).alias("row"), "doc")
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the first in ``docs``."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
-    rows = write_and_reload(rows, run_dir(spark, "numbered"))  # the numbers must not change between steps
+    rows = numbered(docs)
     texts = rows.select("row", F.col("doc.text").alias("text"))
     groups = near_duplicate_groups(texts, shingle_words=4, max_bits=4, id_column="row")
     return rows.join(groups.where("row = component_id"), "row", "left_semi").select("doc.*")

@@ -1,10 +1,13 @@
 """The pipeline's stages on odd documents and on a small table."""
 
+import random
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.sources.tables import read_table
-from tessera.workspace import run_dir, write_and_reload
+from tessera.workspace import run_dir, shared_dir, write_and_reload
 
 
 def test_each_stage_keeps_columns_and_its_decisions_take_effect(spark, small_dir):
@@ -51,3 +54,20 @@ def test_sequences_keep_the_mixture_of_files_of_unequal_size(spark):
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("all"), F.sum(F.expr("if(source = 'b', length, 0)")).alias("b"))
     first = sequences.orderBy("sequence_id").limit(20).agg(F.sum("b") / F.sum("all")).first()[0]
     assert 0.4 < first < 0.6
+
+
+def test_near_duplicates_are_found_without_a_second_copy_of_the_texts(spark):
+    draw = random.Random(2)
+    texts = [" ".join(f"{draw.getrandbits(40):x}" for _ in range(400)) for _ in range(300)]
+    rows = [(i, text, "en", "a", len(text)) for i, text in enumerate(texts + texts[:50])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    stored = write_and_reload(docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id"), run_dir(spark, "test-copies"))
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+
+    def used() -> int:
+        return sum(path.stat().st_size for path in folder.rglob("*.parquet") if path.is_file())
+
+    before = used()
+    kept = corpus_pipeline.remove_near_duplicates(spark, stored, "")
+    assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == list(range(300))
+    assert used() - before < sum(map(len, texts)) / 4
