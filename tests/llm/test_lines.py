@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
-from tessera.llm.lines import dedup_lines, edit_similar
+from tessera.llm.lines import dedup_lines, edit_distance, edit_similar, simhashes, word_hashes, words_by_line
 
 SCHEMA = "doc_id long, text string, row int, removed_lines string"
 LONG = " ".join(f"word{i}" for i in range(200))
@@ -89,6 +91,45 @@ def test_edit_similarity_equals_the_plain_distance(spark):
     assert 5 < len(got) < len(pairs) - 5
 
 
+def test_edit_distance_equals_the_plain_distance():
+    draw = random.Random(7)
+    for _ in range(300):
+        a, b = ("".join(draw.choices("abc", k=draw.randrange(90))) for _ in range(2))
+        assert edit_distance(a, b) == distance(a, b)
+
+
+def test_hashes_and_votes_of_all_words_at_once_equal_those_of_each_word():
+    """Words of every length up to 40 bytes, repeated words, lines without words; votes are counted one by one."""
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcé", k=draw.randrange(1, 36))).encode()[:40] for _ in range(300)]
+    lines = [draw.choices(words, k=draw.choice([0, 1, 7, 60])) for _ in range(80)] + [[]]
+    text = b"\n".join(b" ".join(line) for line in lines)
+    at, starts, ends = words_by_line(text)
+    hashes = word_hashes(text, starts, ends)
+    assert hashes.tolist() == [xxh64_intdigest(word, 42) for line in lines for word in line]
+    assert at.tolist() == [i for i, line in enumerate(lines) for _ in line]
+    votes, high, low = simhashes(at, hashes, len(lines))
+    for i, line in enumerate(lines):
+        blocks = [[] for _ in range(5)]
+        for word in set(line):
+            value = xxh64_intdigest(word, 42)
+            blocks[(value - (value >> 63 << 64)) % 5].append(value)
+        bits = [
+            sum((2 * sum(h >> 20 * k + b & 1 for h in block) <= len(block)) << 8 * k + 7 - b for k in range(3) for b in range(8)) if block else 0
+            for block in blocks
+        ]
+        assert votes[i] == sum(len(block) << 12 * b for b, block in enumerate(blocks))
+        assert (high[i], low[i]) == (sum((x >> 12) << 12 * b for b, x in enumerate(bits)), sum((x & 4095) << 12 * b for b, x in enumerate(bits)))
+    assert [len(x) for x in words_by_line(b"")] == [0, 0, 0]
+    assert np.concatenate(simhashes(at[:0], hashes[:0], 1)).tolist() == [0, 0, 0]
+
+
+@pytest.mark.parametrize("text", [None, "", "\n", "!?"])
+def test_only_texts_without_words(spark, text):
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    assert [(r["text"], r["removed_lines"]) for r in dedup_lines(docs).collect()] == [(text, 0)] * 2
+
+
 def test_short_lines_and_text_without_spaces(spark):
     chinese = "我们今天在图书馆里学习新的语言和历史知识然后一起回家吃晚饭"
     texts = ["All rights reserved", chinese, "再见", "all rights reserved.", chinese, chinese.replace("历", "地"), "再见", "再会", "All rights"]
